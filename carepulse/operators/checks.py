@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carepulse.schema import RAW_COLUMNS, SUMMARY_KEY
 
 # Visit-date text form: four digits, hyphen, two digits, hyphen, two digits.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _verdict(df: DataFrame, name: str, observed: Column, passed, *extra: Column) -> DataFrame:

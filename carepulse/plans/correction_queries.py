@@ -62,3 +62,81 @@ def merged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary over raw rows and all corrections, computed in one pass (no stored state)."""
     raw = read_encounters(spark, data_dir)
     return monthly_summary(K.as_records(raw).unionByName(K.as_records(read_corrections(spark, data_dir))))
+
+
+# ---------------------------------------------------------------- reference statements
+#
+# DuckDB statements that state what the queries above return, over the input
+# tables registered as views under their own names. Tests compare each query
+# with its statement.
+
+
+def _correction_sql() -> dict[str, str]:
+    from carepulse.plans.encounter_queries import SUMMARY_OF_CURRENT_SQL, current_versions_cte
+    from carepulse.plans.summary_queries import annotated_cte
+
+    fields = "encounter_id, patient_id, facility_id, encounter_date, diagnosis_code, cost, updated_at"
+    all_versions = f"""all_versions AS (
+    SELECT {fields} FROM encounters UNION ALL SELECT {fields} FROM encounter_corrections
+)"""
+    merged = f"WITH {all_versions},\n{current_versions_cte('all_versions')}"
+    refreshed = f"{merged},\nsummary AS ({SUMMARY_OF_CURRENT_SQL})"
+    before = current_versions_cte("encounters").replace("current_versions AS", "before_versions AS", 1)
+    return {
+        "apply": f"{merged}\nSELECT * FROM current_versions",
+        "refreshed": f"{refreshed}\nSELECT * FROM summary",
+        "flags": f"""{refreshed},
+{annotated_cte('summary')}
+SELECT patient_id, facility_id, year_month, total_encounters, total_cost, distinct_diagnosis_count, flag_reason
+FROM annotated WHERE flag_reason IS NOT NULL""",
+        "changes": f"""{refreshed},
+{before},
+before_summary AS ({SUMMARY_OF_CURRENT_SQL.replace('FROM current_versions', 'FROM before_versions')})
+SELECT coalesce(b.patient_id, a.patient_id) AS patient_id,
+       coalesce(b.facility_id, a.facility_id) AS facility_id,
+       coalesce(b.year_month, a.year_month) AS year_month,
+       CASE WHEN b.total_encounters IS NULL THEN 'added' WHEN a.total_encounters IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       b.total_encounters AS before_encounters, a.total_encounters AS after_encounters,
+       b.total_cost AS before_cost, a.total_cost AS after_cost,
+       b.distinct_diagnosis_count AS before_diagnoses, a.distinct_diagnosis_count AS after_diagnoses
+FROM before_summary b FULL OUTER JOIN summary a
+  ON b.patient_id IS NOT DISTINCT FROM a.patient_id
+ AND b.facility_id IS NOT DISTINCT FROM a.facility_id
+ AND b.year_month IS NOT DISTINCT FROM a.year_month
+WHERE b.total_encounters IS DISTINCT FROM a.total_encounters
+   OR b.total_cost IS DISTINCT FROM a.total_cost
+   OR b.distinct_diagnosis_count IS DISTINCT FROM a.distinct_diagnosis_count""",
+    }
+
+
+_STATEMENTS = _correction_sql()
+APPLY_CORRECTIONS_SQL = _STATEMENTS["apply"]
+REFRESHED_MONTHLY_SUMMARY_SQL = _STATEMENTS["refreshed"]
+REFRESHED_QUALITY_FLAGS_SQL = _STATEMENTS["flags"]
+SUMMARY_CHANGES_SQL = _STATEMENTS["changes"]
+
+STALE_CORRECTIONS_SQL = """SELECT c.encounter_id, c.updated_at, c.batch_no, h.held_updated_at
+FROM encounter_corrections c
+JOIN (SELECT encounter_id, max(updated_at) AS held_updated_at FROM encounters GROUP BY encounter_id) h
+  ON c.encounter_id = h.encounter_id
+WHERE c.updated_at < h.held_updated_at"""
+
+CORRECTION_MERGE_COUNTS_SQL = """WITH held AS (
+    SELECT encounter_id, max(updated_at) AS held FROM encounters GROUP BY encounter_id
+),
+per_batch AS (
+    SELECT encounter_id, batch_no, max(updated_at) AS top FROM encounter_corrections GROUP BY encounter_id, batch_no
+),
+judged AS (
+    SELECT c.batch_no, c.encounter_id, c.updated_at,
+           h.held,
+           (SELECT max(p.top) FROM per_batch p
+             WHERE p.encounter_id = c.encounter_id AND p.batch_no < c.batch_no) AS earlier
+    FROM encounter_corrections c LEFT JOIN held h USING (encounter_id)
+)
+SELECT batch_no::INTEGER AS batch_no, count(*)::BIGINT AS rows,
+       count(DISTINCT encounter_id)::BIGINT AS distinct_ids,
+       count(DISTINCT CASE WHEN held IS NULL AND earlier IS NULL THEN encounter_id END)::BIGINT AS new_ids,
+       count(*) FILTER (WHERE updated_at < greatest(held, earlier))::BIGINT AS stale_rows
+FROM judged GROUP BY batch_no"""

@@ -112,3 +112,138 @@ def check_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of the summary: summed encounters and whether that is positive."""
     return C.check_group_totals(monthly_summary(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference statements
+#
+# DuckDB statements that state what the queries above return, over the input
+# tables registered as views under their own names. Tests compare each query
+# with its statement.
+
+
+def current_versions_cte(source: str) -> str:
+    """``current_versions`` CTE body: the current row of each encounter of ``source``."""
+    return f"""current_versions AS (
+    SELECT encounter_id, patient_id, facility_id, encounter_date, diagnosis_code, cost, updated_at
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY encounter_id
+            ORDER BY updated_at DESC NULLS LAST, patient_id DESC NULLS LAST, facility_id DESC NULLS LAST,
+                     encounter_date DESC NULLS LAST, diagnosis_code DESC NULLS LAST, cost DESC NULLS LAST
+        ) AS rn
+        FROM {source}
+    ) WHERE rn = 1
+)"""
+
+
+SUMMARY_OF_CURRENT_SQL = """SELECT patient_id, facility_id, strftime(encounter_date, '%Y-%m') AS year_month,
+       count(*)::BIGINT AS total_encounters,
+       sum(cost)::DECIMAL(22,2) AS total_cost,
+       count(DISTINCT diagnosis_code)::BIGINT AS distinct_diagnosis_count
+FROM current_versions
+GROUP BY 1, 2, 3"""
+
+MONTHLY_SUMMARY_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL})
+SELECT * FROM summary"""
+
+LATEST_VERSION_SQL = f"""WITH {current_versions_cte('encounters')}
+SELECT * FROM current_versions"""
+
+VERSION_ROW_NUMBER_SQL = """SELECT *, row_number() OVER (
+    PARTITION BY encounter_id
+    ORDER BY updated_at DESC NULLS LAST, patient_id DESC NULLS LAST, facility_id DESC NULLS LAST,
+             encounter_date DESC NULLS LAST, diagnosis_code DESC NULLS LAST, cost DESC NULLS LAST
+)::INTEGER AS version_no
+FROM encounters"""
+
+SUPERSEDED_VERSIONS_SQL = f"""SELECT * EXCLUDE (version_no) FROM ({VERSION_ROW_NUMBER_SQL}) WHERE version_no > 1"""
+
+VERSION_TIES_SQL = """WITH latest AS (
+    SELECT encounter_id, max(updated_at) AS latest_updated_at FROM encounters GROUP BY encounter_id
+),
+tied AS (
+    SELECT DISTINCT e.* FROM encounters e
+    JOIN latest l ON e.encounter_id = l.encounter_id AND e.updated_at = l.latest_updated_at
+)
+SELECT encounter_id, updated_at AS latest_updated_at, count(*)::BIGINT AS tied_rows
+FROM tied GROUP BY encounter_id, updated_at HAVING count(*) >= 2"""
+
+MOVED_ENCOUNTERS_SQL = f"""WITH {current_versions_cte('encounters')},
+first_versions AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY encounter_id
+            ORDER BY updated_at ASC NULLS FIRST, patient_id ASC NULLS FIRST, facility_id ASC NULLS FIRST,
+                     encounter_date ASC NULLS FIRST, diagnosis_code ASC NULLS FIRST, cost ASC NULLS FIRST
+        ) AS rn FROM encounters
+    ) WHERE rn = 1
+)
+SELECT f.encounter_id,
+       f.patient_id AS first_patient_id, f.facility_id AS first_facility_id,
+       strftime(f.encounter_date, '%Y-%m') AS first_year_month,
+       c.patient_id, c.facility_id, strftime(c.encounter_date, '%Y-%m') AS year_month
+FROM first_versions f JOIN current_versions c USING (encounter_id)
+WHERE NOT (f.patient_id IS NOT DISTINCT FROM c.patient_id
+           AND f.facility_id IS NOT DISTINCT FROM c.facility_id
+           AND strftime(f.encounter_date, '%Y-%m') IS NOT DISTINCT FROM strftime(c.encounter_date, '%Y-%m'))"""
+
+VERSION_COUNTS_SQL = """WITH copies AS (
+    SELECT encounter_id, count(*)::BIGINT AS copies, min(updated_at) AS first_updated_at,
+           max(updated_at) AS last_updated_at
+    FROM encounters GROUP BY encounter_id
+),
+versions AS (
+    SELECT encounter_id, count(*)::BIGINT AS versions FROM (SELECT DISTINCT * FROM encounters) GROUP BY encounter_id
+)
+SELECT encounter_id, copies, versions, first_updated_at, last_updated_at
+FROM copies JOIN versions USING (encounter_id)"""
+
+MONTH_LABEL_SQL = """SELECT encounter_id, updated_at, strftime(encounter_date, '%Y-%m') AS year_month FROM encounters"""
+
+ORDERED_SUMMARY_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL})
+SELECT row_number() OVER (ORDER BY patient_id ASC NULLS LAST, facility_id ASC NULLS LAST,
+                                   year_month ASC NULLS LAST)::BIGINT AS row_no, *
+FROM summary"""
+
+TOP_SUMMARY_ROWS_SQL = f"""SELECT * FROM ({ORDERED_SUMMARY_SQL}) WHERE row_no <= 10"""
+
+NEGATIVE_COST_ENCOUNTERS_SQL = f"""WITH {current_versions_cte('encounters')}
+SELECT * FROM current_versions WHERE cost < 0"""
+
+CHECK_ROW_COUNT_SQL = """SELECT 'row_count' AS "check", count(*)::BIGINT AS observed,
+       count(*) BETWEEN 1 AND 10000000000 AS passed
+FROM encounters"""
+
+CHECK_COLUMNS_SQL = """SELECT 'columns' AS "check",
+       string_agg(column_name, ',' ORDER BY column_name) AS observed,
+       count(*) = 7 AND bool_and(column_name IN ('encounter_id', 'patient_id', 'facility_id', 'encounter_date',
+                                                 'diagnosis_code', 'cost', 'updated_at')) AS passed
+FROM information_schema.columns WHERE table_name = 'encounters'"""
+
+CHECK_VERSIONS_SQL = """SELECT 'repeated_ids' AS "check", (count(*) - count(DISTINCT encounter_id))::BIGINT AS observed,
+       count(*) - count(DISTINCT encounter_id) > 0 AS passed
+FROM encounters"""
+
+CHECK_NEGATIVE_COSTS_SQL = """SELECT 'negative_costs' AS "check", observed, rows, observed > 0 AND observed < 0.05 * rows AS passed
+FROM (SELECT count(*) FILTER (WHERE cost < 0)::BIGINT AS observed, count(*)::BIGINT AS rows FROM encounters)"""
+
+CHECK_CARDINALITY_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL})
+SELECT 'patient_cardinality' AS "check",
+       (SELECT count(DISTINCT patient_id) FROM summary)::BIGINT AS observed,
+       (SELECT count(DISTINCT patient_id) FROM current_versions)::BIGINT AS expected,
+       (SELECT count(DISTINCT patient_id) FROM summary) = (SELECT count(DISTINCT patient_id) FROM current_versions) AS passed"""
+
+CHECK_ALL_ROWS_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL})
+SELECT 'positive_counts' AS "check", count(*)::BIGINT AS observed, count(*) = 0 AS passed
+FROM summary
+WHERE NOT coalesce(total_encounters > 0 AND distinct_diagnosis_count > 0
+                   AND distinct_diagnosis_count <= total_encounters, false)"""
+
+CHECK_GROUP_TOTALS_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL})
+SELECT year_month, sum(total_encounters)::BIGINT AS encounters, coalesce(sum(total_encounters) > 0, false) AS passed
+FROM summary GROUP BY year_month"""

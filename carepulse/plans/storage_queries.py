@@ -96,3 +96,50 @@ def generate_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deterministic sample as large as the raw table."""
     n = read_encounters(spark, data_dir).count()
     return G.generate_encounters(spark, n)
+
+
+# ---------------------------------------------------------------- reference statements
+#
+# DuckDB statements that state what the queries above return, over the input
+# tables registered as views under their own names. Tests compare each query
+# with its statement.
+
+RAW_SCHEMA_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT encounter_id, updated_at, '{c}' AS column_name, 'null' AS rule FROM encounters WHERE {c} IS NULL"
+        for c in ("encounter_id", "patient_id", "facility_id", "encounter_date", "diagnosis_code", "cost", "updated_at")
+    ]
+    + [
+        f"SELECT encounter_id, updated_at, '{c}' AS column_name, 'too_long' AS rule FROM encounters WHERE length({c}) > {n}"
+        for c, n in (("encounter_id", 20), ("patient_id", 20), ("facility_id", 20), ("diagnosis_code", 10))
+    ]
+)
+
+STORED_RAW_ROWS_SQL = "SELECT * FROM encounters"
+
+RAW_TABLE_APPEND_SQL = f"""SELECT * FROM encounters
+WHERE NOT EXISTS (SELECT 1 FROM ({RAW_SCHEMA_VIOLATIONS_SQL}))"""
+
+INTEGER_RANGE_SQL = "SELECT row_number() OVER ()::BIGINT AS i FROM encounters"
+
+GENERATE_ENCOUNTERS_SQL = """WITH ids AS (SELECT row_number() OVER () AS i FROM encounters)
+SELECT 'E' || lpad(((i % 850) + 1)::VARCHAR, 4, '0') AS encounter_id,
+       'P' || lpad(((i % 50) + 1)::VARCHAR, 3, '0') AS patient_id,
+       'F' || lpad(((i % 5) + 1)::VARCHAR, 3, '0') AS facility_id,
+       (DATE '2025-01-01' + (i % 90)::INTEGER) AS encounter_date,
+       ['A01', 'B02', 'C03', 'D04', 'E05', 'F06', 'G07'][(i % 7) + 1] AS diagnosis_code,
+       (CASE WHEN i % 50 = 0 THEN -(20 + (i % 80)) ELSE 30 + (i % 450) END)::DECIMAL(12,2) AS cost,
+       TIMESTAMP '2025-01-01 08:00:00'
+           + to_days(((i % 90) + CASE WHEN i % 6 = 0 THEN 5 ELSE 0 END)::INTEGER)
+           + to_hours((i % 48)::BIGINT) + to_minutes((i % 20)::BIGINT) AS updated_at
+FROM ids"""
+
+
+def _stored_summary_sql() -> tuple[str, str]:
+    from carepulse.plans.encounter_queries import MONTHLY_SUMMARY_SQL
+    from carepulse.plans.summary_queries import QUALITY_FLAGGED_SQL
+
+    return MONTHLY_SUMMARY_SQL, QUALITY_FLAGGED_SQL
+
+
+STORED_SUMMARY_SQL, PUBLISHED_FLAGGED_SQL = _stored_summary_sql()

@@ -126,3 +126,144 @@ def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_visit_summaries(spark, data_dir)
     cleaned, flagged = Q.quality_split(visits)
     return C.check_reconciliation(raw, monthly_summary(raw), visits, cleaned, flagged)
+
+
+# ---------------------------------------------------------------- reference statements
+#
+# DuckDB statements that state what the queries above return, over the input
+# tables registered as views under their own names. Tests compare each query
+# with its statement.
+
+
+def annotated_cte(source: str, percentile: float = 0.99) -> str:
+    """``threshold`` and ``annotated`` CTE bodies: rows of ``source`` with ``flag_reason``."""
+    p = f"{percentile!r}"
+    return f"""threshold AS (
+    SELECT quantile_cont(total_encounters, {p}) AS t,
+           'high_encounter_count (>' || CAST(round_even(quantile_cont(total_encounters, {p}), 0) AS BIGINT)
+           || ', p' || CAST(round_even({p} * 100, 0) AS BIGINT) || ')' AS label
+    FROM {source}
+),
+annotated AS (
+    SELECT s.*,
+           nullif(concat_ws('; ',
+                  CASE WHEN s.total_encounters > t.t THEN t.label END,
+                  CASE WHEN s.total_cost < 0 THEN 'negative_cost' END), '') AS flag_reason,
+           coalesce(s.total_encounters > t.t, false) AS high,
+           coalesce(s.total_cost < 0, false) AS negative
+    FROM {source} s, threshold t
+)"""
+
+
+SUMMARY_FIELDS = "patient_id, facility_id, year_month, total_encounters, total_cost, distinct_diagnosis_count"
+
+FLAG_NEGATIVE_COSTS_SQL = f"""SELECT {SUMMARY_FIELDS}, 'negative_cost' AS flag_reason
+FROM visit_summaries WHERE total_cost < 0"""
+
+FLAG_HIGH_COUNTS_SQL = f"""WITH {annotated_cte('visit_summaries')}
+SELECT {SUMMARY_FIELDS}, (SELECT label FROM threshold) AS flag_reason FROM annotated WHERE high"""
+
+HIGH_COUNT_THRESHOLD_SQL = """SELECT 0.99::DOUBLE AS percentile, quantile_cont(total_encounters, 0.99) AS threshold,
+       CAST(round_even(quantile_cont(total_encounters, 0.99), 0) AS BIGINT) AS label_threshold,
+       count(total_encounters)::BIGINT AS "values"
+FROM visit_summaries"""
+
+THRESHOLD_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"""SELECT {p}::DOUBLE AS percentile, t AS threshold,
+       (SELECT count(*) FROM visit_summaries WHERE total_encounters > t)::BIGINT AS flagged_rows
+FROM (SELECT quantile_cont(total_encounters, {p}) AS t FROM visit_summaries)"""
+    for p in (0.5, 0.9, 0.95, 0.99)
+)
+
+RULE_HITS_SQL = f"""SELECT * FROM ({FLAG_NEGATIVE_COSTS_SQL})
+UNION ALL
+SELECT * FROM ({FLAG_HIGH_COUNTS_SQL})"""
+
+QUALITY_FLAGGED_SQL = f"""WITH {annotated_cte('visit_summaries')}
+SELECT {SUMMARY_FIELDS}, flag_reason FROM annotated WHERE flag_reason IS NOT NULL"""
+
+QUALITY_CLEANED_SQL = f"""WITH {annotated_cte('visit_summaries')}
+SELECT {SUMMARY_FIELDS} FROM annotated WHERE flag_reason IS NULL"""
+
+QUALITY_CLEANED_BY_KEY_SQL = f"""WITH {annotated_cte('visit_summaries')},
+failing AS (SELECT DISTINCT patient_id, facility_id, year_month FROM annotated WHERE flag_reason IS NOT NULL)
+SELECT {SUMMARY_FIELDS} FROM visit_summaries v
+WHERE NOT EXISTS (
+    SELECT 1 FROM failing f
+    WHERE f.patient_id IS NOT DISTINCT FROM v.patient_id
+      AND f.facility_id IS NOT DISTINCT FROM v.facility_id
+      AND f.year_month IS NOT DISTINCT FROM v.year_month)"""
+
+FLAG_BREAKDOWN_SQL = f"""WITH {annotated_cte('visit_summaries')},
+flagged AS (SELECT flag_reason FROM annotated WHERE flag_reason IS NOT NULL),
+reasons AS (
+    SELECT flag_reason, trim(split_part(flag_reason, ';', 1)) AS first_reason, count(*)::BIGINT AS exact_count
+    FROM flagged GROUP BY flag_reason
+)
+SELECT r.flag_reason, r.first_reason, r.exact_count,
+       (SELECT count(*) FROM flagged f WHERE contains(f.flag_reason, r.first_reason))::BIGINT AS first_reason_count
+FROM reasons r"""
+
+REPORT_OVERVIEW_SQL = """SELECT count(*)::BIGINT AS summary_rows,
+       count(DISTINCT patient_id)::BIGINT AS distinct_patients,
+       count(DISTINCT facility_id)::BIGINT AS distinct_facilities,
+       coalesce((SELECT string_agg(year_month, ', ' ORDER BY year_month)
+                 FROM (SELECT DISTINCT year_month FROM visit_summaries WHERE year_month IS NOT NULL)), '') AS months
+FROM visit_summaries"""
+
+REPORT_COSTS_SQL = """SELECT coalesce(sum(c), 0)::DOUBLE AS total_cost_sum, count(c)::BIGINT AS cost_rows,
+       (sum(c) / nullif(count(c), 0))::DOUBLE AS mean_cost, min(c) AS min_cost, max(c) AS max_cost
+FROM (SELECT CASE WHEN isnan(total_cost) THEN NULL ELSE total_cost END AS c FROM visit_summaries)"""
+
+REPORT_COSTS_TEXT_SQL = f"""SELECT format('{{:,}}', (SELECT count(*) FROM visit_summaries)) AS summary_rows,
+       coalesce(format('{{:,.2f}}', total_cost_sum), 'nan') AS total_cost_sum,
+       coalesce(format('{{:,.2f}}', mean_cost), 'nan') AS mean_cost,
+       coalesce(format('{{:,.2f}}', min_cost), 'nan') AS min_cost,
+       coalesce(format('{{:,.2f}}', max_cost), 'nan') AS max_cost
+FROM ({REPORT_COSTS_SQL})"""
+
+REPORT_QUALITY_SQL = f"""WITH {annotated_cte('visit_summaries')}
+SELECT count(*)::BIGINT AS input_rows,
+       count(*) FILTER (WHERE NOT negative AND NOT high)::BIGINT AS cleaned_rows,
+       count(*) FILTER (WHERE negative OR high)::BIGINT AS flagged_rows,
+       count(*) FILTER (WHERE negative)::BIGINT AS negative_cost_rows,
+       count(*) FILTER (WHERE high)::BIGINT AS high_count_rows,
+       count(*) FILTER (WHERE negative AND high)::BIGINT AS both_rows
+FROM annotated"""
+
+MONTH_OVERVIEW_SQL = f"""WITH {annotated_cte('visit_summaries')}
+SELECT year_month, count(*)::BIGINT AS summary_rows, count(DISTINCT patient_id)::BIGINT AS distinct_patients,
+       coalesce(sum(total_encounters), 0)::BIGINT AS encounters,
+       count(*) FILTER (WHERE flag_reason IS NOT NULL)::BIGINT AS flagged_rows
+FROM annotated GROUP BY year_month"""
+
+CHECK_VALUE_SET_SQL = """SELECT 'months_in_range' AS "check", observed, includes_first,
+       observed = 0 AND includes_first AS passed
+FROM (
+    SELECT count(*) FILTER (WHERE year_month IS NULL OR year_month NOT IN (
+               SELECT strftime(DATE '2023-01-01' + to_months(m::INTEGER), '%Y-%m') FROM range(36) t(m)))::BIGINT AS observed,
+           coalesce(bool_or(year_month = '2023-01'), false) AS includes_first
+    FROM visit_summaries
+)"""
+
+CHECK_UNIQUE_KEY_SQL = """SELECT 'unique_key' AS "check", count(*)::BIGINT AS observed, count(*) = 0 AS passed
+FROM (SELECT patient_id, facility_id, year_month FROM visit_summaries GROUP BY ALL HAVING count(*) > 1)"""
+
+
+def _check_reconciliation_sql() -> str:
+    from carepulse.plans.encounter_queries import SUMMARY_OF_CURRENT_SQL, current_versions_cte
+
+    return f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL}),
+{annotated_cte('visit_summaries')}
+SELECT 'encounters_vs_ids' AS "check",
+       (SELECT coalesce(sum(total_encounters), 0) FROM summary)::BIGINT AS observed,
+       (SELECT count(DISTINCT encounter_id) FROM encounters)::BIGINT AS expected,
+       (SELECT coalesce(sum(total_encounters), 0) FROM summary) <= (SELECT count(DISTINCT encounter_id) FROM encounters) AS passed
+UNION ALL
+SELECT 'split_conserves_rows', count(*)::BIGINT, (SELECT count(*) FROM visit_summaries)::BIGINT,
+       count(*) = (SELECT count(*) FROM visit_summaries)
+FROM annotated"""
+
+
+CHECK_RECONCILIATION_SQL = _check_reconciliation_sql()
