@@ -58,6 +58,28 @@ def _key_match(left: DataFrame, right: DataFrame, keys=SUMMARY_KEY) -> Column:
     return cond
 
 
+def _members(current: DataFrame, groups: DataFrame) -> DataFrame:
+    """Current rows whose (patient, facility, month) group is in ``groups`` (null-safe)."""
+    cur = current.withColumn("year_month", month_label("encounter_date")).alias("c")
+    keys = groups.alias("k")
+    return cur.join(keys, _key_match(cur, keys), "left_semi").select(*[F.col(f"c.{c}") for c in RAW_COLUMNS])
+
+
+def changed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Summary groups whose measures differ once ``changes`` are merged into ``current``.
+
+    Only groups that a touched encounter leaves or enters can change, so both
+    sides are aggregated over those groups alone; the untouched bulk of the
+    table is only scanned and filtered, never re-aggregated.
+    """
+    old_rows, new_rows, untouched = merge_touched(current, changes)
+    new_current = untouched.unionByName(as_records(new_rows))
+    affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
+    before = summarize_current(_members(current, affected))
+    after = summarize_current(_members(new_current, affected))
+    return summary_changes(before, after)
+
+
 def refresh_summary(summary: DataFrame, current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` into ``current`` and refresh only the affected groups of ``summary``.
 
@@ -69,10 +91,7 @@ def refresh_summary(summary: DataFrame, current: DataFrame, changes: DataFrame)
     new_current = untouched.unionByName(as_records(new_rows))
     affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
 
-    cur = new_current.withColumn("year_month", month_label("encounter_date")).alias("c")
-    keys = affected.alias("k")
-    members = cur.join(keys, _key_match(cur, keys), "left_semi").select(*[F.col(f"c.{c}") for c in RAW_COLUMNS])
-    recomputed = summarize_current(members)
+    recomputed = summarize_current(_members(new_current, affected))
 
     s = summary.alias("s")
     kept = s.join(affected.alias("k2"), _key_match(s, affected.alias("k2")), "left_anti").select(

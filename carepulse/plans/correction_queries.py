@@ -54,8 +54,7 @@ def correction_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary groups whose measures change once all batches are merged, before and after."""
     current = latest_version(read_encounters(spark, data_dir))
-    after_current = K.apply_corrections(current, read_corrections(spark, data_dir))
-    return K.summary_changes(summarize_current(current), summarize_current(after_current))
+    return K.changed_groups(current, read_corrections(spark, data_dir))
 
 
 def merged_summary(spark: SparkSession, data_dir: str) -> DataFrame:

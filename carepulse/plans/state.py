@@ -44,6 +44,7 @@ class CurrentVersionStore:
         self.spark = spark
         self.root = root
         self.keep_summary = keep_summary
+        self._log_cache: list[Commit] | None = None
 
     # ------------------------------------------------------------ paths and log
 
@@ -51,7 +52,16 @@ class CurrentVersionStore:
         return os.path.join(self.root, table, f"v={version}")
 
     def commits(self) -> list[Commit]:
-        """All logged commits in version order (one row each, so the log stays small)."""
+        """All logged commits in version order (one row each, so the log stays small).
+
+        The log is read once per store object and then kept up to date by its
+        own commits; a new store object (a restarted job) reads it again.
+        """
+        if self._log_cache is None:
+            self._log_cache = self._read_log()
+        return list(self._log_cache)
+
+    def _read_log(self) -> list[Commit]:
         path = os.path.join(self.root, "commits")
         try:
             rows = self.spark.read.parquet(path).collect()
@@ -71,6 +81,7 @@ class CurrentVersionStore:
             [(commit.last_batch, commit.epoch)], "last_batch bigint, epoch bigint"
         )
         row.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, "commits", f"v={commit.version}"))
+        self._log_cache = [c for c in self.commits() if c.version != commit.version] + [commit]
 
     # ------------------------------------------------------------ tables
 
