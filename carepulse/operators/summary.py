@@ -45,6 +45,45 @@ def monthly_summary(raw: DataFrame) -> DataFrame:
     return summarize_current(latest_version(raw))
 
 
+def facility_monthly_summary(current: DataFrame) -> DataFrame:
+    """Per facility and month over current versions: patients, encounters, cost and reversals.
+
+    The facility view of the same current rows the patient summary uses; a
+    skewed facility is absorbed by map-side partial aggregation.
+    """
+    return current.groupBy(
+        F.col("facility_id"), month_label("encounter_date").alias("year_month")
+    ).agg(
+        F.count_distinct("patient_id").alias("patients"),
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum("cost").alias("total_cost"),
+        F.count_if(F.col("cost") < 0).alias("negative_cost_encounters"),
+    )
+
+
+def top_patients(current: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` patients with the most current encounters (ties by patient id), ranked.
+
+    Aggregation is partial per task, and ``orderBy().limit()`` keeps at most
+    ``n`` rows per task, so a patient holding a large share of all rows costs
+    no more than any other.
+    """
+    from pyspark.sql import Window
+
+    per_patient = (
+        current.where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.sum("cost").alias("total_cost"),
+            F.count_distinct("facility_id").alias("facilities"),
+        )
+    )
+    order = [F.col("encounters").desc(), F.col("patient_id").asc()]
+    top = per_patient.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), *per_patient.columns)
+
+
 def summary_order():
     """Published order: key columns ascending by code point, nulls last."""
     return [F.col(c).asc_nulls_last() for c in SUMMARY_KEY]

@@ -73,6 +73,16 @@ def negative_cost_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.latest_version(read_encounters(spark, data_dir)).where(F.col("cost") < 0)
 
 
+def facility_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility and month: distinct patients, current encounters, total cost and reversals."""
+    return S.facility_monthly_summary(V.latest_version(read_encounters(spark, data_dir)))
+
+
+def top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patients with the most current encounters, with cost and facilities visited."""
+    return S.top_patients(V.latest_version(read_encounters(spark, data_dir)), 10)
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -247,3 +257,20 @@ CHECK_GROUP_TOTALS_SQL = f"""WITH {current_versions_cte('encounters')},
 summary AS ({SUMMARY_OF_CURRENT_SQL})
 SELECT year_month, sum(total_encounters)::BIGINT AS encounters, coalesce(sum(total_encounters) > 0, false) AS passed
 FROM summary GROUP BY year_month"""
+
+FACILITY_MONTHLY_SUMMARY_SQL = f"""WITH {current_versions_cte('encounters')}
+SELECT facility_id, strftime(encounter_date, '%Y-%m') AS year_month,
+       count(DISTINCT patient_id)::BIGINT AS patients, count(*)::BIGINT AS encounters,
+       sum(cost)::DECIMAL(22,2) AS total_cost,
+       count(*) FILTER (WHERE cost < 0)::BIGINT AS negative_cost_encounters
+FROM current_versions GROUP BY 1, 2"""
+
+TOP_PATIENTS_SQL = f"""WITH {current_versions_cte('encounters')},
+per_patient AS (
+    SELECT patient_id, count(*)::BIGINT AS encounters, sum(cost)::DECIMAL(22,2) AS total_cost,
+           count(DISTINCT facility_id)::BIGINT AS facilities
+    FROM current_versions WHERE patient_id IS NOT NULL GROUP BY patient_id
+)
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY encounters DESC, patient_id ASC)::BIGINT AS rank, * FROM per_patient
+) WHERE rank <= 10"""

@@ -42,6 +42,11 @@ def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.duplicate_lines(read_feed(spark, data_dir))
 
 
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refusal reason: invalid landed lines carrying it and the files they came from."""
+    return L.reason_counts(read_feed(spark, data_dir))
+
+
 def check_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict: every landed visit date text reads ``dddd-dd-dd``."""
     return C.check_format(read_feed(spark, data_dir), "encounter_date")
@@ -129,3 +134,8 @@ CHECK_FORMAT_SQL = """SELECT 'date_format' AS "check",
        count(*) FILTER (WHERE encounter_date IS NOT NULL
                         AND NOT regexp_full_match(encounter_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) = 0 AS passed
 FROM encounter_feed"""
+
+QUARANTINE_REASON_COUNTS_SQL = f"""WITH {CHECKED_FEED_CTE},
+reasons AS (SELECT source_file, unnest(reasons) AS reason FROM checked)
+SELECT reason, count(*)::BIGINT AS lines, count(DISTINCT source_file)::BIGINT AS source_files
+FROM reasons GROUP BY reason"""

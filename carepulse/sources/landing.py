@@ -121,3 +121,12 @@ def duplicate_lines(feed: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("source_file", "line_no", "copies", "first_record_id", (F.col("_contents") == 1).alias("same_content"))
     )
+
+
+def reason_counts(feed: DataFrame) -> DataFrame:
+    """Per single refusal reason: invalid lines carrying it and the source files they came from."""
+    return (
+        feed.select("source_file", F.explode(reasons_column()).alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("source_files"))
+    )
