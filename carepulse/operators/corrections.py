@@ -80,14 +80,17 @@ def changed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     return summary_changes(before, after)
 
 
-def refresh_summary(summary: DataFrame, current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def refresh_summary(
+    summary: DataFrame, current: DataFrame, changes: DataFrame, touched: tuple[DataFrame, DataFrame, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Merge ``changes`` into ``current`` and refresh only the affected groups of ``summary``.
 
     Affected groups are those of the touched encounters before and after the
     merge; they are re-aggregated from the merged current table, the rest of
-    the summary is kept as is. Returns ``(new_current, new_summary)``.
+    the summary is kept as is. ``touched`` may pass in a precomputed
+    :func:`merge_touched` result. Returns ``(new_current, new_summary)``.
     """
-    old_rows, new_rows, untouched = merge_touched(current, changes)
+    old_rows, new_rows, untouched = touched or merge_touched(current, changes)
     new_current = untouched.unionByName(as_records(new_rows))
     affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
 
@@ -122,10 +125,11 @@ def stale_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
 def correction_merge_counts(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per batch: rows, distinct ids, ids new to everything before, and stale rows.
 
-    "Before" is the raw table plus all earlier batches. Earlier batches are a
-    running frame over the id's corrections ordered by batch number, so the
-    whole report is one shuffle of the corrections by id plus a narrowed
-    aggregate of the raw table.
+    "Before" is the raw table plus all earlier batches. Corrections are first
+    aggregated per (id, batch) - partial before the shuffle, so a hot id is
+    collapsed per task - and the running "seen before" stamp is a window over
+    those few rows per id. Each correction row is then compared with the
+    stamp seen before its batch through an equi-join on (id, batch).
     """
     c = corrections.select(ENCOUNTER_KEY, VERSION_COLUMN, "batch_no")
     ids = c.select(ENCOUNTER_KEY).distinct()
@@ -134,14 +138,20 @@ def correction_merge_counts(raw: DataFrame, corrections: DataFrame) -> DataFrame
         .groupBy(ENCOUNTER_KEY)
         .agg(F.max(VERSION_COLUMN).alias("_held"))
     )
-    earlier = Window.partitionBy(ENCOUNTER_KEY).orderBy("batch_no").rangeBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_prior_max", F.max(VERSION_COLUMN).over(earlier)).withColumn(
-        "_prior_rows", F.count(F.lit(1)).over(earlier)
+    per_batch = c.groupBy(ENCOUNTER_KEY, "batch_no").agg(F.max(VERSION_COLUMN).alias("_top"))
+    earlier = Window.partitionBy(ENCOUNTER_KEY).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (
+        per_batch.withColumn("_prior_max", F.max("_top").over(earlier))
+        .join(held, ENCOUNTER_KEY, "left")
+        .select(
+            ENCOUNTER_KEY,
+            "batch_no",
+            F.greatest(F.col("_held"), F.col("_prior_max")).alias("_seen"),
+        )
     )
-    j = c.join(held, ENCOUNTER_KEY, "left")
-    prior = F.greatest(F.col("_held"), F.col("_prior_max"))
-    stale = F.coalesce(F.col(VERSION_COLUMN) < prior, F.lit(False))
-    is_new = F.col("_held").isNull() & (F.col("_prior_rows") == 0)
+    j = c.join(seen, [ENCOUNTER_KEY, "batch_no"])
+    stale = F.coalesce(F.col(VERSION_COLUMN) < F.col("_seen"), F.lit(False))
+    is_new = F.col("_seen").isNull()
     return j.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(ENCOUNTER_KEY).alias("distinct_ids"),

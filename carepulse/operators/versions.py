@@ -52,23 +52,30 @@ def latest_version(
 
 
 def superseded_versions(raw: DataFrame) -> DataFrame:
-    """Every raw row except one copy of each encounter's current version."""
-    return version_row_number(raw, name="_version_no").where(F.col("_version_no") > 1).drop("_version_no")
+    """Every raw row except one copy of each encounter's current version.
+
+    A multiset difference (``exceptAll``): identical rows are counted by a
+    partial aggregation before any shuffle, so an encounter or a group of
+    copies holding a large share of all rows never lands whole in one task.
+    """
+    return raw.select(*RAW_COLUMNS).exceptAll(latest_version(raw).select(*RAW_COLUMNS))
 
 
 def version_ties(raw: DataFrame) -> DataFrame:
     """Encounters whose greatest stamp is carried by two or more different rows.
 
-    The window and the grouping share the ``encounter_id`` partitioning, so
-    this costs a single shuffle.
+    Two aggregations, both partial before their shuffle: distinct rows per
+    (encounter, stamp), then per encounter the count at its greatest stamp.
     """
-    w = Window.partitionBy(ENCOUNTER_KEY)
-    at_latest = raw.withColumn("_latest", F.max(VERSION_COLUMN).over(w)).where(
-        F.col(VERSION_COLUMN) == F.col("_latest")
+    per_stamp = raw.groupBy(ENCOUNTER_KEY, VERSION_COLUMN).agg(
+        F.count_distinct(F.struct(*[F.col(c) for c in TIE_COLUMNS])).alias("_rows")
     )
     return (
-        at_latest.groupBy(ENCOUNTER_KEY, F.col("_latest").alias("latest_updated_at"))
-        .agg(F.count_distinct(F.struct(*[F.col(c) for c in TIE_COLUMNS])).alias("tied_rows"))
+        per_stamp.groupBy(ENCOUNTER_KEY)
+        .agg(
+            F.max(VERSION_COLUMN).alias("latest_updated_at"),
+            F.max_by("_rows", VERSION_COLUMN).alias("tied_rows"),
+        )
         .where(F.col("tied_rows") >= 2)
     )
 

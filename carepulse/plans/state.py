@@ -119,14 +119,23 @@ class CurrentVersionStore:
             raise RuntimeError("initialize() the store before applying changes")
         version = prev.version + 1
         current = self.current(prev.version)
-        if self.keep_summary:
-            new_current, new_summary = refresh_summary(self.summary(prev.version), current, changes)
-        else:
-            _, new_rows, untouched = merge_touched(current, changes)
-            new_current, new_summary = untouched.unionByName(as_records(new_rows)), None
-        new_current.write.mode("overwrite").parquet(self._path("current", version))
-        if new_summary is not None:
-            new_summary.write.mode("overwrite").parquet(self._path("summary", version))
+        old_rows, new_rows, untouched = merge_touched(current, changes)
+        # Only the touched ids: kept for the two writes below, recomputed from
+        # lineage if an executor holding them is lost.
+        old_rows, new_rows = old_rows.persist(), new_rows.persist()
+        try:
+            if self.keep_summary:
+                new_current, new_summary = refresh_summary(
+                    self.summary(prev.version), current, changes, (old_rows, new_rows, untouched)
+                )
+            else:
+                new_current, new_summary = untouched.unionByName(as_records(new_rows)), None
+            new_current.write.mode("overwrite").parquet(self._path("current", version))
+            if new_summary is not None:
+                new_summary.write.mode("overwrite").parquet(self._path("summary", version))
+        finally:
+            old_rows.unpersist()
+            new_rows.unpersist()
         commit = Commit(version, max(last_batch, prev.last_batch), epoch)
         self._log(commit)
         return commit

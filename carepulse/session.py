@@ -6,12 +6,9 @@ coalescing of small shuffle partitions, skew-join splitting and runtime join
 choice), keeps the UI off for batch runs and pins the session time zone so
 that text stamps parse the same everywhere.
 
-It also turns off the rank-window group limit. Version resolution keeps the
-first row per ``encounter_id``; with the limit on, every input split is first
-sorted locally so that extra versions can be dropped before the shuffle. The
-versions of one encounter arrive months apart in different files, so that
-local sort removes almost nothing yet costs a full sort of every split. With
-it off, rows stream straight into the shuffle and are sorted once, after it.
+Spark's rank-window group limit stays on: version resolution keeps one row per
+``encounter_id`` in every task before the shuffle, so even an encounter id
+holding a large share of all rows reaches the reducer as one row per task.
 """
 
 from __future__ import annotations
@@ -26,7 +23,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
 }
 
 
