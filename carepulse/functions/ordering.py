@@ -19,11 +19,6 @@ def newest_first(version: str = VERSION_COLUMN, ties=TIE_COLUMNS) -> list[Column
     return [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in ties]
 
 
-def oldest_first(version: str = VERSION_COLUMN, ties=TIE_COLUMNS) -> list[Column]:
-    """Sort order placing the first version first (null lowest everywhere)."""
-    return [F.col(version).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ties]
-
-
 def version_struct(version: str = VERSION_COLUMN, ties=TIE_COLUMNS) -> Column:
     """Struct whose natural ordering is the version order.
 

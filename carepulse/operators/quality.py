@@ -28,7 +28,7 @@ from carepulse.functions.labels import (
     half_even_whole,
     high_count_label,
 )
-from carepulse.schema import SUMMARY_COLUMNS, SUMMARY_KEY, SUMMARY_MEASURES
+from carepulse.schema import SUMMARY_KEY, SUMMARY_MEASURES
 
 DEFAULT_PERCENTILE = 0.99
 SENSITIVITY_PERCENTILES = (0.5, 0.9, 0.95, 0.99)
@@ -245,5 +245,3 @@ def approx_monthly_patients(summary: DataFrame, relative_sd: float = 0.01) -> Da
         F.approx_count_distinct("patient_id", rsd=relative_sd).alias("distinct_patients"),
     )
 
-
-SUMMARY_OUTPUT_COLUMNS = SUMMARY_COLUMNS

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.labels import month_label
-from carepulse.functions.ordering import newest_first, oldest_first, version_struct
+from carepulse.functions.ordering import newest_first, version_struct
 from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, TIE_COLUMNS, VERSION_COLUMN
 
 
@@ -118,12 +118,6 @@ def moved_encounters(raw: DataFrame) -> DataFrame:
     return out.where(~same)
 
 
-def first_version(raw: DataFrame) -> DataFrame:
-    """The earliest row of each encounter (least stamp, then least remaining columns)."""
-    w = Window.partitionBy(ENCOUNTER_KEY).orderBy(*oldest_first())
-    return raw.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
-
-
 def month_labels(raw: DataFrame) -> DataFrame:
     """Each raw row's id, stamp and ``YYYY-MM`` of its visit date."""
     return raw.select(ENCOUNTER_KEY, VERSION_COLUMN, month_label("encounter_date").alias("year_month"))

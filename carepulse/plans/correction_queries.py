@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import corrections as K
 from carepulse.operators.quality import with_flag_reason
-from carepulse.operators.summary import monthly_summary, summarize_current
 from carepulse.operators.versions import latest_version
 from carepulse.plans.state import CurrentVersionStore, apply_correction_batches
 from carepulse.sources.storage import new_run_dir
@@ -57,12 +56,6 @@ def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.changed_groups(current, read_corrections(spark, data_dir))
 
 
-def merged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary over raw rows and all corrections, computed in one pass (no stored state)."""
-    raw = read_encounters(spark, data_dir)
-    return monthly_summary(K.as_records(raw).unionByName(K.as_records(read_corrections(spark, data_dir))))
-
-
 # ---------------------------------------------------------------- reference statements
 #
 # DuckDB statements that state what the queries above return, over the input

@@ -82,12 +82,3 @@ FEED_SCHEMA = T.StructType(
 
 CORRECTION_COLUMNS = RAW_COLUMNS + ("batch_no",)
 CORRECTION_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch_no", T.IntegerType())])
-
-# Table-check verdict shape.
-CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("check", T.StringType()),
-        T.StructField("observed", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_LIMITS
 
@@ -28,10 +29,20 @@ def schema_violations(df: DataFrame) -> DataFrame:
     """One row per row and broken rule: encounter_id, updated_at, column_name, rule.
 
     Rules are ``null`` (any column) and ``too_long`` (text longer than its
-    declared limit, counting characters, blanks included).
+    declared limit, counting characters, blanks included). A load whose cost
+    column is wider than the declared ``decimal(12,2)`` (text, a wider
+    decimal) is also checked for ``out_of_range`` costs that would not fit.
     """
     limits = dict(RAW_TEXT_LIMITS)
     hits = []
+    declared_cost = T.DecimalType(12, 2)
+    if df.schema["cost"].dataType != declared_cost:
+        hits.append(
+            F.when(
+                F.col("cost").isNotNull() & F.col("cost").try_cast(declared_cost).isNull(),
+                F.struct(F.lit("cost").alias("column_name"), F.lit("out_of_range").alias("rule")),
+            )
+        )
     for name in RAW_COLUMNS:
         hits.append(F.when(F.col(name).isNull(), F.struct(F.lit(name).alias("column_name"), F.lit("null").alias("rule"))))
         if name in limits:
@@ -62,7 +73,7 @@ def append_checked(df: DataFrame, table: str) -> LoadResult:
     violations = schema_violations(df)
     count = violations.agg(F.count(F.lit(1))).first()[0]
     if count == 0:
-        df.select(*RAW_COLUMNS).write.mode("append").saveAsTable(table)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields]).write.mode("append").saveAsTable(table)
     return LoadResult(appended=count == 0, violation_count=count, violations=violations)
 
 

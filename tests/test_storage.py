@@ -105,3 +105,16 @@ def test_jdbc_round_trip_in_process_database(spark, monkeypatch, sf_small):
     assert back.rdd.getNumPartitions() == 4
     assert back.schema == enc.schema or [f.dataType for f in back.schema] == [f.dataType for f in enc.schema]
     assert rows_of(back) == rows_of(enc)
+
+
+def test_wide_cost_is_reported_out_of_range(spark):
+    from pyspark.sql import types as T
+
+    wide = T.StructType([f if f.name != "cost" else T.StructField("cost", T.DecimalType(20, 2)) for f in raw(spark, []).schema.fields])
+    good = raw(spark, [("E1", "P1", "F1", "2025-01-10", "A01", 10, "2025-01-11 00:00:00")]).collect()[0]
+    from decimal import Decimal
+
+    rows = [tuple(good), tuple(good)[:5] + (Decimal("10000000000.00"),) + tuple(good)[6:]]
+    df = spark.createDataFrame(rows, wide)
+    hits = [(r["column_name"], r["rule"]) for r in raw_table.schema_violations(df).collect()]
+    assert hits == [("cost", "out_of_range")]
