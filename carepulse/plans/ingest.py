@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.schema import RAW_COLUMNS, RAW_SCHEMA
-from carepulse.sources.landing import quarantined_lines, valid_lines
+from carepulse.sources.landing import refused, typed_valid, with_reasons
 
 RAW_LOAD_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
@@ -115,12 +115,15 @@ class FeedIngest:
             return None
         loaded = self.loaded_files()
         pending = feed if loaded is None else feed.join(loaded, "source_file", "left_anti")
-        files = pending.select("source_file").distinct()
-        if files.isEmpty():
-            return None
-        valid_lines(pending).write.mode("overwrite").parquet(os.path.join(self._dir("raw"), f"load={load_id}"))
-        quarantined_lines(pending, keep_text=True).write.mode("overwrite").parquet(
-            os.path.join(self._dir("quarantine"), f"load={load_id}")
-        )
-        self._commit(load_id, files)
+        # Judged once and kept for the writes below; recomputed from the
+        # landed files if an executor holding part of it is lost.
+        checked = with_reasons(pending).persist()
+        try:
+            if checked.isEmpty():
+                return None
+            typed_valid(checked).write.mode("overwrite").parquet(os.path.join(self._dir("raw"), f"load={load_id}"))
+            refused(checked).write.mode("overwrite").parquet(os.path.join(self._dir("quarantine"), f"load={load_id}"))
+            self._commit(load_id, checked.select("source_file").distinct())
+        finally:
+            checked.unpersist()
         return load_id

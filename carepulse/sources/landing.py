@@ -86,6 +86,29 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*out)
 
 
+def with_reasons(feed: DataFrame) -> DataFrame:
+    """The landed lines as given plus ``_reasons`` (sorted failed rules, empty when valid)."""
+    return feed.select(*[F.col(c) for c in feed.columns], reasons_column().alias("_reasons"))
+
+
+def typed_valid(checked: DataFrame) -> DataFrame:
+    """Valid lines of :func:`with_reasons` output, typed like the raw table."""
+    typed = {"encounter_date": typed_date(), "updated_at": typed_stamp(), "cost": typed_cost()}
+    out = [F.col("record_id")]
+    for name in RAW_COLUMNS:
+        out.append(typed[name].alias(name) if name in typed else F.col(name))
+    return checked.where(F.size("_reasons") == 0).select(*out, F.col("source_file"), F.col("line_no"))
+
+
+def refused(checked: DataFrame) -> DataFrame:
+    """Invalid lines of :func:`with_reasons` output with raw text and joined reasons."""
+    return checked.where(F.size("_reasons") > 0).select(
+        *[F.col(c) for c in LINEAGE_COLUMNS],
+        *[F.col(c) for c in RAW_COLUMNS],
+        F.array_join("_reasons", "; ").alias("reasons"),
+    )
+
+
 def valid_lines(feed: DataFrame) -> DataFrame:
     """Typed valid lines: record_id, the seven typed fields, source_file, line_no."""
     return parse_feed(feed).where(F.size("_reasons") == 0).drop("_reasons")
