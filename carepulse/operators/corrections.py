@@ -160,6 +160,29 @@ def correction_merge_counts(raw: DataFrame, corrections: DataFrame) -> DataFrame
     )
 
 
+def correction_lag(corrections: DataFrame) -> DataFrame:
+    """Per batch: how many days after the visit date its corrections were stamped.
+
+    Rows received (exact repeats included, as delivered), rows with a visit
+    date, and the minimum, median, 90th percentile (exact, linearly
+    interpolated), maximum and mean lag in days. The exact percentile keeps a
+    value -> count map per batch, so its state grows with the number of
+    distinct lags, not with rows, and it aggregates partially before the
+    shuffle. Guides how long published months should stay open to corrections.
+    """
+    lag = F.datediff(F.to_date(F.col(VERSION_COLUMN)), F.col("encounter_date"))
+    c = corrections.select("batch_no", lag.alias("lag_days"))
+    return c.groupBy("batch_no").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("lag_days").alias("dated_rows"),
+        F.min("lag_days").alias("min_lag_days"),
+        F.percentile("lag_days", 0.5).alias("median_lag_days"),
+        F.percentile("lag_days", 0.9).alias("p90_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.avg("lag_days").alias("mean_lag_days"),
+    )
+
+
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Groups whose measures differ between two summaries, with both sides' values.
 

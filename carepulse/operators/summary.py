@@ -9,7 +9,7 @@ a hot patient: partial aggregates collapse its rows before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.indexing import with_global_row_number
@@ -84,6 +84,80 @@ def top_patients(current: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), *per_patient.columns)
 
 
+def facility_skew(current: DataFrame) -> DataFrame:
+    """Per facility: current encounters, summary rows and patients, with each
+    facility's share of all encounters and of all summary rows.
+
+    Sizing aid for partitioning and for watching hot facilities. The patient
+    summary is aggregated first (partial per task), then per facility; the two
+    grand totals are one scalar subquery over the per-facility rows, so no
+    window over the whole table and no join are needed. A null facility is a
+    group of its own.
+    """
+    per_facility = summarize_current(current).groupBy("facility_id").agg(
+        F.sum("total_encounters").alias("encounters"),
+        F.count(F.lit(1)).alias("summary_rows"),
+        F.count_distinct("patient_id").alias("patients"),
+    )
+    totals = per_facility.agg(
+        F.struct(F.sum("encounters").alias("encounters"), F.sum("summary_rows").alias("rows"))
+    ).scalar()
+    return per_facility.select(
+        "facility_id",
+        "encounters",
+        (F.col("encounters") / totals.getField("encounters")).alias("encounter_share"),
+        "summary_rows",
+        (F.col("summary_rows") / totals.getField("rows")).alias("summary_row_share"),
+        "patients",
+    )
+
+
+def _month_index(date_col: str) -> Column:
+    """Months since year 0: ``year * 12 + month - 1``."""
+    return F.year(date_col) * F.lit(12) + F.month(date_col) - F.lit(1)
+
+
+def _index_label(index: Column) -> Column:
+    """``YYYY-MM`` of a month index."""
+    return F.format_string("%04d-%02d", F.floor(index / F.lit(12)), F.pmod(index, F.lit(12)) + F.lit(1))
+
+
+def patient_month_history(current: DataFrame) -> DataFrame:
+    """Per patient over current versions with a visit date: encounters, months
+    with activity, first and last month, the span between them, and the longest
+    run of calendar months without a visit between two active months.
+
+    One shuffle by patient: ``collect_set`` of month indexes aggregates partially
+    per task, so a patient with a large share of all rows sends at most one
+    value per month from each task, and a patient's state is bounded by the
+    months of history, not by visits. Gaps come from array functions over the
+    sorted months (no window). Rows with a null patient or date are skipped.
+    """
+    per_patient = (
+        current.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
+        .groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("encounters"),
+            F.array_sort(F.collect_set(_month_index("encounter_date"))).alias("_months"),
+        )
+    )
+    months = F.col("_months")
+    pairs = F.size(months) - F.lit(1)
+    gaps = F.zip_with(
+        F.slice(months, F.lit(2), pairs), F.slice(months, F.lit(1), pairs), lambda later, earlier: later - earlier - 1
+    )
+    first, last = F.element_at(months, 1), F.element_at(months, -1)
+    return per_patient.select(
+        "patient_id",
+        "encounters",
+        F.size(months).cast("long").alias("active_months"),
+        _index_label(first).alias("first_month"),
+        _index_label(last).alias("last_month"),
+        (last - first + F.lit(1)).cast("long").alias("span_months"),
+        F.coalesce(F.array_max(gaps), F.lit(0)).cast("long").alias("longest_gap_months"),
+    )
+
+
 def summary_order():
     """Published order: key columns ascending by code point, nulls last."""
     return [F.col(c).asc_nulls_last() for c in SUMMARY_KEY]

@@ -50,6 +50,11 @@ def correction_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.correction_merge_counts(read_encounters(spark, data_dir), read_corrections(spark, data_dir))
 
 
+def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: rows and the distribution of days between visit date and correction stamp."""
+    return K.correction_lag(read_corrections(spark, data_dir))
+
+
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary groups whose measures change once all batches are merged, before and after."""
     shared_root(spark)
@@ -136,3 +141,15 @@ SELECT batch_no::INTEGER AS batch_no, count(*)::BIGINT AS rows,
        count(DISTINCT CASE WHEN held IS NULL AND earlier IS NULL THEN encounter_id END)::BIGINT AS new_ids,
        count(*) FILTER (WHERE updated_at < greatest(held, earlier))::BIGINT AS stale_rows
 FROM judged GROUP BY batch_no"""
+
+CORRECTION_LAG_SQL = """SELECT batch_no, count(*)::BIGINT AS rows, count(lag_days)::BIGINT AS dated_rows,
+       min(lag_days) AS min_lag_days,
+       quantile_cont(lag_days, 0.5) AS median_lag_days,
+       quantile_cont(lag_days, 0.9) AS p90_lag_days,
+       max(lag_days) AS max_lag_days,
+       avg(lag_days) AS mean_lag_days
+FROM (
+    SELECT batch_no, date_diff('day', encounter_date, CAST(updated_at AS DATE)) AS lag_days
+    FROM encounter_corrections
+)
+GROUP BY batch_no"""

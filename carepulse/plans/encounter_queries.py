@@ -83,6 +83,16 @@ def top_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.top_patients(V.latest_version(read_encounters(spark, data_dir)), 10)
 
 
+def facility_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility: current encounters, summary rows and patients, with shares of the whole."""
+    return S.facility_skew(V.latest_version(read_encounters(spark, data_dir)))
+
+
+def patient_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: encounters, active months, first and last month, span and longest gap."""
+    return S.patient_month_history(V.latest_version(read_encounters(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -274,3 +284,34 @@ per_patient AS (
 SELECT * FROM (
     SELECT row_number() OVER (ORDER BY encounters DESC, patient_id ASC)::BIGINT AS rank, * FROM per_patient
 ) WHERE rank <= 10"""
+
+FACILITY_SKEW_REPORT_SQL = f"""WITH {current_versions_cte('encounters')},
+summary AS ({SUMMARY_OF_CURRENT_SQL}),
+per_facility AS (
+    SELECT facility_id, sum(total_encounters)::BIGINT AS encounters, count(*)::BIGINT AS summary_rows,
+           count(DISTINCT patient_id)::BIGINT AS patients
+    FROM summary GROUP BY facility_id
+)
+SELECT facility_id, encounters,
+       encounters / (SELECT sum(encounters) FROM per_facility) AS encounter_share,
+       summary_rows,
+       summary_rows / (SELECT sum(summary_rows) FROM per_facility) AS summary_row_share,
+       patients
+FROM per_facility"""
+
+PATIENT_MONTH_HISTORY_SQL = f"""WITH {current_versions_cte('encounters')},
+patient_months AS (
+    SELECT patient_id, year(encounter_date) * 12 + month(encounter_date) - 1 AS m, count(*) AS n
+    FROM current_versions
+    WHERE patient_id IS NOT NULL AND encounter_date IS NOT NULL
+    GROUP BY 1, 2
+),
+gaps AS (
+    SELECT *, m - lag(m) OVER (PARTITION BY patient_id ORDER BY m) - 1 AS gap FROM patient_months
+)
+SELECT patient_id, sum(n)::BIGINT AS encounters, count(*)::BIGINT AS active_months,
+       strftime(make_date(min(m) // 12, min(m) % 12 + 1, 1), '%Y-%m') AS first_month,
+       strftime(make_date(max(m) // 12, max(m) % 12 + 1, 1), '%Y-%m') AS last_month,
+       (max(m) - min(m) + 1)::BIGINT AS span_months,
+       coalesce(max(gap), 0)::BIGINT AS longest_gap_months
+FROM gaps GROUP BY patient_id"""
