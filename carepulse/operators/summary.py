@@ -61,6 +61,39 @@ def facility_monthly_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def diagnosis_mix(current: DataFrame) -> DataFrame:
+    """Per facility and month over current versions: encounters, distinct diagnoses and the
+    leading diagnosis (most encounters, ties to the smallest code) with its share.
+
+    Two aggregations, each partial before its shuffle: first per (facility,
+    month, code), then per (facility, month) over those counts, where the
+    leader is the least of ``(-count, code)``. A hot code or a hot facility
+    month is collapsed per task before it moves; no window and no pairing.
+    A null code counts as an encounter but never leads; a group with only
+    null codes has no leader.
+    """
+    group = [F.col("facility_id"), month_label("encounter_date").alias("year_month")]
+    per_code = current.groupBy(*group, F.col("diagnosis_code")).agg(F.count(F.lit(1)).alias("_n"))
+    leader = F.when(
+        F.col("diagnosis_code").isNotNull(),
+        F.struct((-F.col("_n")).alias("neg"), F.col("diagnosis_code").alias("code")),
+    )
+    mix = per_code.groupBy("facility_id", "year_month").agg(
+        F.sum("_n").alias("encounters"),
+        F.count("diagnosis_code").alias("distinct_diagnoses"),
+        F.min(leader).alias("_top"),
+    )
+    return mix.select(
+        "facility_id",
+        "year_month",
+        "encounters",
+        "distinct_diagnoses",
+        F.col("_top.code").alias("top_diagnosis"),
+        (-F.col("_top.neg")).alias("top_diagnosis_encounters"),
+        ((-F.col("_top.neg")) / F.col("encounters")).alias("top_share"),
+    )
+
+
 def top_patients(current: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` patients with the most current encounters (ties by patient id), ranked.
 

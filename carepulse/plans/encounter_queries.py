@@ -93,6 +93,11 @@ def patient_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.patient_month_history(V.latest_version(read_encounters(spark, data_dir)))
 
 
+def diagnosis_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility and month: encounters, distinct diagnoses and the leading diagnosis with its share."""
+    return S.diagnosis_mix(V.latest_version(read_encounters(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -315,3 +320,20 @@ SELECT patient_id, sum(n)::BIGINT AS encounters, count(*)::BIGINT AS active_mont
        (max(m) - min(m) + 1)::BIGINT AS span_months,
        coalesce(max(gap), 0)::BIGINT AS longest_gap_months
 FROM gaps GROUP BY patient_id"""
+
+DIAGNOSIS_MIX_SQL = f"""WITH {current_versions_cte('encounters')},
+per_code AS (
+    SELECT facility_id, strftime(encounter_date, '%Y-%m') AS year_month, diagnosis_code, count(*) AS n
+    FROM current_versions GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY facility_id, year_month
+                                 ORDER BY (diagnosis_code IS NULL), n DESC, diagnosis_code) AS r
+    FROM per_code
+)
+SELECT facility_id, year_month, sum(n)::BIGINT AS encounters,
+       count(diagnosis_code)::BIGINT AS distinct_diagnoses,
+       max(CASE WHEN r = 1 THEN diagnosis_code END) AS top_diagnosis,
+       max(CASE WHEN r = 1 AND diagnosis_code IS NOT NULL THEN n END)::BIGINT AS top_diagnosis_encounters,
+       max(CASE WHEN r = 1 AND diagnosis_code IS NOT NULL THEN n END)::DOUBLE / sum(n) AS top_share
+FROM ranked GROUP BY 1, 2"""

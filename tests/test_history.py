@@ -1,4 +1,4 @@
-"""Patient month history, facility shares and correction lag on hand-worked rows."""
+"""Patient month history, facility shares, diagnosis mix and correction lag on hand-worked rows."""
 
 import random
 
@@ -7,7 +7,7 @@ import pytest
 from builders import corrections, raw
 
 from carepulse.operators.corrections import correction_lag
-from carepulse.operators.summary import facility_skew, patient_month_history
+from carepulse.operators.summary import diagnosis_mix, facility_skew, patient_month_history
 from carepulse.operators.versions import latest_version
 
 
@@ -105,3 +105,61 @@ def test_correction_lag_percentiles_and_undated_rows(spark):
     assert b1["mean_lag_days"] == pytest.approx(16.0)
     b2 = out[2]
     assert (b2["rows"], b2["min_lag_days"], b2["median_lag_days"]) == (1, -2, -2.0)
+
+
+def test_diagnosis_mix_leader_ties_nulls_and_current_versions(spark):
+    rows = [
+        ("E1", "P1", "F1", "2025-01-03", "B02", 10, "2025-01-04 00:00:00"),
+        ("E2", "P2", "F1", "2025-01-05", "A01", 10, "2025-01-06 00:00:00"),
+        ("E3", "P3", "F1", "2025-01-07", "B02", 10, "2025-01-08 00:00:00"),
+        ("E4", "P4", "F1", "2025-01-09", "A01", 10, "2025-01-10 00:00:00"),
+        ("E5", "P5", "F1", "2025-01-11", None, 10, "2025-01-12 00:00:00"),
+        ("E6", "P6", "F1", "2025-01-12", None, 10, "2025-01-13 00:00:00"),
+        ("E7", "P7", "F1", "2025-01-13", None, 10, "2025-01-14 00:00:00"),
+        # E8 was first coded C03 in January, then moved to February: January loses it.
+        ("E8", "P8", "F1", "2025-01-14", "C03", 10, "2025-01-15 00:00:00"),
+        ("E8", "P8", "F1", "2025-02-14", "C03", 10, "2025-03-01 00:00:00"),
+        ("E9", "P9", "F2", "2025-01-03", None, 10, "2025-01-04 00:00:00"),
+        ("E10", "P9", None, None, "A01", 10, "2025-01-04 00:00:00"),
+    ]
+    out = {(r["facility_id"], r["year_month"]): r.asDict() for r in diagnosis_mix(latest_version(raw(spark, rows))).collect()}
+    assert set(out) == {("F1", "2025-01"), ("F1", "2025-02"), ("F2", "2025-01"), (None, None)}
+    jan = out[("F1", "2025-01")]
+    # A01 and B02 tie at two encounters; the smaller code leads. Three null codes never lead.
+    assert (jan["encounters"], jan["distinct_diagnoses"]) == (7, 2)
+    assert (jan["top_diagnosis"], jan["top_diagnosis_encounters"]) == ("A01", 2)
+    assert jan["top_share"] == pytest.approx(2 / 7)
+    feb = out[("F1", "2025-02")]
+    assert (feb["encounters"], feb["distinct_diagnoses"], feb["top_diagnosis"], feb["top_share"]) == (1, 1, "C03", 1.0)
+    only_null = out[("F2", "2025-01")]
+    assert (only_null["encounters"], only_null["distinct_diagnoses"]) == (1, 0)
+    assert only_null["top_diagnosis"] is None and only_null["top_diagnosis_encounters"] is None
+    assert only_null["top_share"] is None
+    assert out[(None, None)]["top_diagnosis"] == "A01"
+
+
+def test_diagnosis_mix_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        facility = "F1" if rng.random() < 0.5 else rng.choice(["F2", "F3", None])  # one hot facility
+        code = rng.choice(["A01", "A01", "B02", "C03", "D04", None])
+        rows.append((f"E{i}", "P1", facility, f"2025-0{rng.randint(1, 3)}-10", code, 1, "2025-04-01 00:00:00"))
+    got = {(r["facility_id"], r["year_month"]): r.asDict() for r in diagnosis_mix(raw(spark, rows)).collect()}
+    groups = {}
+    for _, _, facility, date, code, _, _ in rows:
+        groups.setdefault((facility, date[:7]), []).append(code)
+    assert set(got) == set(groups)
+    for key, codes in groups.items():
+        counts = {}
+        for c in codes:
+            if c is not None:
+                counts[c] = counts.get(c, 0) + 1
+        row = got[key]
+        assert row["encounters"] == len(codes) and row["distinct_diagnoses"] == len(counts)
+        if counts:
+            best = min(counts, key=lambda c: (-counts[c], c))
+            assert (row["top_diagnosis"], row["top_diagnosis_encounters"]) == (best, counts[best])
+            assert row["top_share"] == pytest.approx(counts[best] / len(codes))
+        else:
+            assert row["top_diagnosis"] is None
