@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.indexing import with_row_number_per_key
 from carepulse.functions.labels import month_label
 from carepulse.functions.ordering import newest_first, version_struct
 from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, TIE_COLUMNS, VERSION_COLUMN
@@ -28,11 +29,18 @@ def version_row_number(
     version: str = VERSION_COLUMN,
     ties=TIE_COLUMNS,
     name: str = "version_no",
+    hot_floor: int = 1_000_000,
 ) -> DataFrame:
     """Number every row of each encounter 1, 2, 3 ... newest first.
 
     Exact repeats take consecutive numbers; number 1 is the current version.
+    An encounter with a very large number of rows is split over many tasks
+    instead of being numbered by one (see :func:`with_row_number_per_key`).
     """
+    return with_row_number_per_key(raw, key, newest_first(version, ties), name, hot_floor)
+
+
+def _window_version_number(raw: DataFrame, key: str, version: str, ties, name: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*newest_first(version, ties))
     return raw.withColumn(name, F.row_number().over(w))
 
@@ -42,10 +50,12 @@ def latest_version(
 ) -> DataFrame:
     """Keep the whole current row of each encounter.
 
-    Idempotent: applied to its own output it changes nothing.
+    Idempotent: applied to its own output it changes nothing. Only number 1
+    is kept, which Spark plans as a per-task limit before the shuffle, so a
+    hot encounter sends one row per task.
     """
     return (
-        version_row_number(raw, key, version, ties, name="_version_no")
+        _window_version_number(raw, key, version, ties, name="_version_no")
         .where(F.col("_version_no") == 1)
         .drop("_version_no")
     )

@@ -1,5 +1,7 @@
 """Version resolution: latest wins, deterministic ties, moves between groups."""
 
+import random
+
 from builders import raw
 
 from carepulse.operators import versions as V
@@ -82,3 +84,43 @@ def test_row_numbers_superseded_ties_and_counts(spark):
     assert [(r["encounter_id"], r["tied_rows"]) for r in ties] == [("E1", 2)]
     counts = {r["encounter_id"]: (r["copies"], r["versions"]) for r in V.version_counts(df).collect()}
     assert counts == {"E1": (4, 3), "E2": (1, 1)}
+
+
+def test_row_numbers_of_hot_encounters_are_split_and_match_the_window(spark):
+    from collections import Counter
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from carepulse.functions.ordering import newest_first
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        # E1 is a hot encounter made of many exact copies plus a few real versions.
+        eid = "E1" if i < 250 else ("E2" if i < 400 else rng.choice(["E3", "E4", "E5", None]))
+        stamp = "2025-01-01 00:00:00" if (eid == "E1" and i % 5) else f"2025-01-{rng.randint(1, 28):02d} 00:00:00"
+        cost = 1 if eid == "E1" and i % 5 else rng.choice([1, 2, None])
+        rows.append((eid, "P1", "F1", "2025-01-01", "A01", cost, stamp))
+    df = raw(spark, rows)
+    # Small inputs would be merged back into one partition at run time; keep
+    # the range partitions apart so a hot id really spans several of them.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = V.version_row_number(df, hot_floor=40)
+        expected = df.withColumn(
+            "version_no", F.row_number().over(Window.partitionBy("encounter_id").orderBy(*newest_first()))
+        )
+        as_counter = lambda d: Counter(tuple(r) for r in d.select(*expected.columns).collect())
+        assert as_counter(got) == as_counter(expected)
+        got_rows = got.collect()
+    finally:
+        spark.conf.set(setting, before)
+    # Every id's numbers are exactly 1..n.
+    per_id = {}
+    for r in got_rows:
+        per_id.setdefault(r["encounter_id"], []).append(r["version_no"])
+    for numbers in per_id.values():
+        assert sorted(numbers) == list(range(1, len(numbers) + 1))
