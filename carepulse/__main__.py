@@ -1,6 +1,7 @@
 """Command line: run a batch job over a folder of Parquet tables.
 
     python -m carepulse visit-summary --data-dir /data/visits --out /data/out/run1
+    python -m carepulse visit-summary --table raw_encounters --slices 32 --out /data/out/run2
     python -m carepulse quality-check --data-dir /data/visits --out /data/out/q1
     python -m carepulse apply-corrections --data-dir /data/visits --state /data/state/current
 
@@ -24,22 +25,27 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("visit-summary", "quality-check"):
         p = sub.add_parser(name)
-        p.add_argument("--data-dir", required=True)
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data-dir")
+        if name == "visit-summary":
+            source.add_argument("--table", help="read this database table; the environment says where")
+            p.add_argument("--slices", type=int, default=8, help="database queries at the same time")
         p.add_argument("--out", required=True)
         p.add_argument("--percentile", type=float, default=0.99)
     p = sub.add_parser("apply-corrections")
     p.add_argument("--data-dir", required=True)
     p.add_argument("--state", required=True, help="folder of the stored current-version table")
-    p.add_argument("--batches-per-commit", type=int, default=1)
     p.add_argument("--keep-summary", action="store_true")
     args = parser.parse_args(argv)
 
     spark = build_session(f"carepulse-{args.command}")
     if args.command == "visit-summary":
         from carepulse.plans.jobs import run_visit_summary_job
+        from carepulse.sources import jdbc
         from carepulse.sources.tables import read_encounters
 
-        run_visit_summary_job(spark, read_encounters(spark, args.data_dir), args.out, args.percentile)
+        raw = jdbc.read_encounters(spark, args.table, num_partitions=args.slices) if args.table else read_encounters(spark, args.data_dir)
+        run_visit_summary_job(spark, raw, args.out, args.percentile)
     elif args.command == "quality-check":
         from carepulse.plans.jobs import run_quality_check_job
         from carepulse.sources.tables import read_visit_summaries
@@ -51,9 +57,9 @@ def main(argv: list[str] | None = None) -> int:
 
         store = CurrentVersionStore(spark, args.state, keep_summary=args.keep_summary)
         store.initialize(read_encounters(spark, args.data_dir))
-        commits = apply_correction_batches(store, read_corrections(spark, args.data_dir), args.batches_per_commit)
+        commits = apply_correction_batches(store, read_corrections(spark, args.data_dir))
         last = store.last_commit()
-        print(f"committed {len(commits)} versions; last batch {last.last_batch if last else 0}")
+        print(f"committed {len(commits)} versions; last batch {last.last_batch if last else None}")
     return 0
 
 

@@ -21,9 +21,9 @@ from carepulse.operators.versions import latest_version
 from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY, VERSION_COLUMN
 
 
-def as_records(df: DataFrame) -> DataFrame:
-    """The seven record columns (drops batch numbers and lineage)."""
-    return df.select(*RAW_COLUMNS)
+def as_records(df: DataFrame, *more: str) -> DataFrame:
+    """The seven record columns (drops batch numbers and lineage) and ``more``."""
+    return df.select(*RAW_COLUMNS, *more)
 
 
 def apply_corrections(current_or_raw: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -80,41 +80,33 @@ def changed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     return summary_changes(before, after)
 
 
-def refresh_summary(
-    summary: DataFrame, current: DataFrame, changes: DataFrame, touched: tuple[DataFrame, DataFrame, DataFrame] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Merge ``changes`` into ``current`` and refresh only the affected groups of ``summary``.
+def refreshed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Summary groups that an encounter leaves or enters once ``changes`` are merged into ``current``.
 
-    Affected groups are those of the touched encounters before and after the
-    merge; they are re-aggregated from the merged current table, the rest of
-    the summary is kept as is. ``touched`` may pass in a precomputed
-    :func:`merge_touched` result. Returns ``(new_current, new_summary)``.
+    Each has its new measures; a group left empty has null for all of them.
     """
-    old_rows, new_rows, untouched = touched or merge_touched(current, changes)
-    new_current = untouched.unionByName(as_records(new_rows))
+    old_rows, new_rows, untouched = merge_touched(current, changes)
     affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
+    recomputed = summarize_current(_members(untouched.unionByName(as_records(new_rows)), affected)).alias("r")
+    a = affected.alias("a")
+    measures = [F.col(f"r.{c}") for c in SUMMARY_COLUMNS if c not in SUMMARY_KEY]
+    return a.join(recomputed, _key_match(a, recomputed), "left").select(*[F.col(f"a.{k}") for k in SUMMARY_KEY], *measures)
 
-    recomputed = summarize_current(_members(new_current, affected))
 
-    s = summary.alias("s")
-    kept = s.join(affected.alias("k2"), _key_match(s, affected.alias("k2")), "left_anti").select(
-        *[F.col(f"s.{c}") for c in SUMMARY_COLUMNS]
-    )
-    return new_current, kept.unionByName(recomputed)
+def replace_groups(summary: DataFrame, groups: DataFrame) -> DataFrame:
+    """``summary`` with the groups of :func:`refreshed_groups` in place of its own."""
+    s, g = summary.alias("s"), groups.alias("g")
+    kept = s.join(g, _key_match(s, g), "left_anti").select(*SUMMARY_COLUMNS)
+    return kept.unionByName(groups.where(F.col("total_encounters").isNotNull()).select(*SUMMARY_COLUMNS))
 
 
 def stale_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Correction rows older than the greatest stamp already held for their id.
 
-    The raw table is first narrowed to the corrected ids (a semi join, which
-    the planner can broadcast when the id set is small), then aggregated.
+    The raw table is reduced to one stamp per id in each task before any
+    shuffle, so an id with very many rows costs no more than others.
     """
-    ids = corrections.select(ENCOUNTER_KEY).distinct()
-    held = (
-        raw.join(ids, ENCOUNTER_KEY, "left_semi")
-        .groupBy(ENCOUNTER_KEY)
-        .agg(F.max(VERSION_COLUMN).alias("held_updated_at"))
-    )
+    held = raw.groupBy(ENCOUNTER_KEY).agg(F.max(VERSION_COLUMN).alias("held_updated_at"))
     return (
         corrections.select(ENCOUNTER_KEY, VERSION_COLUMN, "batch_no")
         .join(held, ENCOUNTER_KEY)
@@ -132,12 +124,7 @@ def correction_merge_counts(raw: DataFrame, corrections: DataFrame) -> DataFrame
     stamp seen before its batch through an equi-join on (id, batch).
     """
     c = corrections.select(ENCOUNTER_KEY, VERSION_COLUMN, "batch_no")
-    ids = c.select(ENCOUNTER_KEY).distinct()
-    held = (
-        raw.join(ids, ENCOUNTER_KEY, "left_semi")
-        .groupBy(ENCOUNTER_KEY)
-        .agg(F.max(VERSION_COLUMN).alias("_held"))
-    )
+    held = raw.groupBy(ENCOUNTER_KEY).agg(F.max(VERSION_COLUMN).alias("_held"))
     per_batch = c.groupBy(ENCOUNTER_KEY, "batch_no").agg(F.max(VERSION_COLUMN).alias("_top"))
     earlier = Window.partitionBy(ENCOUNTER_KEY).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     seen = (

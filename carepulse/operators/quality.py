@@ -201,7 +201,8 @@ def quality_cleaned_by_key(summary: DataFrame, percentile: float = DEFAULT_PERCE
 def threshold_sensitivity(summary: DataFrame, percentiles=SENSITIVITY_PERCENTILES) -> DataFrame:
     """Rows flagged by the count rule at several percentiles, in one pass for all of them."""
     ps = [float(p) for p in percentiles]
-    thresholds = summary.agg(F.percentile("total_encounters", ps).alias("t")).scalar()
+    unknown = F.array(*[F.lit(None).cast("double") for _ in ps])  # without any count
+    thresholds = summary.agg(F.coalesce(F.percentile("total_encounters", ps), unknown).alias("t")).scalar()
     counts = summary.agg(
         *[F.count_if(F.col("total_encounters") > thresholds[i]).alias(f"n{i}") for i in range(len(ps))]
     )

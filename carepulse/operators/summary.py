@@ -2,9 +2,9 @@
 
 Input is one current row per encounter (see :mod:`carepulse.operators.versions`),
 so the encounter count is a plain row count and needs no distinct aggregate.
-The single distinct aggregate left (diagnoses) is planned by Spark as a
-two-level hash aggregation with map-side partial results, which also absorbs
-a hot patient: partial aggregates collapse its rows before the shuffle.
+Distinct diagnoses are gathered as a set per group, which is bounded by the
+codes of one patient, facility and month. So the summary needs one shuffle, and
+partial aggregates collapse a hot patient's rows before it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def summarize_current(current: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_encounters"),
             F.sum("cost").alias("total_cost"),
-            F.count_distinct("diagnosis_code").alias("distinct_diagnosis_count"),
+            F.size(F.collect_set("diagnosis_code")).cast("bigint").alias("distinct_diagnosis_count"),
         )
         .select(*SUMMARY_COLUMNS)
     )

@@ -13,12 +13,12 @@ from carepulse.sources.tables import read_corrections, read_encounters
 
 
 def merge_all_batches(
-    spark: SparkSession, data_dir: str, keep_summary: bool, batches_per_commit: int | None = None
+    spark: SparkSession, data_dir: str, keep_summary: bool
 ) -> CurrentVersionStore:
     """Initialise a store from the raw table and apply every correction batch in order."""
     store = CurrentVersionStore(spark, new_run_dir(spark, "corrections"), keep_summary=keep_summary)
     store.initialize(read_encounters(spark, data_dir))
-    apply_correction_batches(store, read_corrections(spark, data_dir), batches_per_commit)
+    apply_correction_batches(store, read_corrections(spark, data_dir))
     return store
 
 
@@ -34,10 +34,13 @@ def refreshed_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged groups of the refreshed summary, reasons sorted and joined."""
-    summary = refreshed_monthly_summary(spark, data_dir)
-    annotated = with_flag_reason(summary)
-    return annotated.where(annotated.flag_reason.isNotNull())
+    """Flagged groups of the refreshed summary, reasons sorted and joined; stored, as are the cleaned ones."""
+    folder = new_run_dir(spark, "refreshed-quality")
+    annotated = with_flag_reason(refreshed_monthly_summary(spark, data_dir)).persist()
+    annotated.where("flag_reason IS NULL").drop("flag_reason").write.mode("overwrite").parquet(f"{folder}/cleaned")
+    annotated.where("flag_reason IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/flagged")
+    annotated.unpersist()
+    return spark.read.parquet(f"{folder}/flagged")
 
 
 def stale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,10 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines that fail typing or validation, with every reason."""
-    return L.quarantined_lines(read_feed(spark, data_dir))
+    """Landed lines that fail typing or validation, with every reason; stored with their raw text."""
+    path = f"{new_run_dir(spark, 'quarantine')}/lines"
+    L.quarantined_lines(read_feed(spark, data_dir), keep_text=True).write.parquet(path)
+    return spark.read.parquet(path).select("record_id", "source_file", "line_no", "reasons")
 
 
 def feed_current_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

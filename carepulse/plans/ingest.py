@@ -1,4 +1,4 @@
-"""Loading landed extract lines into the raw encounter table, once per file.
+"""Loading landed extract lines into the raw encounter table, each line once.
 
 Layout under ``root``:
 
@@ -9,8 +9,8 @@ Layout under ``root``:
 
 A load writes its raw and quarantine folders first and its log entry last.
 Readers take only logged loads, so a load that died half-way is invisible and
-its files are simply loaded again by the next run; files already logged are
-skipped, so a rerun loads each file once.
+its lines are simply loaded again by the next run; lines that a logged load
+holds are skipped, so a rerun loads each line once.
 """
 
 from __future__ import annotations
@@ -59,31 +59,21 @@ class FeedIngest:
                 return None
             raise
 
-    def committed_loads(self) -> list[str]:
-        """Ids of logged loads (one per run, so the list stays small)."""
-        log = self._read("loads")
-        if log is None:
-            return []
-        return sorted(r[0] for r in log.select("load").distinct().collect())
-
-    def loaded_files(self) -> DataFrame | None:
-        log = self._read("loads")
-        return None if log is None else log.where(F.col("source_file").isNotNull()).select("source_file").distinct()
+    def _committed(self, table: str) -> DataFrame | None:
+        """Rows of ``table`` that belong to logged loads."""
+        rows, log = self._read(table), self._read("loads")
+        return None if rows is None or log is None else rows.join(log.select("load").distinct(), "load", "left_semi")
 
     def raw_rows(self) -> DataFrame:
         """All committed raw rows with lineage columns (null for rows not from the feed)."""
-        loads = self.committed_loads()
-        df = self._read("raw")
-        if df is None or not loads:
-            return self.spark.createDataFrame([], RAW_LOAD_SCHEMA)
-        return df.where(F.col("load").isin(loads)).select(*RAW_LOAD_SCHEMA.names)
+        rows = self._committed("raw")
+        return self.spark.createDataFrame([], RAW_LOAD_SCHEMA) if rows is None else rows.select(*RAW_LOAD_SCHEMA.names)
 
     def quarantine(self) -> DataFrame:
-        loads = self.committed_loads()
-        df = self._read("quarantine")
-        if df is None or not loads:
+        rows = self._committed("quarantine")
+        if rows is None:
             return self.spark.createDataFrame([], "record_id bigint, source_file string, line_no bigint, reasons string")
-        return df.where(F.col("load").isin(loads)).drop("load")
+        return rows.drop("load")
 
     def _commit(self, load_id: str, files: DataFrame) -> None:
         """Log a load: its source files plus one marker row (null file), so every load has a row."""
@@ -104,17 +94,15 @@ class FeedIngest:
         self._commit(load_id, self.spark.createDataFrame([], "source_file string"))
         return load_id
 
-    def run(self, feed: DataFrame, load_id: str | None = None) -> str | None:
-        """Validate the not-yet-loaded lines of ``feed`` and append them; returns the load id.
+    def run(self, feed: DataFrame) -> str | None:
+        """Validate the lines of ``feed`` that no load holds yet and append them; returns the load id.
 
-        Returns ``None`` when every source file of ``feed`` is loaded already
-        (or ``load_id`` was committed before).
+        Lines are told apart by their ``record_id``, so the rest of a file that landed in parts is loaded
+        when it arrives. Returns ``None`` when all lines are stored or quarantined already.
         """
-        load_id = load_id or new_load_id()
-        if load_id in self.committed_loads():
-            return None
-        loaded = self.loaded_files()
-        pending = feed if loaded is None else feed.join(loaded, "source_file", "left_anti")
+        load_id = new_load_id()
+        known = self.raw_rows().select("record_id").unionByName(self.quarantine().select("record_id"))
+        pending = feed.join(known, "record_id", "left_anti")
         # Judged once and kept for the writes below; recomputed from the
         # landed files if an executor holding part of it is lost.
         checked = with_reasons(pending).persist()

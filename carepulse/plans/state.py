@@ -2,18 +2,14 @@
 
 Layout under ``root``:
 
-* ``current/v=<n>/`` - the current version of every encounter after commit n
-* ``summary/v=<n>/`` - the monthly summary after commit n (when kept)
-* ``commits/v=<n>/`` - one row: version, last batch number, stream epoch
-
-A commit writes the new version folders first and its log row last, so a job
-that dies mid-way leaves only an unlogged folder that no reader looks at; the
-rerun writes that version again from the same inputs. Merging is idempotent,
-so a batch applied twice (a replay) changes nothing.
-
-Only the ids touched by a commit are shuffled for version resolution, and
-only the summary groups they leave or enter are re-aggregated; the rest of
-each table is carried over by a narrow anti join.
+* ``current/v=<n>/``, ``summary/v=<n>/`` - whole tables, written at the start and by compaction
+* ``changes/v=<n>/`` - the correction rows that commit n merged
+* ``groups/v=<n>/`` - the summary groups that it changed, without measures if they are left empty
+* ``commits/`` - one row per commit: version, last batch number, version of the whole tables
+
+A commit writes only what changed, and its log row last. Readers merge the whole
+tables with the logged changes, so a job that dies mid-way leaves files that nobody
+reads; the rerun replaces them. Merging is idempotent, so a batch applied twice (a replay) changes nothing.
 """
 
 from __future__ import annotations
@@ -21,146 +17,163 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from carepulse.operators.corrections import as_records, merge_touched, refresh_summary
+from carepulse.operators.corrections import as_records, refreshed_groups, replace_groups
 from carepulse.operators.summary import summarize_current
 from carepulse.operators.versions import latest_version
-from carepulse.schema import RAW_SCHEMA, SUMMARY_SCHEMA
+from carepulse.schema import RAW_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA
 
 
 @dataclass
 class Commit:
     version: int
-    last_batch: int
-    epoch: int
+    last_batch: int | None  # none applied yet
+    base: int  # the commit that last wrote whole tables
 
 
 class CurrentVersionStore:
     """Current-version encounter table kept up to date commit by commit."""
 
-    def __init__(self, spark: SparkSession, root: str, keep_summary: bool = False):
+    def __init__(self, spark: SparkSession, root: str, keep_summary: bool = False, compact_after: int = 50):
         self.spark = spark
         self.root = root
         self.keep_summary = keep_summary
-        self._log_cache: list[Commit] | None = None
+        self.compact_after = compact_after
+        self._last: Commit | None = None
 
-    # ------------------------------------------------------------ paths and log
+    # ------------------------------------------------------------ log
 
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, f"v={version}")
-
-    def commits(self) -> list[Commit]:
-        """All logged commits in version order (one row each, so the log stays small).
-
-        The log is read once per store object and then kept up to date by its
-        own commits; a new store object (a restarted job) reads it again.
-        """
-        if self._log_cache is None:
-            self._log_cache = self._read_log()
-        return list(self._log_cache)
-
-    def _read_log(self) -> list[Commit]:
-        path = os.path.join(self.root, "commits")
+    def last_commit(self) -> Commit | None:
+        """The newest logged commit; read once per store object, then kept up to date by its own commits."""
+        if self._last is None:
+            log = self._read("commits")
+            row = None if log is None else log.orderBy(F.desc("v")).first()
+            self._last = None if row is None else Commit(row["v"], row["last_batch"], row["base"])
+        return self._last
+
+    def _read(self, table: str) -> DataFrame | None:
         try:
-            rows = self.spark.read.parquet(path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return []
+            return self.spark.read.parquet(os.path.join(self.root, table))
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
             raise
-        out = [Commit(int(r["v"]), int(r["last_batch"]), int(r["epoch"])) for r in rows]
-        return sorted(out, key=lambda c: c.version)
 
-    def last_commit(self) -> Commit | None:
-        log = self.commits()
-        return log[-1] if log else None
+    def _log(self, commits: list[Commit]) -> None:
+        rows = [(c.version, c.last_batch, c.base) for c in commits]
+        log = self.spark.createDataFrame(rows, "v bigint, last_batch bigint, base bigint").coalesce(1)
+        log.write.parquet(os.path.join(self.root, "commits"), mode="append")
+        self._last = commits[-1]
 
-    def _log(self, commit: Commit) -> None:
-        row = self.spark.createDataFrame(
-            [(commit.last_batch, commit.epoch)], "last_batch bigint, epoch bigint"
-        )
-        row.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.root, "commits", f"v={commit.version}"))
-        self._log_cache = [c for c in self.commits() if c.version != commit.version] + [commit]
+    def _committed(self) -> Commit:
+        commit = self.last_commit()
+        if commit is None:
+            raise RuntimeError(f"initialize() the store under {self.root} first")
+        return commit
 
     # ------------------------------------------------------------ tables
 
-    def current(self, version: int | None = None) -> DataFrame:
-        commit = self.last_commit() if version is None else Commit(version, 0, 0)
-        if commit is None:
-            raise RuntimeError(f"No committed current-version table under {self.root}")
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self._path("current", commit.version))
+    def _path(self, table: str, version: int) -> str:
+        return os.path.join(self.root, table, f"v={version}")
 
-    def summary(self, version: int | None = None) -> DataFrame:
-        commit = self.last_commit() if version is None else Commit(version, 0, 0)
-        if commit is None:
-            raise RuntimeError(f"No committed summary under {self.root}")
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", commit.version))
+    def _changes(self, table: str, schema: StructType, commit: Commit) -> DataFrame | None:
+        """Rows that commits after the base one have added to ``table``, with their version ``v``."""
+        if commit.version == commit.base:
+            return None
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("v", LongType())]))
+        return stored.parquet(os.path.join(self.root, table)).where(F.col("v").between(commit.base + 1, commit.version))
+
+    def current(self) -> DataFrame:
+        """The current version of every encounter."""
+        commit = self._committed()
+        base = self.spark.read.schema(RAW_SCHEMA).parquet(self._path("current", commit.base))
+        changes = self._changes("changes", RAW_SCHEMA, commit)
+        return base if changes is None else latest_version(base.unionByName(as_records(changes)))
+
+    def summary(self) -> DataFrame:
+        """The monthly summary of the current versions."""
+        commit = self._committed()
+        base = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", commit.base))
+        groups = self._changes("groups", SUMMARY_SCHEMA, commit)
+        if groups is None:
+            return base
+        newest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("v"))
+        return replace_groups(base, groups.withColumn("_n", F.row_number().over(newest)).where("_n = 1"))
 
     # ------------------------------------------------------------ commits
 
+    def _write_base(self, version: int, current: DataFrame, summary: DataFrame | None) -> None:
+        current.write.mode("overwrite").parquet(self._path("current", version))
+        if self.keep_summary:
+            if summary is None:
+                summary = summarize_current(self.spark.read.schema(RAW_SCHEMA).parquet(self._path("current", version)))
+            summary.write.mode("overwrite").parquet(self._path("summary", version))
+
     def initialize(self, raw: DataFrame) -> Commit:
         """Commit version 0 from raw rows, unless a commit exists already."""
-        existing = self.last_commit()
-        if existing is not None:
-            return existing
-        current = latest_version(as_records(raw))
-        current.write.mode("overwrite").parquet(self._path("current", 0))
-        if self.keep_summary:
-            summarize_current(self.current(0)).write.mode("overwrite").parquet(self._path("summary", 0))
-        commit = Commit(0, 0, -1)
-        self._log(commit)
-        return commit
+        if self.last_commit() is None:
+            self._write_base(0, latest_version(as_records(raw)), None)
+            self._log([Commit(0, None, 0)])
+        return self._committed()
 
-    def apply(self, changes: DataFrame, last_batch: int, epoch: int = -1) -> Commit:
+    def apply(self, changes: DataFrame, last_batch: int) -> Commit:
         """Merge ``changes`` (correction rows) and commit a new version."""
-        prev = self.last_commit()
-        if prev is None:
-            raise RuntimeError("initialize() the store before applying changes")
-        version = prev.version + 1
-        current = self.current(prev.version)
-        old_rows, new_rows, untouched = merge_touched(current, changes)
-        # Only the touched ids: kept for the two writes below, recomputed from
-        # lineage if an executor holding them is lost.
-        old_rows, new_rows = old_rows.persist(), new_rows.persist()
-        try:
-            if self.keep_summary:
-                new_current, new_summary = refresh_summary(
-                    self.summary(prev.version), current, changes, (old_rows, new_rows, untouched)
-                )
-            else:
-                new_current, new_summary = untouched.unionByName(as_records(new_rows)), None
-            new_current.write.mode("overwrite").parquet(self._path("current", version))
-            if new_summary is not None:
-                new_summary.write.mode("overwrite").parquet(self._path("summary", version))
-        finally:
-            old_rows.unpersist()
-            new_rows.unpersist()
-        commit = Commit(version, max(last_batch, prev.last_batch), epoch)
-        self._log(commit)
-        return commit
+        return self.apply_batches(changes, [last_batch])[-1]
+
+    def apply_batches(self, changes: DataFrame, batches: list[int]) -> list[Commit]:
+        """Merge ``changes`` as one commit for each of ``batches``, in this order, written together.
+
+        With one batch all rows belong to it; otherwise ``batch_no`` says to which.
+        """
+        before = self._committed()
+        versions = {batch: before.version + 1 + k for k, batch in enumerate(batches)}
+        last = before.last_batch
+        commits = []
+        for batch, version in versions.items():
+            last = batch if last is None else max(last, batch)
+            commits.append(Commit(version, last, before.base))
+        top = commits[-1].version
+        version = F.lit(top)
+        if len(batches) > 1:
+            version = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])[F.col("batch_no").cast("int")]
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        rows = as_records(changes.withColumn("v", version), "v")
+        rows.write.mode("overwrite").options(**dynamic).partitionBy("v").parquet(os.path.join(self.root, "changes"))
+        if self.keep_summary:
+            groups = refreshed_groups(self.current(), changes).withColumn("v", F.lit(top))
+            groups.write.mode("overwrite").options(**dynamic).partitionBy("v").parquet(os.path.join(self.root, "groups"))
+        self._log(commits)
+        if top - before.base >= self.compact_after:
+            self.compact()
+        return commits
+
+    def compact(self) -> Commit:
+        """Write whole tables again, so that reading needs no changes from before."""
+        commit = self._committed()
+        version = commit.version + 1
+        self._write_base(version, self.current(), self.summary() if self.keep_summary else None)
+        self._log([Commit(version, commit.last_batch, version)])
+        return self._committed()
 
 
 def apply_correction_batches(
-    store: CurrentVersionStore, corrections: DataFrame, batches_per_commit: int | None = 1
+    store: CurrentVersionStore, corrections: DataFrame, batches_per_write: int | None = None
 ) -> list[Commit]:
-    """Apply every batch after the last committed one, in batch order.
+    """Apply every batch after the last committed one, in batch order, with a commit for each.
 
-    ``batches_per_commit`` groups consecutive batches into one commit (``None``
-    puts all pending batches in one); the result is the same either way
-    because merging does not depend on order. A restart resumes after the
-    last committed batch.
+    ``batches_per_write`` batches, by default all, are written in one job. The result is the same either way, because
+    merging does not depend on order. A restart resumes after the last committed batch.
     """
     last = store.last_commit()
-    done = last.last_batch if last else 0
-    pending = corrections.where(F.col("batch_no") > F.lit(done))
-    batch_numbers = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
-    if not batch_numbers:
-        return []
-    size = len(batch_numbers) if not batches_per_commit else batches_per_commit
+    pending = corrections if last is None or last.last_batch is None else corrections.where(F.col("batch_no") > last.last_batch)
+    numbers = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
+    size = batches_per_write or max(1, len(numbers))
     commits = []
-    for start in range(0, len(batch_numbers), size):
-        group = batch_numbers[start : start + size]
-        changes = pending.where(F.col("batch_no").isin(group))
-        commits.append(store.apply(changes, last_batch=group[-1]))
+    for start in range(0, len(numbers), size):
+        group = numbers[start : start + size]
+        commits += store.apply_batches(pending.where(F.col("batch_no").between(group[0], group[-1])), group)
     return commits

@@ -22,6 +22,8 @@ from carepulse.sources.tables import read_encounters, read_visit_summaries
 
 SUMMARY_SQL_FILE = os.path.join(os.path.dirname(__file__), "monthly_summary.sql")
 SUMMARY_SQL_VIEW = "raw_encounters"
+ROWS_PER_BUCKET = 5_000_000  # a file of some 100 MB
+MAX_BUCKETS = 100_000  # Spark's own limit
 
 
 def _table_name(prefix: str) -> str:
@@ -44,9 +46,10 @@ def summary_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_raw_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Rewrite the raw table bucketed by encounter id, sorted by stamp, and read it back."""
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = read_encounters(spark, data_dir)
+    buckets = buckets or min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
     path = os.path.join(new_run_dir(spark, "clustered"), "raw")
-    table = sinks.write_clustered_raw(read_encounters(spark, data_dir), _table_name("clustered_raw"), path, buckets)
+    table = sinks.write_clustered_raw(raw, _table_name("clustered_raw"), path, buckets)
     return table.select(*RAW_COLUMNS)
 
 
@@ -61,21 +64,26 @@ def double_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_summary(spark.table(table).select(*RAW_COLUMNS))
 
 
-def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the typed raw table and load it all-or-nothing after checking its constraints.
+def checked_load(spark: SparkSession, load: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load a new raw table under ``folder`` all-or-nothing; returns it and the stored violations.
 
-    A load with violations writes nothing, so the table stays empty.
+    A load with violations writes no row to the table. Its violations are stored beside it.
     """
-    path = os.path.join(new_run_dir(spark, "raw-append"), "raw")
     table = _table_name("raw_checked")
-    RT.create_raw_table(spark, table, path)
-    RT.append_checked(read_encounters(spark, data_dir), table)
-    return spark.table(table).select(*RAW_COLUMNS)
+    RT.create_raw_table(spark, table, os.path.join(folder, "raw"))
+    violations = os.path.join(folder, "violations")
+    RT.append_checked(load, table).violations.write.parquet(violations)
+    return spark.table(table).select(*RAW_COLUMNS), spark.read.parquet(violations)
+
+
+def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed raw table after a load that is refused if it breaks any constraint."""
+    return checked_load(spark, read_encounters(spark, data_dir), new_run_dir(spark, "raw-append"))[0]
 
 
 def raw_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every breach of the raw table's declared constraints, one row per row and rule."""
-    return RT.schema_violations(read_encounters(spark, data_dir))
+    """Why the raw table refuses a load: every breach of its constraints, one row per row and rule."""
+    return checked_load(spark, read_encounters(spark, data_dir), new_run_dir(spark, "raw-check"))[1]
 
 
 def sql_text_summary(spark: SparkSession, data_dir: str, sql_file: str = SUMMARY_SQL_FILE) -> DataFrame:

@@ -2,10 +2,8 @@
 
 Correction batches land as files. Each micro-batch is merged by
 :class:`carepulse.plans.state.CurrentVersionStore` (optionally refreshing the
-monthly summary for the groups it touches) and committed with its epoch.
-A replayed epoch is recognised from the commit log and skipped; a batch that
-was half-written before a failure is rewritten, and since merging is
-idempotent the outcome is the same.
+monthly summary for the groups it touches) and committed. Merging is idempotent, so a batch
+that is replayed, by a restart or by a query with a new checkpoint, changes nothing.
 
 Corrections are never dropped for lateness: there is no watermark, a stale
 correction simply loses to the newer version it meets.
@@ -38,14 +36,11 @@ def start_corrections_stream(
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     stream = reader.load(landing_dir)
 
-    def merge_batch(batch, epoch_id: int) -> None:
-        last = store.last_commit()
-        if last is not None and last.epoch >= epoch_id:
-            return
+    def merge_batch(batch, _: int) -> None:
         top = batch.agg(F.max("batch_no")).first()[0]
         if top is None:
             return
-        store.apply(batch, last_batch=int(top), epoch=epoch_id)
+        store.apply(batch, last_batch=int(top))
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

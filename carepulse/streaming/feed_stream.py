@@ -2,10 +2,9 @@
 
 The file source of Structured Streaming tracks which files it has handed out
 in its checkpoint, so a restarted query neither skips nor repeats a file.
-Each micro-batch goes through :class:`carepulse.plans.ingest.FeedIngest`
-under a load id derived from the batch epoch: if a batch is replayed after a
-failure, its load id is already logged (or its files are), and nothing is
-appended twice.
+Each micro-batch goes through :class:`carepulse.plans.ingest.FeedIngest`,
+which knows the lines it holds: if a batch is replayed after a failure, or all files by a
+query with a new checkpoint, nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ def start_feed_stream(
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     stream = reader.load(landing_dir)
 
-    def load_batch(batch, epoch_id: int) -> None:
-        ingest.run(batch, load_id=f"E{epoch_id:012d}")
+    def load_batch(batch, _: int) -> None:
+        ingest.run(batch)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

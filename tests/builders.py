@@ -51,18 +51,11 @@ def feed(spark, rows):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
-# The shared 12-row summary frame of the quality tests.
-TWELVE_ROWS = [
-    ("P001", "F001", "2025-01", 3, 150, 2),
-    ("P001", "F001", "2025-02", 2, 200, 1),
-    ("P002", "F002", "2025-01", 5, -30, 3),
-    ("P002", "F002", "2025-02", 1, 80, 1),
-    ("P003", "F001", "2025-01", 4, 300, 2),
-    ("P004", "F003", "2025-01", 2, 120, 1),
-    ("P005", "F001", "2025-01", 3, 250, 2),
-    ("P006", "F002", "2025-01", 1, 90, 1),
-    ("P007", "F003", "2025-01", 2, 110, 1),
-    ("P008", "F001", "2025-01", 2, 70, 1),
-    ("P009", "F002", "2025-01", 1, 60, 1),
-    ("P010", "F003", "2025-01", 50, 5000, 5),
+# Eleven clinics' totals for one month. Sorted, the counts are 1 to 9, 20 and 30, so the 99th percentile lies nine
+# tenths of the way from 20 to 30, and the 80th is 9. "both" fails either rule, "loss" only that on costs.
+CLINIC_TOTALS = [
+    *[(f"calm-{n}", "north", "2024-06", n, 10 * n, 1) for n in (1, 2, 3, 5, 6, 7, 8, 9)],
+    ("loss", "south", "2024-06", 4, -12.5, 2),
+    ("busy", "south", "2024-06", 20, 640, 6),
+    ("both", "west", "2024-06", 30, -75, 9),
 ]

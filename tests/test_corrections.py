@@ -9,6 +9,7 @@ from carepulse.operators.summary import monthly_summary
 from carepulse.operators.versions import latest_version
 from carepulse.plans.state import CurrentVersionStore, apply_correction_batches
 from carepulse.sources.storage import new_run_dir
+from carepulse.streaming.corrections_stream import start_corrections_stream
 
 
 def rows_of(df):
@@ -61,13 +62,41 @@ def test_store_commits_per_batch_restarts_and_ignores_replays(spark):
     assert rows_of(restarted.current()) == expected
 
 
+def test_commit_writes_only_what_changed_and_compaction_keeps_rows(spark):
+    base = raw(spark, random_versions(7, 300))
+    root = new_run_dir(spark, "test-small-commit")
+    store = CurrentVersionStore(spark, root, keep_summary=True)
+    store.initialize(base)
+    fix = corrections(spark, [("E001", "P9", "F1", "2025-05-01", "A01", 3, "2026-01-01 00:00:00", 0)])
+    assert [c.last_batch for c in apply_correction_batches(store, fix)] == [0]
+    assert apply_correction_batches(store, fix) == []
+    assert spark.read.parquet(f"{root}/changes").count() == 1
+    before = rows_of(store.current()), rows_of(store.summary())
+    store.compact()
+    fresh = CurrentVersionStore(spark, root, keep_summary=True)
+    assert (rows_of(fresh.current()), rows_of(fresh.summary())) == before
+    assert before[1] == rows_of(monthly_summary(base.unionByName(K.as_records(fix))))
+
+
+def test_stream_with_a_new_checkpoint_merges_into_an_old_store(spark):
+    root = new_run_dir(spark, "test-stream")
+    store = CurrentVersionStore(spark, f"{root}/store")
+    store.initialize(raw(spark, [("E1", "P1", "F1", "2025-01-10", "A01", 50, "2025-01-11 00:00:00")]))
+    for k, cost in enumerate((70, 99)):
+        row = ("E1", "P1", "F1", "2025-01-10", "A01", cost, f"2025-02-1{k} 00:00:00", k)
+        corrections(spark, [row]).write.parquet(f"{root}/landing{k}/batch")
+        stream = start_corrections_stream(spark, f"{root}/landing{k}/*", store, f"{root}/checkpoint{k}")
+        assert stream.awaitTermination(120)
+        assert [int(r["cost"]) for r in store.current().collect()] == [cost]
+
+
 def test_incremental_refresh_equals_full_recompute(spark):
     for seed in range(3):
         base = raw(spark, random_versions(10 + seed, 80))
         fixes = corrections(spark, random_versions(20 + seed, 30, batches=2))
         current = latest_version(base)
         summary = monthly_summary(base)
-        _, refreshed = K.refresh_summary(summary, current, fixes)
+        refreshed = K.replace_groups(summary, K.refreshed_groups(current, fixes))
         assert rows_of(refreshed) == rows_of(monthly_summary(base.unionByName(K.as_records(fixes))))
 
 

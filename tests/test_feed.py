@@ -134,3 +134,11 @@ def test_ingest_loads_each_file_once(spark):
     extra = feed(spark, [(100, *GOOD, "landing/20240307/extract_9.csv", 2)])
     assert ingest.run(df.unionByName(extra)) is not None
     assert ingest.raw_rows().count() == n_valid + 1
+
+
+def test_rest_of_a_file_is_loaded_when_it_lands(spark):
+    lines = [(k, *GOOD, "landing/20240308/extract_1.csv", k + 2) for k in range(4)]
+    ingest = FeedIngest(spark, new_run_dir(spark, "test-parts"))
+    ingest.run(feed(spark, lines[:2]))
+    ingest.run(feed(spark, lines[1:]))
+    assert sorted(r["record_id"] for r in ingest.raw_rows().collect()) == [0, 1, 2, 3]

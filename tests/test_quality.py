@@ -3,32 +3,43 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from builders import TWELVE_ROWS, summaries
+from builders import CLINIC_TOTALS, summaries
 
 from carepulse.operators import quality as Q
 from carepulse.operators import report as R
 from carepulse.operators.checks import check_unique_key
 
 
-def test_twelve_row_frame_threshold_and_flags(spark):
-    df = summaries(spark, TWELVE_ROWS)
+def test_threshold_and_reasons_on_clinic_totals(spark):
+    df = summaries(spark, CLINIC_TOTALS)
     t = Q.high_count_threshold(df).first()
-    assert abs(t["threshold"] - 45.05) < 1e-9 and t["label_threshold"] == 45 and t["values"] == 12
-    flagged = {(r["patient_id"], r["year_month"]): r["flag_reason"] for r in Q.quality_flagged(df).collect()}
-    assert flagged == {
-        ("P010", "2025-01"): "high_encounter_count (>45, p99)",
-        ("P002", "2025-01"): "negative_cost",
+    assert abs(t["threshold"] - 29) < 1e-9 and t["label_threshold"] == 29 and t["values"] == 11
+    assert {r["patient_id"]: r["flag_reason"] for r in Q.quality_flagged(df).collect()} == {
+        "both": "high_encounter_count (>29, p99); negative_cost",
+        "loss": "negative_cost",
     }
-    assert Q.quality_cleaned(df).count() == 10
+    assert Q.quality_cleaned(df).count() == 9
 
 
 def test_lower_percentile_flags_more(spark):
-    df = summaries(spark, TWELVE_ROWS)
-    t = Q.high_count_threshold(df, 0.5).first()
-    assert t["threshold"] == 2.0
-    assert Q.flag_high_counts(df, 0.5).count() == 5
+    df = summaries(spark, CLINIC_TOTALS)
+    assert {r["patient_id"] for r in Q.flag_high_counts(df, 0.8).collect()} == {"busy", "both"}
     rows = {r["percentile"]: r["flagged_rows"] for r in Q.threshold_sensitivity(df).collect()}
-    assert rows[0.5] >= rows[0.9] >= rows[0.95] >= rows[0.99]
+    assert rows[0.5] >= rows[0.9] >= rows[0.95] >= rows[0.99] == 1
+
+
+def test_sensitivity_has_a_row_per_percentile_without_counts(spark):
+    rows = Q.threshold_sensitivity(summaries(spark, [])).collect()
+    assert len(rows) == len(Q.SENSITIVITY_PERCENTILES)
+    assert {(r["threshold"], r["flagged_rows"]) for r in rows} == {(None, 0)}
+
+
+def test_approximate_figures_are_near_the_exact_ones(spark):
+    df = summaries(spark, [(f"P{k}", "F1", "2024-06", k, 1, 1) for k in range(1, 1001)])
+    t = Q.approx_high_count_threshold(df).first()
+    assert abs(t["threshold"] - 990) <= 1 and t["flagged_rows"] == 1000 - t["threshold"]
+    month = Q.approx_monthly_patients(df).first()
+    assert month["rows"] == 1000 and abs(month["distinct_patients"] - 1000) <= 50
 
 
 def test_inline_cases(spark):
@@ -54,20 +65,20 @@ def test_label_rounds_half_to_even(spark):
     assert [(r["patient_id"], r["flag_reason"]) for r in out] == [("P2", "high_encounter_count (>2, p50)")]
 
 
-def test_double_failure_reasons_are_alphabetical_and_breakdown_is_literal(spark):
-    rows = [r if r[0] != "P010" else ("P010", "F003", "2025-01", 50, -5000, 5) for r in TWELVE_ROWS]
-    df = summaries(spark, rows)
-    flagged = Q.quality_flagged(df)
-    reasons = {r["patient_id"]: r["flag_reason"] for r in flagged.collect()}
-    assert reasons["P010"] == "high_encounter_count (>45, p99); negative_cost"
-    assert reasons["P002"] == "negative_cost"
-    breakdown = {r["flag_reason"]: (r["first_reason"], r["exact_count"], r["first_reason_count"]) for r in R.flag_breakdown(flagged).collect()}
+def test_breakdown_counts_reasons_literally(spark):
+    df = summaries(spark, CLINIC_TOTALS)
+    breakdown = {r["flag_reason"]: (r["first_reason"], r["exact_count"], r["first_reason_count"]) for r in R.flag_breakdown(Q.quality_flagged(df)).collect()}
     assert breakdown == {
         "negative_cost": ("negative_cost", 1, 2),
-        "high_encounter_count (>45, p99); negative_cost": ("high_encounter_count (>45, p99)", 1, 1),
+        "high_encounter_count (>29, p99); negative_cost": ("high_encounter_count (>29, p99)", 1, 1),
     }
-    hits = Q.rule_hits(df).collect()
-    assert sorted(r["flag_reason"][:4] for r in hits) == ["high", "nega", "nega"]
+    assert sorted(r["flag_reason"][:4] for r in Q.rule_hits(df).collect()) == ["high", "nega", "nega"]
+
+
+def test_report_states_the_figures_of_known_rows(spark):
+    text = "\n".join(r["line"] for r in R.report_lines(summaries(spark, CLINIC_TOTALS)).orderBy("line_no").collect())
+    for figure in ("2024-06", "962.50", "-75.00", "640.00", "negative_cost"):
+        assert figure in text
 
 
 def test_repeated_key_per_row_and_by_key(spark):

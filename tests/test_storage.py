@@ -18,7 +18,7 @@ def rows_of(df):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
-    # Made-up summary rows whose text holds commas, quotes and semicolons.
+    # Made-up summary rows whose text holds commas, quotes, semicolons, outer blanks, line ends or nothing.
     df = summaries(
         spark,
         [
@@ -26,6 +26,8 @@ def test_csv_round_trip_keeps_awkward_text(spark):
             ("P2", "F2", "2025-01", 1, float("nan"), 1),
             ("P3", "F3", "2025-01", 60, None, None),
             ("P4", "F4", "2025-01", 1, 2, 1),
+            (" P5 ", "", "2025-01", 50, -1, 1),
+            ("P6\nb", "F6", "2025-01", 50, -2, 1),
         ],
     )
     flagged = quality_flagged(df, 0.5)
@@ -61,7 +63,7 @@ def test_partitioned_summary_round_trip_with_null_month(spark):
 def test_clustered_layout_keeps_each_id_in_one_file(spark, sf_small):
     from carepulse.sources.tables import read_encounters
 
-    enc = read_encounters(spark, sf_small)
+    enc = read_encounters(spark, sf_small).repartition(6)
     path = os.path.join(new_run_dir(spark, "test-bucket"), "raw")
     table = sinks.write_clustered_raw(enc, "test_clustered_raw", path, 4)
     assert rows_of(table.select(*RAW_COLUMNS)) == rows_of(enc)
@@ -118,3 +120,33 @@ def test_wide_cost_is_reported_out_of_range(spark):
     df = spark.createDataFrame(rows, wide)
     hits = [(r["column_name"], r["rule"]) for r in raw_table.schema_violations(df).collect()]
     assert hits == [("cost", "out_of_range")]
+
+
+def test_database_job_publishes_what_the_rows_say(spark, monkeypatch):
+    from carepulse.plans.jobs import run_database_job
+
+    monkeypatch.setenv(jdbc.ENV_URL, "jdbc:derby:memory:carepulse_job;create=true")
+    df = raw(
+        spark,
+        [
+            ("E1", " P1", "F1", "2025-01-10", "A01", 10, "2025-01-11 00:00:00"),
+            ("E2", "P1", "F1", "2025-01-10", "A01", -10, "2025-01-11 00:00:00"),
+        ],
+    )
+    jdbc.write_table(df, "small_encounters", mode="overwrite")
+    out = run_database_job(spark, "small_encounters", new_run_dir(spark, "test-job"), slices=2)
+    assert sorted((r["output"], r["patient_id"], r["flag_reason"]) for r in out.collect()) == [
+        ("analytics_summary", " P1", None),
+        ("analytics_summary", "P1", None),
+        ("cleaned_encounters", " P1", None),
+        ("flagged_encounters", "P1", "negative_cost"),
+    ]
+
+
+def test_refused_load_stores_its_violations(spark):
+    from carepulse.plans.storage_queries import checked_load
+
+    bad = raw(spark, [("E1", None, "F1", "2025-01-10", "A01", 10, "2025-01-11 00:00:00")])
+    table, violations = checked_load(spark, bad, new_run_dir(spark, "test-refused"))
+    assert table.count() == 0
+    assert [(r["column_name"], r["rule"]) for r in violations.collect()] == [("patient_id", "null")]
