@@ -221,7 +221,8 @@ def visible_text(html: str | None) -> str:
     """The visible text of a page; empty for null."""
     builder = TreeBuilder()
     builder.feed(html or "")
-    builder.close()
+    if not re.match(r"<[a-zA-Z/!?]", builder.rawdata):  # a tag that the page's end cuts off shows nothing
+        builder.close()
     return "\n".join(render_lines(builder.root.children))
 
 

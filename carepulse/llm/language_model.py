@@ -86,7 +86,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 def perplexity_by_document(docs: DataFrame, model: np.ndarray, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs`` and ``perplexity``, per character; null for a text without any."""
     surprise = docs.sparkSession.sparkContext.broadcast(-np.log2(model).astype(np.float32).ravel())
-    fields = docs.select(*columns, F.lit(0.0).alias("perplexity")).schema
+    fields = docs.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = surprise.value

@@ -49,7 +49,8 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content")).alias("row"), F.split(text, "\n").alias("lines"))
     filled = F.filter(F.transform("lines", lambda line, k: F.struct(k.alias("line"), F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(line)).alias("id"))), lambda x: x.id.isNotNull())
-    suffixes = rows.select("row", filled.alias("filled")).where(F.size("filled") >= min_lines)
+    # As the output of a generator, the ids are computed once and not again for each use below.
+    suffixes = rows.select("row", F.explode(F.array(filled)).alias("filled")).where(F.size("filled") >= min_lines)
     suffixes = suffixes.select("row", F.col("filled.line").alias("numbers"), _prefix_names(F.col("filled.id"), min_lines).alias("names"))
     suffixes = suffixes.select("row", "numbers", F.posexplode("names").alias("place", "name")).where("name IS NOT NULL")
     suffixes = stored(suffixes.select("row", "place", "name", F.slice("numbers", F.col("place") + 1, F.lit(min_lines)).alias("run")), "line-suffixes")

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 from carepulse.llm.tables import stored
 
 MAX_COPIES = 3
+START = object()  # where a path through the sources begins; None is a source
 GROUP = 500  # documents, about, among which a pattern's last words are chosen one by one
 
 
@@ -58,7 +59,7 @@ def cheapest_flow(supply: dict[tuple, int], demand: dict, most: int = MAX_COPIES
         room = cost * supply[pattern] - taken[pattern]
         while room > 0:
             # Breadth first over sources; a source without need may pass words of another pattern on.
-            came: dict = {source: (pattern, None) for source in pattern}
+            came: dict = {source: (pattern, START) for source in pattern}
             queue = list(pattern)
             end = None
             for source in queue:
@@ -74,14 +75,14 @@ def cheapest_flow(supply: dict[tuple, int], demand: dict, most: int = MAX_COPIES
             if end is None:
                 break
             path, source = [], end
-            while source is not None:
+            while source is not START:
                 via, previous = came[source]
                 path.append((via, previous, source))
                 source = previous
-            amount = min([room, need[end]] + [flow[via, previous] for via, previous, _ in path if previous is not None])
+            amount = min([room, need[end]] + [flow[via, previous] for via, previous, _ in path if previous is not START])
             for via, previous, source in path:
                 flow[via, source] = flow.get((via, source), 0) + amount
-                if previous is not None:
+                if previous is not START:
                     flow[via, previous] -= amount
             taken[pattern] += amount
             need[end] -= amount

@@ -8,9 +8,10 @@ keeps the passage and all later ones lose it.
    once for every distinct window, whether another shard has it in an earlier
    document. Questions are packed as arrays of 64-bit hashes and dealt by hash range,
    so a window that half the corpus repeats costs one entry for each shard.
-2. The answers confirm which windows recur. Each shard compiles its recurring windows
-   into Aho-Corasick automata, in which a word is one character, and streams its
-   documents through them to find every occurrence.
+2. The answers confirm which windows recur. Each shard compiles the passages that they make up
+   into Aho-Corasick automata, in which a word is one character, and streams its documents
+   through them to find every occurrence. A passage is compiled as phrases of half a window, end
+   to end: every window of it holds one of them whole. Windows around a find are then checked.
 
 Both steps read the same shuffled shards, which Spark reuses within the query.
 """
@@ -30,10 +31,9 @@ from carepulse.llm.words import WordHashes, covered, split_words, window_hashes
 WINDOW = 13
 SHARD_BYTES = 2 << 20
 BUCKET_BYTES = 6 << 20
-PHRASES_PER_AUTOMATON = 80_000  # with up to 13 words each, fewer different words than there are characters
+WORDS_PER_AUTOMATON = 1_000_000  # fewer than there are characters
 
 LAST = np.iinfo(np.int64).max  # stands for a null id
-BEFORE_ALL = int(np.iinfo(np.int64).min)
 
 
 class _Shard:
@@ -113,24 +113,33 @@ def _clean(window: int, buckets: int):
         for k, bits in zip(answers["bucket"].to_pylist(), answers["earlier"].to_pylist(), strict=True):
             a, b = cuts[k], cuts[k + 1]
             elsewhere[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        # Windows that several documents of this shard hold: only the first keeps them.
-        owner = np.repeat(np.arange(len(shard.ids)), shard.counts)
-        later = shard.ids[owner] > shard.first_ids[np.searchsorted(shard.hashes, shard.all_hashes)] if len(owner) else owner
-        here = np.zeros(len(shard.hashes), bool)
-        here[np.searchsorted(shard.hashes, shard.all_hashes[later.astype(bool)])] = True
-        phrases = np.flatnonzero(elsewhere | here)
-        owners = np.searchsorted(shard.ends, shard.first[phrases], side="right")
-        offsets = shard.first[phrases] - (shard.ends - shard.counts)[owners]
-        limits = np.where(elsewhere[phrases], BEFORE_ALL, shard.first_ids[phrases])
-
-        starts: list[list[int]] = [[] for _ in shard.words]
-        for a in range(0, len(phrases), PHRASES_PER_AUTOMATON):
-            part = slice(a, a + PHRASES_PER_AUTOMATON)
-            _locate(shard, window, owners[part].tolist(), offsets[part].tolist(), limits[part].tolist(), starts)
+        # A document loses the windows that an earlier one has, in this shard or elsewhere.
+        begins = shard.ends - shard.counts
+        at = np.searchsorted(shard.hashes, shard.all_hashes)
+        lost = elsewhere[at] | (np.repeat(shard.ids, shard.counts) > shard.first_ids[at])
+        recurring = elsewhere.copy()
+        recurring[at[lost]] = True
+
+        # Runs of recurring windows, each at its first place, and the phrases that they are made of.
+        places = np.sort(shard.first[recurring])
+        owners = np.searchsorted(shard.ends, places, side="right")
+        breaks = np.flatnonzero((np.diff(places) > 1) | (np.diff(owners) > 0)) + 1
+        runs = np.split(np.arange(len(places)), breaks) if len(places) else []
+        half = (window + 1) // 2
+        phrases = [
+            (int(owners[run[0]]), int(places[run[0]] - begins[owners[run[0]]]) + k) for run in runs for k in range(0, len(run) + half - 1, half)
+        ]
+        near: list[list[int]] = [[] for _ in shard.words]
+        for k in range(0, len(phrases), WORDS_PER_AUTOMATON // half):
+            _locate(shard, half, phrases[k : k + WORDS_PER_AUTOMATON // half], near)
 
         rows = []
-        for number, words, found in zip(shard.ids.tolist(), shard.words, starts, strict=True):
-            removed = covered(np.array(found, np.int64), window, len(words)) if found else np.zeros(len(words), bool)
+        for k, (number, words, found) in enumerate(zip(shard.ids.tolist(), shard.words, near, strict=True)):
+            removed = np.zeros(len(words), bool)
+            if found:
+                around = covered(np.maximum(np.array(found) - (window - half), 0), window - half + 1, len(words))
+                own = lost[begins[k] : shard.ends[k]]
+                removed = covered(np.flatnonzero(own & around[: len(own)]), window, len(words))
             kept = [w for w, gone in zip(words, removed.tolist(), strict=True) if not gone] if found else words
             rows.append((None if number == LAST else number, len(words), int(removed.sum()), b" ".join(kept).decode("utf-8")))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)], schema=schema)
@@ -138,23 +147,23 @@ def _clean(window: int, buckets: int):
     return clean
 
 
-def _locate(shard: _Shard, window: int, owners: list, offsets: list, limits: list, starts: list[list[int]]) -> None:
-    """Add to ``starts`` where each document repeats one of these phrases of an earlier document."""
+def _locate(shard: _Shard, length: int, phrases: list[tuple[int, int]], found: list[list[int]]) -> None:
+    """Add to ``found`` where each document holds one of these phrases, given by a document and a place in it."""
     codes: dict[bytes, int] = {}
-    for owner, offset in zip(owners, offsets, strict=True):
-        for word in shard.words[owner][offset : offset + window]:
+    for owner, place in phrases:
+        for word in shard.words[owner][place : place + length]:
             codes.setdefault(word, len(codes) + 1)
     coded = []
     for words in shard.words:
         code = np.fromiter(map(codes.get, words, repeat(0)), np.uint32, len(words))
         code[code >= 0xD800] += 0x800  # these are no characters
         coded.append(code.tobytes().decode("utf-32-le"))
-    automaton = ahocorasick.Automaton()
-    for owner, offset, limit in zip(owners, offsets, limits, strict=True):
-        automaton.add_word(coded[owner][offset : offset + window], limit)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for owner, place in phrases:
+        automaton.add_word(coded[owner][place : place + length])
     automaton.make_automaton()
-    for number, text, found in zip(shard.ids.tolist(), coded, starts, strict=True):
-        found.extend(end - window + 1 for end, limit in automaton.iter(text) if limit < number)
+    for text, places in zip(coded, found, strict=True):
+        places.extend(end - length + 1 for end, _ in automaton.iter(text))
 
 
 def remove_repeated_passages(

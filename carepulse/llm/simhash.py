@@ -64,10 +64,6 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return texts.mapInArrow(mark, "doc_id bigint, bits bigint")
 
 
-def _bit(position: int):
-    return F.shiftrightunsigned("bits", position).bitwiseAND(F.lit(1))
-
-
 def correlated_parts(marks: DataFrame, parts: int = PARTS) -> list[list[int]]:
     """Bit positions in ``parts`` groups of equal size, each grown around a bit by the strongest correlation."""
 
@@ -101,11 +97,24 @@ def correlated_parts(marks: DataFrame, parts: int = PARTS) -> list[list[int]]:
     return groups
 
 
-def _part_value(group: list[int]):
-    value = F.lit(0).cast("bigint")
-    for k, position in enumerate(group):
-        value = value.bitwiseOR(F.shiftleft(_bit(position), k))
-    return value
+def _part_values(bits: np.ndarray, group: list[int]) -> np.ndarray:
+    """The bits at the positions of ``group`` as one number."""
+    return sum(((bits >> position) & 1) << k for k, position in enumerate(group))
+
+
+def _by_part(marks: DataFrame, groups: list[list[int]], flips: list[list[int]]) -> DataFrame:
+    """For each fingerprint, part and flip of the part: ``part``, ``value`` with the flip, and ``bits``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch["bits"].to_numpy(zero_copy_only=False)
+            for part, (group, masks) in enumerate(zip(groups, flips, strict=True)):
+                values = _part_values(bits, group)
+                for mask in masks:
+                    columns = [pa.array(np.full(len(bits), part, np.int32)), pa.array(values ^ mask), batch["bits"]]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "value", "bits"])
+
+    return marks.select("bits").mapInArrow(spread, "part int, value bigint, bits bigint")
 
 
 def thresholds(marks: DataFrame, groups: list[list[int]], max_bits: int = MAX_BITS) -> list[int]:
@@ -114,9 +123,8 @@ def thresholds(marks: DataFrame, groups: list[list[int]], max_bits: int = MAX_BI
     The candidates that a threshold brings are counted exactly from how often each value of
     a part occurs. There are at most 2 ** (bits in a part) values.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), _part_value(g).alias("value")) for i, g in enumerate(groups)]))
     counts = [np.zeros(1 << len(g)) for g in groups]
-    for row in marks.select(values.alias("x")).groupBy("x.part", "x.value").count().toLocalIterator():
+    for row in _by_part(marks, groups, [[0]] * len(groups)).groupBy("part", "value").count().toLocalIterator():
         counts[row.part][row.value] = row["count"]
     costs = []
     for group, n in zip(groups, counts, strict=True):
@@ -169,12 +177,11 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS, b
     """
     groups = correlated_parts(marks, parts)
     limits = thresholds(marks, groups, max_bits)
-    keys = []
-    for i, (group, limit) in enumerate(zip(groups, limits, strict=True)):
-        for t in range(limit + 1):
-            for flips in combinations(range(len(group)), t):
-                keys.append(F.struct(F.lit(i).alias("part"), _part_value(group).bitwiseXOR(F.lit(sum(1 << f for f in flips))).alias("value")))
-    probes = marks.select("bits", F.explode(F.array(*keys)).alias("at")).select("bits", "at.part", "at.value")
+    flips = [
+        [sum(1 << f for f in some) for t in range(limit + 1) for some in combinations(range(len(group)), t)]
+        for group, limit in zip(groups, limits, strict=True)
+    ]
+    probes = _by_part(marks, groups, flips)
     large = probes.groupBy("part", "value").agg(F.count("*").alias("n")).where(F.col("n") > block)
     large = stored(large.select("part", "value", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "large-groups")
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
