@@ -61,7 +61,7 @@ def cheapest_flow(supply: dict[tuple, int], demand: dict, most: int = MAX_COPIES
             # Breadth first over sources; a source without need may pass words of another pattern on.
             came: dict = {source: (pattern, START) for source in pattern}
             queue = list(pattern)
-            end = None
+            end = START
             for source in queue:
                 if need[source] > 0:
                     end = source
@@ -72,7 +72,7 @@ def cheapest_flow(supply: dict[tuple, int], demand: dict, most: int = MAX_COPIES
                             if further not in came:
                                 came[further] = (other, source)
                                 queue.append(further)
-            if end is None:
+            if end is START:
                 break
             path, source = [], end
             while source is not START:
