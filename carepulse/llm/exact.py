@@ -31,7 +31,8 @@ def exact_duplicates(
     rows = docs.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("content"))
     rows = rows.withColumn("hash", content_hash("content"))
     repeated = stored(rows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    marked = rows.join(repeated.withColumn("again", F.lit(True)), "hash", "left").select(
+    # Merged at every size, as these hashes grow with the corpus and are never safe to broadcast.
+    marked = rows.join(repeated.withColumn("again", F.lit(True)).hint("merge"), "hash", "left").select(
         "doc_id", "hash", F.sha2("content", 256).alias("text_sha256"), F.when(F.col("again"), F.col("content")).alias("content")
     )
     marked = stored(marked, "hashed-documents")
