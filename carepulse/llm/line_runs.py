@@ -62,5 +62,6 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     removed = stored(later.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")), "removed-lines")
 
     kept = F.filter("lines", lambda _, k: ~F.array_contains("removed_lines", k))
-    marked = rows.join(removed, "row", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
+    # Merged at every size, as the removed lines grow with the corpus.
+    marked = rows.join(removed.hint("merge"), "row", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
     return marked.select("row.doc_id", F.size("lines").alias("n_lines"), "removed_lines", F.array_join(kept, "\n").alias("kept_text"))
