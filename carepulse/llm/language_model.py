@@ -101,7 +101,7 @@ def perplexity_by_document(docs: DataFrame, model: np.ndarray, columns: list[str
 def _learn(texts: DataFrame, trusted: DataFrame, quantile: float) -> tuple[np.ndarray, DataFrame, DataFrame]:
     """The model, the perplexity of each row of ``texts``, and for each language, null too, its threshold."""
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    for row in count_grams(texts.join(trusted, "doc_id", "left_semi")).toLocalIterator():  # at most SYMBOLS ** ORDER
+    for row in count_grams(texts.join(trusted.hint("merge"), "doc_id", "left_semi")).toLocalIterator():  # at most SYMBOLS ** ORDER
         counts[row.gram] = row.n
     model = kneser_ney(counts.reshape((SYMBOLS,) * ORDER))
     scored = stored(perplexity_by_document(texts, model, ["doc_id", "lang"]), "perplexities")

@@ -183,5 +183,5 @@ def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", **options: object) ->
     mixed = mix_sources(docs, id_col=id_col, **options).where("copies > 0")
     times = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     packed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("id"))
-    repeated = packed.join(times, F.col("id").eqNullSafe(F.col("doc_id")))
+    repeated = packed.join(times.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")))
     return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

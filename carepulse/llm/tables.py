@@ -31,7 +31,8 @@ def rows_by_key(docs: DataFrame, keys: dict[str, Column], wanted: DataFrame, rep
     packed = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
 
     def matches(other: DataFrame, how: str) -> DataFrame:
-        return found.join(other, reduce(and_, (found[k].eqNullSafe(other[k]) for k in keys)), how)
+        # Merged at every size, as the keys grow with the table.
+        return found.join(other.hint("merge"), reduce(and_, (found[k].eqNullSafe(other[k]) for k in keys)), how)
 
     found = packed
     found = matches(wanted, "left_semi")
