@@ -29,6 +29,14 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("record_id", "source_file", "line_no", "reasons")
 
 
+def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused lines whose only fault was a known date, time or amount form, loaded into the raw table after all."""
+    ingest = FeedIngest(spark, new_run_dir(spark, "feed-repair"))
+    ingest.run(read_feed(spark, data_dir))
+    ingest.repair()
+    return ingest.repaired()
+
+
 def feed_current_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each encounter delivered through the feed (valid lines only)."""
     return latest_version(L.valid_lines(read_feed(spark, data_dir)).select(*RAW_COLUMNS))
@@ -104,6 +112,27 @@ SELECT record_id, source_file, line_no, array_to_string(reasons, '; ') AS reason
 FROM checked WHERE len(reasons) > 0"""
 
 
+REPAIR_QUARANTINED_LINES_SQL = rf"""WITH forms AS (
+    SELECT record_id,
+           regexp_full_match(cost, '-?[0-9]{{1,3}}(,[0-9]{{3}})+(\.[0-9]+)?') AS grouped,
+           regexp_full_match(encounter_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AS slashed,
+           regexp_full_match(updated_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z') AS zoned
+    FROM encounter_feed
+),
+rewritten AS (
+    SELECT f.* REPLACE (
+               CASE WHEN grouped THEN replace(cost, ',', '') ELSE cost END AS cost,
+               CASE WHEN slashed THEN encounter_date[7:10] || '-' || encounter_date[1:2] || '-' || encounter_date[4:5]
+                    ELSE encounter_date END AS encounter_date,
+               CASE WHEN zoned THEN updated_at[1:10] || ' ' || updated_at[12:19] ELSE updated_at END AS updated_at),
+           concat_ws('; ', CASE WHEN grouped THEN 'cost' END, CASE WHEN slashed THEN 'encounter_date' END,
+                     CASE WHEN zoned THEN 'updated_at' END) AS repairs
+    FROM encounter_feed f JOIN forms USING (record_id)
+),
+{CHECKED_FEED_CTE.replace('FROM encounter_feed', 'FROM rewritten')}
+SELECT v.*, r.repairs FROM valid_lines v JOIN rewritten r USING (record_id) WHERE r.repairs <> ''"""
+
+
 def _feed_current_sql() -> str:
     from carepulse.plans.encounter_queries import SUMMARY_OF_CURRENT_SQL, current_versions_cte
 

@@ -5,6 +5,7 @@ Layout under ``root``:
 * ``raw/load=<id>/``        - appended raw rows: the seven typed record fields
                               plus record_id, source_file and line_no
 * ``quarantine/load=<id>/`` - refused lines with their raw text and reasons
+* ``repaired/load=<id>/``   - lines taken out of quarantine again, with the fields that were rewritten
 * ``loads/load=<id>/``      - the source files a load covered (the load log)
 
 A load writes its raw and quarantine folders first and its log entry last.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.schema import RAW_COLUMNS, RAW_SCHEMA
-from carepulse.sources.landing import refused, typed_valid, with_reasons
+from carepulse.sources.landing import refused, typed_valid, with_reasons, with_repairs
 
 RAW_LOAD_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
@@ -70,10 +71,35 @@ class FeedIngest:
         return self.spark.createDataFrame([], RAW_LOAD_SCHEMA) if rows is None else rows.select(*RAW_LOAD_SCHEMA.names)
 
     def quarantine(self) -> DataFrame:
+        """Refused lines with their text and reasons, but for those repaired since."""
         rows = self._committed("quarantine")
         if rows is None:
-            return self.spark.createDataFrame([], "record_id bigint, source_file string, line_no bigint, reasons string")
-        return rows.drop("load")
+            text = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+            return self.spark.createDataFrame([], f"record_id bigint, source_file string, line_no bigint, {text}, reasons string")
+        return rows.drop("load").join(self.repaired().select("record_id"), "record_id", "left_anti")
+
+    def repaired(self) -> DataFrame:
+        """Lines that :meth:`repair` loaded, typed, with the rewritten fields in ``repairs``."""
+        rows = self._committed("repaired")
+        schema = T.StructType([*RAW_LOAD_SCHEMA.fields, T.StructField("repairs", T.StringType())])
+        found = self.spark.createDataFrame([], schema) if rows is None else rows
+        return found.select(*FEED_OUTPUT_COLUMNS, "repairs")
+
+    def repair(self) -> str | None:
+        """Load the quarantined lines that are valid once known foreign forms are rewritten; returns the load id.
+
+        The other lines stay in quarantine. Returns ``None`` when no line can be repaired.
+        """
+        load_id = new_load_id()
+        mended = typed_valid(with_reasons(with_repairs(self.quarantine())).where("repairs <> ''"), "repairs")
+        path = os.path.join(self._dir("repaired"), f"load={load_id}")
+        mended.write.mode("overwrite").parquet(path)
+        mended = self.spark.read.schema(mended.schema).parquet(path)
+        if mended.isEmpty():
+            return None
+        mended.drop("repairs").write.mode("overwrite").parquet(os.path.join(self._dir("raw"), f"load={load_id}"))
+        self._commit(load_id, mended.select("source_file").distinct())
+        return load_id
 
     def _commit(self, load_id: str, files: DataFrame) -> None:
         """Log a load: its source files plus one marker row (null file), so every load has a row."""

@@ -91,13 +91,32 @@ def with_reasons(feed: DataFrame) -> DataFrame:
     return feed.select(*[F.col(c) for c in feed.columns], reasons_column().alias("_reasons"))
 
 
-def typed_valid(checked: DataFrame) -> DataFrame:
-    """Valid lines of :func:`with_reasons` output, typed like the raw table."""
+def with_repairs(lines: DataFrame) -> DataFrame:
+    """Lines with their known foreign date, time and amount forms rewritten, and ``repairs``, the fields concerned.
+
+    ``MM/DD/YYYY`` dates, ``YYYY-MM-DDTHH:MM:SSZ`` stamps (same clock time) and amounts with commas between
+    thousands are rewritten where the whole text has that form. All other text stays as it is.
+    """
+    forms = {
+        "cost": (r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z", ",", ""),
+        "encounter_date": (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", None, "$3-$1-$2"),
+        "updated_at": (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})Z\z", None, "$1 $2"),
+    }
+    rewritten = {
+        name: F.when(F.col(name).rlike(form), F.regexp_replace(name, part or form, new)).otherwise(F.col(name))
+        for name, (form, part, new) in forms.items()
+    }
+    names = [F.when(F.col(name).rlike(form), F.lit(name)) for name, (form, _, _) in forms.items()]
+    return lines.withColumns({**rewritten, "repairs": F.concat_ws("; ", *names)})
+
+
+def typed_valid(checked: DataFrame, *more: str) -> DataFrame:
+    """Valid lines of :func:`with_reasons` output, typed like the raw table, with the columns ``more``."""
     typed = {"encounter_date": typed_date(), "updated_at": typed_stamp(), "cost": typed_cost()}
     out = [F.col("record_id")]
     for name in RAW_COLUMNS:
         out.append(typed[name].alias(name) if name in typed else F.col(name))
-    return checked.where(F.size("_reasons") == 0).select(*out, F.col("source_file"), F.col("line_no"))
+    return checked.where(F.size("_reasons") == 0).select(*out, F.col("source_file"), F.col("line_no"), *more)
 
 
 def refused(checked: DataFrame) -> DataFrame:

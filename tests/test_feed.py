@@ -136,6 +136,26 @@ def test_ingest_loads_each_file_once(spark):
     assert ingest.raw_rows().count() == n_valid + 1
 
 
+def test_repaired_lines_leave_quarantine_once(spark):
+    df, rows = build(spark)
+    ingest = FeedIngest(spark, new_run_dir(spark, "test-repair"))
+    assert ingest.repair() is None
+    ingest.run(df)
+    loaded, refused = ingest.raw_rows().count(), ingest.quarantine().count()
+    assert ingest.repair() is not None
+    mended = {r["record_id"]: r for r in ingest.repaired().collect()}
+    assert {k: r["repairs"] for k, r in mended.items()} == {
+        VARIANTS.index({"encounter_date": "03/05/2024"}): "encounter_date",
+        VARIANTS.index({"updated_at": "2024-03-06T10:11:12Z"}): "updated_at",
+        VARIANTS.index({"cost": "1,234.50"}): "cost",
+    }
+    assert str(mended[VARIANTS.index({"cost": "1,234.50"})]["cost"]) == "1234.50"
+    for _ in range(2):
+        assert (ingest.raw_rows().count(), ingest.quarantine().count()) == (loaded + 3, refused - 3)
+        assert ingest.repair() is None
+        assert ingest.run(df) is None
+
+
 def test_rest_of_a_file_is_loaded_when_it_lands(spark):
     lines = [(k, *GOOD, "landing/20240308/extract_1.csv", k + 2) for k in range(4)]
     ingest = FeedIngest(spark, new_run_dir(spark, "test-parts"))
