@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.labels import month_label
 from carepulse.schema import SUMMARY_KEY
+from carepulse.sources.storage import shared_root
 
 RETURN_DAYS = 30
 BASELINE_MONTHS = 12
 
 
+def _computed_once(grouped: DataFrame) -> DataFrame:
+    """Checkpoint a grouped table that several steps read, so that versions are resolved a single time."""
+    shared_root(grouped.sparkSession)
+    return grouped.checkpoint(eager=True)
+
+
 def return_visits(current: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
     """Per facility and month: encounters, and those followed by another of the same patient within ``days``.
 
@@ -44,12 +51,12 @@ def diagnosis_alerts(current: DataFrame, months: int = BASELINE_MONTHS) -> DataF
     squares of whole numbers, so no rounding can tip it. The first ``months`` of the data have no full baseline and no row.
     """
     number = F.year("encounter_date") * 12 + F.month("encounter_date")
-    monthly = (
+    monthly = _computed_once(
         current.where("encounter_date IS NOT NULL AND diagnosis_code IS NOT NULL")
         .groupBy("diagnosis_code", number.alias("number"), month_label("encounter_date").alias("year_month"))
         .agg(F.count("*").alias("encounters"))
     )
-    earliest = current.where("diagnosis_code IS NOT NULL").agg(F.min("encounter_date").alias("encounter_date")).select(number).scalar()
+    earliest = monthly.agg(F.min("number")).scalar()
     before = Window.partitionBy("diagnosis_code").orderBy("number").rangeBetween(-months, -1)
     n = F.col("encounters").cast("decimal(18,0)")
     judged = monthly.withColumns(
@@ -84,6 +91,7 @@ def high_count_review(current: DataFrame, percentile: float = 0.99) -> DataFrame
         F.sum(F.when(known, F.col("n") - 1).otherwise(0)).alias("possible_duplicates"),
         F.sum("negative").alias("negative_encounters"),
     )
+    groups = _computed_once(groups)
     high = groups.where(F.col("total_encounters") > groups.agg(F.percentile("total_encounters", percentile)).scalar())
     active = groups.where("patient_id IS NOT NULL").groupBy("patient_id").agg(F.count_distinct("year_month").alias("active_months"))
     return high.join(active, "patient_id", "left").select(
