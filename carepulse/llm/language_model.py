@@ -1,9 +1,16 @@
 """Keeping fluent documents by their perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over characters, folded to
-``SYMBOLS`` classes. N-grams of the trusted texts are counted in each task, and their counts are added up
-by n-gram over the cluster. As the number of different n-grams is bounded by the alphabet, whatever the corpus,
-the finished model is a small table that goes to every task.
+The model is an interpolated modified Kneser-Ney model over characters, folded to ``SYMBOLS`` classes. Its table
+of n-grams grows with the trusted texts, so it is never in one place:
+
+1. Documents are dealt into shards of a few megabytes. Each counts the n-grams of its trusted documents.
+2. Counts are added up in buckets. A bucket holds all n-grams with the same ``SHARED`` symbols before the last one.
+   These are in the context of each of the three highest orders, so whatever these orders need of each
+   other is in one bucket. Lower orders are a table bounded by the alphabet.
+3. Each shard asks, once for every distinct n-gram of its documents, for its probability. Questions are joined to
+   the counts by bucket, and the answers go back to the shard, which adds them up by document.
+
+All steps read the same shuffled shards, which Spark reuses within the query.
 """
 
 from __future__ import annotations
@@ -12,14 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.tables import stored
 
 SYMBOLS = 40
-ORDER = 4
+ORDER = 6
+SHARED = 3
 QUANTILE = 0.995
+HELD_OUT = 5  # one in so many trusted documents is not counted, but shows what unseen good text scores
+SHARD_BYTES = 8 << 20
+MOST_BUCKETS = 4096  # also how many shards ask one copy of a bucket
+COUNTS = "bucket int, grams binary, counts binary"
 
 
 def _alphabet() -> np.ndarray:
@@ -42,23 +54,15 @@ def gram_codes(text: str | None) -> np.ndarray:
     padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), classes])
     codes = np.zeros(len(classes), np.uint32)
     for k in range(ORDER):
-        codes = codes * SYMBOLS + padded[k : k + len(classes)]
+        codes = codes * np.uint32(SYMBOLS) + padded[k : k + len(classes)]
     return codes
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over the column ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                grams, n = np.unique(gram_codes(text.as_py()), return_counts=True)
-                total[grams] += n
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int64()), pa.array(total[grams])], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def discounts(times: np.ndarray) -> np.ndarray:
+    """What is taken from counts of 0, 1, 2 and more, given how many n-grams occur 1, 2, 3 and 4 times."""
+    n1, n2, n3, n4 = np.maximum(times, 1)
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -72,10 +76,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
         levels.append((levels[-1] > 0).sum(axis=0))
     below = np.full(SYMBOLS, 1 / SYMBOLS)
     for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((level == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        taken = discounts[np.minimum(level, 3)]
+        taken = discounts(np.array([(level == k).sum() for k in (1, 2, 3, 4)]))[np.minimum(level, 3)]
         total = level.sum(axis=-1, keepdims=True)
         share = taken.sum(axis=-1, keepdims=True)
         known = np.maximum(total, 1)
@@ -83,46 +84,219 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return below
 
 
-def perplexity_by_document(docs: DataFrame, model: np.ndarray, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` and ``perplexity``, per character; null for a text without any."""
-    surprise = docs.sparkSession.sparkContext.broadcast(-np.log2(model).astype(np.float32).ravel())
-    fields = docs.select(*columns, F.lit(None).cast("double").alias("perplexity")).schema
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in the sorted ``values``, and whether it is there."""
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return at, values[at] == wanted
+
+
+def _one_order(grams: np.ndarray, counts: np.ndarray, less: np.ndarray, asked: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Probabilities of the ``asked`` n-grams by the counts of one order and those of the order ``below``."""
+    if not len(grams):
+        return below
+    taken = less[np.minimum(counts, 3)]
+    contexts, first = np.unique(grams // SYMBOLS, return_index=True)
+    total, share = np.add.reduceat(counts, first), np.add.reduceat(taken, first)
+    at, seen = _find(grams, asked)
+    own = np.where(seen, (counts - taken)[at], 0)
+    at, known = _find(contexts, asked // SYMBOLS)
+    return np.where(known, (own + share[at] * below) / total[at], below)
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = surprise.value
-        for batch in batches:
-            codes = (gram_codes(t.as_py()) for t in batch["text"])
-            found = [float(2 ** bits[c].mean(dtype=np.float64)) if len(c) else None for c in codes]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(found, pa.float64())], [*columns, "perplexity"])
+def _orders(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams of a bucket with their counts, then those of the lower orders with their numbers of contexts."""
+    levels = [(grams, counts)]
+    for order in range(ORDER - 1, SHARED - 1, -1):
+        levels.append(np.unique(levels[-1][0] % SYMBOLS**order, return_counts=True))
+    return levels
 
-    return docs.select(*columns, "text").mapInArrow(score, fields)
 
+def _pack(values: np.ndarray) -> bytes:
+    """The 32-bit numbers with all their first bytes together, then all second ones, which compresses better."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-def _learn(texts: DataFrame, trusted: DataFrame, quantile: float) -> tuple[np.ndarray, DataFrame, DataFrame]:
-    """The model, the perplexity of each row of ``texts``, and for each language, null too, its threshold."""
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    for row in count_grams(texts.join(trusted.hint("merge"), "doc_id", "left_semi")).toLocalIterator():  # at most SYMBOLS ** ORDER
-        counts[row.gram] = row.n
-    model = kneser_ney(counts.reshape((SYMBOLS,) * ORDER))
-    scored = stored(perplexity_by_document(texts, model, ["doc_id", "lang"]), "perplexities")
-    reference = scored.join(trusted, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
-    own = reference.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own"))
-    overall = reference.agg(limit).first()[0]
-    known = scored.select("lang").distinct().join(own, "lang", "left")
-    limits = known.select(F.col("lang").alias("of"), F.coalesce("own", F.lit(overall).cast("double")).alias("threshold"))
-    return model, scored, stored(limits, "thresholds")
 
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
-def _judged(scored: DataFrame, limits: DataFrame) -> DataFrame:
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values[:1] * 0))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint32)
+
+
+def _by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the n-grams by their buckets, and where each bucket begins and ends in it."""
+    shared = (grams // SYMBOLS % SYMBOLS**SHARED).astype(np.uint64)
+    bucket = (shared * np.uint64(2654435761) % np.uint64(1 << 32) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of the texts in order, and how often each occurs."""
+    found = [np.unique(gram_codes(t.as_py()), return_counts=True) for t in texts]
+    if not found:
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
+    grams, at = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in found]), len(grams)).astype(np.int64)
+
+
+def _documents(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a shard, and which of them are trusted."""
+    listed = np.array(table["listed"].to_pylist(), bool)
+    trusted = set(table.filter(pa.array(listed))["id"].to_pylist())
+    docs = table.filter(pa.array(~listed))
+    return docs, np.array([i is not None and i in trusted for i in docs["id"].to_pylist()], bool)
+
+
+def _count(buckets: int):
+    """Counts of a shard's trusted n-grams, with a row for each bucket even if that's empty."""
+
+    def count(table: pa.Table) -> pa.Table:
+        docs, trusted = _documents(table)
+        learned = trusted & ~np.array(docs["held_out"].to_pylist(), bool)
+        grams, counts = _distinct(docs.filter(pa.array(learned))["text"])
+        order, cuts = _by_bucket(grams, buckets)
+        parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        packed = [[_pack_sorted(grams[p]) for p in parts], [_pack(counts[p]) for p in parts]]
+        return pa.table([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(x, pa.binary()) for x in packed)], ["bucket", "grams", "counts"])
+
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of one bucket over all shards. Holds each n-gram once, however many shards there are."""
+    grams, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+    for batch in batches:
+        bucket = batch["bucket"][:1]
+        more = [_unpack_sorted(x.as_py()) for x in batch["grams"]]
+        sums = [_unpack(x.as_py()) for x in batch["counts"]]
+        grams, at = np.unique(np.concatenate([grams, *more]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, *sums]), len(grams)).astype(np.int64)
+    packed = (pa.array([x], pa.binary()) for x in (_pack_sorted(grams), counts.tobytes()))
+    yield pa.RecordBatch.from_arrays([bucket, *packed], ["bucket", "grams", "counts"])
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of each order occur 1, 2, 3 and 4 times, then the counts of the next lower order."""
+    orders = ORDER - SHARED
+    times, lower = np.zeros((orders, 4), np.int64), np.zeros(SYMBOLS**SHARED, np.int64)
+    for batch in batches:
+        for packed, counted in zip(batch["grams"], batch["counts"], strict=True):
+            levels = _orders(_unpack_sorted(packed.as_py()), np.frombuffer(counted.as_py(), np.int64))
+            for k, (_, counts) in enumerate(levels[:orders]):
+                times[k] += np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+            grams, counts = levels[orders]
+            lower[grams] += counts
+    total = np.concatenate([times.ravel(), lower])
+    cells = np.union1d([0], np.flatnonzero(total))  # at least one, for a model without any text
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+
+
+def _lower_orders(table: pa.Table) -> pa.Table:
+    """One row: discounts of the highest orders, then the probabilities by all others."""
+    orders = ORDER - SHARED
+    total = np.zeros(4 * orders + SYMBOLS**SHARED, np.int64)
+    total[table["cell"].to_numpy()] = table["n"].to_numpy()
+    less = [discounts(times) for times in total[: 4 * orders].reshape(orders, 4)]
+    lower = kneser_ney(total[4 * orders :].reshape((SYMBOLS,) * SHARED))
+    return pa.table({"base": pa.array([np.concatenate([*less, lower.ravel()]).tobytes()], pa.binary())})
+
+
+def _ask(buckets: int, copies: int):
+    schema = pa.schema([("bucket", pa.int32()), ("copy", pa.int32()), ("shard", pa.int64()), ("grams", pa.binary())])
+
+    def ask(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        grams, _ = _distinct(_documents(table)[0]["text"])
+        order, cuts = _by_bucket(grams, buckets)
+        rows = [(k, shard % copies, shard, _pack_sorted(grams[order[cuts[k] : cuts[k + 1]]])) for k in range(buckets) if cuts[k] < cuts[k + 1]]
+        return pa.table([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
+
+    return ask
+
+
+def _answer(questions: pa.Table, model: pa.Table) -> pa.Table:
+    """Bits of surprise at each n-gram that the shards ask a bucket for, in half precision."""
+    surprises = []
+    if questions.num_rows:
+        orders = ORDER - SHARED
+        base = np.frombuffer(model["base"][0].as_py())
+        less, lower = base[: 4 * orders].reshape(orders, 4), base[4 * orders :]
+        levels = _orders(_unpack_sorted(model["grams"][0].as_py()), np.frombuffer(model["counts"][0].as_py(), np.int64))
+        for packed in questions["grams"]:
+            asked = _unpack_sorted(packed.as_py())
+            chance = lower[asked % SYMBOLS**SHARED]
+            for k in reversed(range(orders)):
+                chance = _one_order(*levels[k], less[k], asked % SYMBOLS ** (ORDER - k), chance)
+            surprises.append((-np.log2(chance)).astype(np.float16).tobytes())
+    return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], "bits": pa.array(surprises, pa.binary())})
+
+
+def _score(buckets: int, columns: list[str]):
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        docs, trusted = _documents(table)
+        grams, _ = _distinct(docs["text"])
+        order, cuts = _by_bucket(grams, buckets)
+        bits = np.zeros(len(grams), np.float32)
+        for k, found in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist(), strict=True):
+            bits[order[cuts[k] : cuts[k + 1]]] = np.frombuffer(found, np.float16)
+        codes = (gram_codes(t.as_py()) for t in docs["text"])
+        means = [float(2 ** bits[np.searchsorted(grams, c)].mean(dtype=np.float64)) if len(c) else None for c in codes]
+        added = {"perplexity": pa.array(means, pa.float64()), "trusted": pa.array(trusted, pa.bool_())}
+        return pa.table({c: docs[c] for c in columns} | added)
+
+    return score
+
+
+def with_perplexity(docs: DataFrame, trusted_ids: DataFrame, columns: list[str], shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """``columns`` of ``docs`` with ``perplexity``, per character and null for a text without any, and ``trusted``.
+
+    ``docs`` has the columns ``id``, ``text`` and ``held_out`` among others, and ``trusted_ids`` has ``id``. The model
+    learns from trusted documents that aren't held out; without any, all symbols are equally probable.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = int(size // shard_bytes) + 1
+    buckets, copies = min(shards, MOST_BUCKETS), (shards - 1) // MOST_BUCKETS + 1
+    rows = docs.withColumn("listed", F.lit(False)).unionByName(trusted_ids.withColumn("listed", F.lit(True)), allowMissingColumns=True)
+    shard = F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(shards))
+    dealt = rows.withColumn("shard", shard).groupBy("shard")
+
+    counted = dealt.applyInArrow(_count(buckets), COUNTS).groupBy("bucket").applyInArrow(_add_up, COUNTS).repartition("bucket")
+    cells = counted.mapInArrow(_summarise, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    base = cells.withColumn("one", F.lit(0)).groupBy("one").applyInArrow(_lower_orders, "base binary")  # at most SYMBOLS ** SHARED + 12 rows
+    model = counted.select("*", base.scalar().alias("base"), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+
+    asked = dealt.applyInArrow(_ask(buckets, copies), "bucket int, copy int, shard bigint, grams binary")
+    answers = asked.groupBy("bucket", "copy").cogroup(model.groupBy("bucket", "copy")).applyInArrow(_answer, "shard bigint, bucket int, bits binary")
+    fields = docs.select(*columns, F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("boolean").alias("trusted")).schema
+    return dealt.cogroup(answers.groupBy("shard")).applyInArrow(_score(buckets, columns), fields)
+
+
+def _judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents with ``perplexity``, ``threshold`` and ``kept``."""
+    trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).cast("bigint").alias("id")).where("id IS NOT NULL").distinct()
+    scored = stored(with_perplexity(docs, trusted, [*columns, "lang", "held_out"]), "perplexities")
+    # Counted documents read more fluently than unseen ones, so the held-out ones nearly always set the threshold.
+    limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
+    limits = scored.where("trusted").groupBy("lang", "held_out").agg(limit)
+    own = limits.where("lang IS NOT NULL").groupBy("lang").agg(F.max("threshold").alias("own"))
+    overall = scored.where("trusted").groupBy("held_out").agg(limit).agg(F.max("threshold")).first()[0]
+    limits = scored.select("lang").distinct().join(own, "lang", "left")
+    limits = stored(limits.select(F.col("lang").alias("of"), F.coalesce("own", F.lit(overall).cast("double")).alias("threshold")), "thresholds")
     fluent = F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf")))
     joined = scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")))  # one row for each language
     return joined.withColumn("kept", F.coalesce(fluent, F.lit(False)))
 
 
-def _texts(docs: DataFrame, trusted_ids: DataFrame, id_col: str, text_col: str, lang_col: str) -> tuple[DataFrame, DataFrame]:
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    return texts, trusted_ids.select(F.col(trusted_ids.columns[0]).cast("bigint").alias("doc_id")).distinct()
+def _texts(id_col: str, text_col: str, lang_col: str) -> list[Column]:
+    number = F.col(id_col).cast("bigint")
+    held_out = F.pmod(F.xxhash64(number), F.lit(HELD_OUT)) == 0
+    return [number.alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), held_out.alias("held_out")]
 
 
 def classify_quality(
@@ -135,13 +309,14 @@ def classify_quality(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold`` and ``kept``.
 
-    The model learns from all documents whose id is in the first column of ``trusted_ids``. A language's threshold is the
-    ``quantile`` of the perplexity of its trusted documents; a language without any, and null, take that of
-    all trusted documents. Null and empty texts have no perplexity and are not kept. Without any trusted text there's no threshold,
+    Documents whose id is in the first column of ``trusted_ids`` are trusted. The model learns from four in five of them.
+    A language's threshold is the ``quantile`` of the perplexity of its trusted documents, the higher one of those that
+    the model learned from and the others; a language without any, and null, take that of all trusted documents. Null and
+    empty texts have no perplexity and are not kept. Without any trusted text there's no threshold,
     and all texts that have a perplexity are kept. Every row is judged on its own text.
     """
-    _, scored, limits = _learn(*_texts(docs, trusted_ids, id_col, text_col, lang_col), quantile)
-    return _judged(scored, limits).select("doc_id", "lang", "perplexity", "threshold", "kept")
+    judged = _judged(docs.select(*_texts(id_col, text_col, lang_col)), trusted_ids, quantile, ["id"])
+    return judged.select(F.col("id").alias("doc_id"), "lang", "perplexity", "threshold", "kept")
 
 
 def keep_fluent(
@@ -153,6 +328,7 @@ def keep_fluent(
     quantile: float = QUANTILE,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`classify_quality` keeps, with all their columns."""
-    model, _, limits = _learn(*_texts(docs, trusted_ids, id_col, text_col, lang_col), quantile)
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    return _judged(perplexity_by_document(packed, model, ["row", "lang"]), limits).where("kept").select("row.*")
+    others = F.struct(*(c for c in docs.columns if c != text_col), F.lit(0).alias("_"))
+    packed = docs.select(others.alias("row"), *_texts(id_col, text_col, lang_col))
+    kept = _judged(packed, trusted_ids, quantile, ["row", "text"]).where("kept")
+    return kept.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

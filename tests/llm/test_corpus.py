@@ -1,15 +1,18 @@
 """Quality, toxicity, mixing, encoding and page rendering on small made-up texts."""
 
 import json
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carepulse.llm.bpe import encode_documents, load_bpe
 from carepulse.llm.html_text import extract_text, visible_text
-from carepulse.llm.language_model import classify_quality, keep_fluent
+from carepulse.llm.language_model import ALPHABET, ORDER, SYMBOLS, classify_quality, discounts, keep_fluent, with_perplexity
 from carepulse.llm.mixing import capped_targets, cheapest_flow, mix_sources, repeat_by_mix
 from carepulse.llm.quality_rules import judge_quality
 from carepulse.llm.toxicity import score_toxicity
@@ -62,6 +65,44 @@ def test_language_model_keeps_prose(spark, corpus):
     assert classify_quality(corpus, good.where("doc_id < 0")).where("kept").count() == 202  # nothing to compare with
 
 
+def plain_perplexities(trusted, texts):
+    """Interpolated modified Kneser-Ney by its definition, one symbol at a time."""
+
+    def grams(text):
+        signs = [0] * (ORDER - 1) + [int(ALPHABET[b]) for b in text.encode()]
+        return [tuple(signs[k : k + ORDER]) for k in range(len(signs) - ORDER + 1)]
+
+    levels = [Counter(g for text in trusted for g in grams(text))]
+    for _ in range(ORDER - 1):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    less = [discounts([sum(n == k for n in level.values()) for k in (1, 2, 3, 4)]) for level in levels]
+
+    def chance(gram):
+        if not gram:
+            return 1 / SYMBOLS
+        level, taken = levels[ORDER - len(gram)], less[ORDER - len(gram)]
+        follow = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        below = chance(gram[1:])
+        if not follow:
+            return below
+        share = sum(taken[min(n, 3)] for n in follow)
+        return (level[gram] - taken[min(level[gram], 3)] + share * below) / sum(follow)
+
+    return [2 ** -(sum(math.log2(chance(g)) for g in grams(text)) / len(grams(text))) for text in texts]
+
+
+@pytest.mark.parametrize("shard_bytes", [300, 1 << 20])
+def test_sharded_counts_give_the_plain_perplexity(spark, shard_bytes):
+    rng = random.Random(5)
+    texts = [prose(rng, 12) for _ in range(12)] + ["Zebra #12 été", "q"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").withColumn("held_out", F.col("id") >= 6)
+    trusted = spark.createDataFrame([(k,) for k in range(9)], "id bigint")
+    got = {r.id: r for r in with_perplexity(docs, trusted, ["id"], shard_bytes).collect()}
+    assert [got[k].trusted for k in range(14)] == [k < 9 for k in range(14)]
+    for k, expected in enumerate(plain_perplexities(texts[:6], texts)):
+        assert got[k].perplexity == pytest.approx(expected, rel=5e-3)
+
+
 def test_toxic_texts_score_higher_on_held_out_rows(spark):
     rng = random.Random(2)
     rows = [(k, f"You {rng.choice(['idiot', 'grobzak', 'grobzen'])} {prose(rng, 30)}" if k % 3 == 0 else prose(rng, 30)) for k in range(600)]
