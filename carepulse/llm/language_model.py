@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ QUANTILE = 0.995
 HELD_OUT = 5  # one in so many trusted documents is not counted, but shows what unseen good text scores
 SHARD_BYTES = 8 << 20
 MOST_BUCKETS = 4096  # also how many shards ask one copy of a bucket
+SPREAD = 39553  # shares no factor with the number of shared parts, so it deals neighbours to different buckets
 COUNTS = "bucket int, grams binary, counts binary"
 
 
@@ -48,14 +50,33 @@ def _alphabet() -> np.ndarray:
 ALPHABET = _alphabet()
 
 
+def _number(symbols: list[np.ndarray]) -> np.ndarray:
+    number = symbols[0]
+    for more in symbols[1:]:
+        number = number * np.uint32(SYMBOLS) + more
+    return number
+
+
 def gram_codes(text: str | None) -> np.ndarray:
-    """For each character class of the text, the number of the n-gram that ends there."""
+    """For each character class of the text, the number of the n-gram that ends there.
+
+    The shared part leads in it, so the n-grams of a bucket are neighbours and take little space when packed.
+    """
     classes = ALPHABET[np.frombuffer((text or "").encode("utf-8"), np.uint8)]
     padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), classes])
-    codes = np.zeros(len(classes), np.uint32)
-    for k in range(ORDER):
-        codes = codes * np.uint32(SYMBOLS) + padded[k : k + len(classes)]
-    return codes
+    symbols = [padded[k : k + len(classes)] for k in range(ORDER)]
+    shared = symbols[-1 - SHARED : -1]
+    return _number([_number(shared) * np.uint32(SPREAD) % np.uint32(SYMBOLS**SHARED), *symbols[: -1 - SHARED], symbols[-1]])
+
+
+def _shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    """Numbers of n-grams of this order without their first symbol."""
+    rest = SYMBOLS ** (order - SHARED - 1)
+    if rest > 1:
+        return grams // (rest * SYMBOLS) * rest + grams % rest
+    # The first symbol is of the shared part. What's left of that is put in its plain order.
+    shared = grams // SYMBOLS * pow(SPREAD, -1, SYMBOLS**SHARED) % SYMBOLS**SHARED
+    return shared % SYMBOLS ** (SHARED - 1) * SYMBOLS + grams % SYMBOLS
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
@@ -106,18 +127,19 @@ def _one_order(grams: np.ndarray, counts: np.ndarray, less: np.ndarray, asked: n
 def _orders(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """The n-grams of a bucket with their counts, then those of the lower orders with their numbers of contexts."""
     levels = [(grams, counts)]
-    for order in range(ORDER - 1, SHARED - 1, -1):
-        levels.append(np.unique(levels[-1][0] % SYMBOLS**order, return_counts=True))
+    for order in range(ORDER, SHARED, -1):
+        levels.append(np.unique(_shorter(levels[-1][0], order), return_counts=True))
     return levels
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The 32-bit numbers with all their first bytes together, then all second ones, which compresses better."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """The numbers with all their first bytes together, then all second ones, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unpack(data: bytes, kind: type = np.uint32) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _pack_sorted(values: np.ndarray) -> bytes:
@@ -128,12 +150,10 @@ def _unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpack(data), dtype=np.uint32)
 
 
-def _by_bucket(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the n-grams by their buckets, and where each bucket begins and ends in it."""
-    shared = (grams // SYMBOLS % SYMBOLS**SHARED).astype(np.uint64)
-    bucket = (shared * np.uint64(2654435761) % np.uint64(1 << 32) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+def _cuts(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins and ends among the sorted n-grams."""
+    shared = np.arange(buckets + 1) * SYMBOLS**SHARED // buckets
+    return np.searchsorted(grams.astype(np.int64) // SYMBOLS ** (ORDER - SHARED), shared)
 
 
 def _distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +180,8 @@ def _count(buckets: int):
         docs, trusted = _documents(table)
         learned = trusted & ~np.array(docs["held_out"].to_pylist(), bool)
         grams, counts = _distinct(docs.filter(pa.array(learned))["text"])
-        order, cuts = _by_bucket(grams, buckets)
-        parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        packed = [[_pack_sorted(grams[p]) for p in parts], [_pack(counts[p]) for p in parts]]
+        cuts = _cuts(grams, buckets)[1:-1]
+        packed = [map(_pack_sorted, np.split(grams, cuts)), map(_pack, np.split(counts, cuts))]
         return pa.table([pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(x, pa.binary()) for x in packed)], ["bucket", "grams", "counts"])
 
     return count
@@ -174,10 +193,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bucket = batch["bucket"][:1]
         more = [_unpack_sorted(x.as_py()) for x in batch["grams"]]
-        sums = [_unpack(x.as_py()) for x in batch["counts"]]
+        sums = [_unpack(x.as_py(), np.int64) for x in batch["counts"]]
         grams, at = np.unique(np.concatenate([grams, *more]), return_inverse=True)
         counts = np.bincount(at, np.concatenate([counts, *sums]), len(grams)).astype(np.int64)
-    packed = (pa.array([x], pa.binary()) for x in (_pack_sorted(grams), counts.tobytes()))
+    packed = (pa.array([x], pa.binary()) for x in (_pack_sorted(grams), _pack(counts)))
     yield pa.RecordBatch.from_arrays([bucket, *packed], ["bucket", "grams", "counts"])
 
 
@@ -187,7 +206,7 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     times, lower = np.zeros((orders, 4), np.int64), np.zeros(SYMBOLS**SHARED, np.int64)
     for batch in batches:
         for packed, counted in zip(batch["grams"], batch["counts"], strict=True):
-            levels = _orders(_unpack_sorted(packed.as_py()), np.frombuffer(counted.as_py(), np.int64))
+            levels = _orders(_unpack_sorted(packed.as_py()), _unpack(counted.as_py(), np.int64))
             for k, (_, counts) in enumerate(levels[:orders]):
                 times[k] += np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
             grams, counts = levels[orders]
@@ -204,7 +223,7 @@ def _lower_orders(table: pa.Table) -> pa.Table:
     total[table["cell"].to_numpy()] = table["n"].to_numpy()
     less = [discounts(times) for times in total[: 4 * orders].reshape(orders, 4)]
     lower = kneser_ney(total[4 * orders :].reshape((SYMBOLS,) * SHARED))
-    return pa.table({"base": pa.array([np.concatenate([*less, lower.ravel()]).tobytes()], pa.binary())})
+    return pa.table({"base": pa.array([_pack(np.concatenate([*less, lower.ravel()]).astype(np.float32))], pa.binary())})
 
 
 def _ask(buckets: int, copies: int):
@@ -213,8 +232,8 @@ def _ask(buckets: int, copies: int):
     def ask(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         grams, _ = _distinct(_documents(table)[0]["text"])
-        order, cuts = _by_bucket(grams, buckets)
-        rows = [(k, shard % copies, shard, _pack_sorted(grams[order[cuts[k] : cuts[k + 1]]])) for k in range(buckets) if cuts[k] < cuts[k + 1]]
+        parts = np.split(grams, _cuts(grams, buckets)[1:-1])
+        rows = [(k, shard % copies, shard, _pack_sorted(part)) for k, part in enumerate(parts) if len(part)]
         return pa.table([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(schema)], schema=schema)
 
     return ask
@@ -225,15 +244,17 @@ def _answer(questions: pa.Table, model: pa.Table) -> pa.Table:
     surprises = []
     if questions.num_rows:
         orders = ORDER - SHARED
-        base = np.frombuffer(model["base"][0].as_py())
+        base = _unpack(model["base"][0].as_py(), np.float32).astype(float)
         less, lower = base[: 4 * orders].reshape(orders, 4), base[4 * orders :]
-        levels = _orders(_unpack_sorted(model["grams"][0].as_py()), np.frombuffer(model["counts"][0].as_py(), np.int64))
+        levels = _orders(_unpack_sorted(model["grams"][0].as_py()), _unpack(model["counts"][0].as_py(), np.int64))
         for packed in questions["grams"]:
-            asked = _unpack_sorted(packed.as_py())
-            chance = lower[asked % SYMBOLS**SHARED]
+            asked = [_unpack_sorted(packed.as_py())]
+            for order in range(ORDER, SHARED, -1):
+                asked.append(_shorter(asked[-1], order))
+            chance = lower[asked[orders]]
             for k in reversed(range(orders)):
-                chance = _one_order(*levels[k], less[k], asked % SYMBOLS ** (ORDER - k), chance)
-            surprises.append((-np.log2(chance)).astype(np.float16).tobytes())
+                chance = _one_order(*levels[k], less[k], asked[k], chance)
+            surprises.append(_pack((-np.log2(chance)).astype(np.float16)))
     return pa.table({"shard": questions["shard"], "bucket": questions["bucket"], "bits": pa.array(surprises, pa.binary())})
 
 
@@ -241,10 +262,10 @@ def _score(buckets: int, columns: list[str]):
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         docs, trusted = _documents(table)
         grams, _ = _distinct(docs["text"])
-        order, cuts = _by_bucket(grams, buckets)
+        cuts = _cuts(grams, buckets)
         bits = np.zeros(len(grams), np.float32)
         for k, found in zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist(), strict=True):
-            bits[order[cuts[k] : cuts[k + 1]]] = np.frombuffer(found, np.float16)
+            bits[cuts[k] : cuts[k + 1]] = _unpack(found, np.float16)
         codes = (gram_codes(t.as_py()) for t in docs["text"])
         means = [float(2 ** bits[np.searchsorted(grams, c)].mean(dtype=np.float64)) if len(c) else None for c in codes]
         added = {"perplexity": pa.array(means, pa.float64()), "trusted": pa.array(trusted, pa.bool_())}
@@ -261,7 +282,7 @@ def with_perplexity(docs: DataFrame, trusted_ids: DataFrame, columns: list[str],
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // shard_bytes) + 1
-    buckets, copies = min(shards, MOST_BUCKETS), (shards - 1) // MOST_BUCKETS + 1
+    buckets, copies = min(shards // 2 + 1, MOST_BUCKETS), (shards - 1) // MOST_BUCKETS + 1
     rows = docs.withColumn("listed", F.lit(False)).unionByName(trusted_ids.withColumn("listed", F.lit(True)), allowMissingColumns=True)
     shard = F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(shards))
     dealt = rows.withColumn("shard", shard).groupBy("shard")
