@@ -349,7 +349,7 @@ def keep_fluent(
     quantile: float = QUANTILE,
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`classify_quality` keeps, with all their columns."""
-    others = F.struct(*(c for c in docs.columns if c != text_col), F.lit(0).alias("_"))
+    others = F.struct(*(c for c in docs.columns if c != text_col))
     packed = docs.select(others.alias("row"), *_texts(id_col, text_col, lang_col))
     kept = _judged(packed, trusted_ids, quantile, ["row", "text"]).where("kept")
     return kept.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

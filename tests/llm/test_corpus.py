@@ -63,6 +63,11 @@ def test_language_model_keeps_prose(spark, corpus):
     assert kept.columns == corpus.columns
     assert {r.doc_id for r in kept.collect()} == {k for k, r in got.items() if r.kept}
     assert classify_quality(corpus, good.where("doc_id < 0")).where("kept").count() == 202  # nothing to compare with
+    nothing = corpus.where("doc_id < 0")
+    assert classify_quality(nothing, good).count() == 0 and keep_fluent(nothing, good).count() == 0
+    clashing = corpus.withColumns({"row": F.lit(1), "id": F.lit("x"), "held_out": F.lit(None).cast("string"), "kept": F.lit(2)})
+    again = keep_fluent(clashing, good, quantile=1.0)
+    assert again.columns == clashing.columns and again.where("row = 1 AND id = 'x' AND kept = 2").count() == kept.count()
 
 
 def plain_perplexities(trusted, texts):
