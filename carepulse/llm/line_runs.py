@@ -5,7 +5,7 @@ names a suffix's first 2, 4, 8 ... lines by the names of its halves. Suffixes wi
 the same name for their first ``min_lines`` lines stand together in the suffix array, as one interval
 with a common prefix of at least that length. The first suffix of an interval in document order keeps its lines,
 and the others lose theirs. Intervals of neighbouring suffixes overlap, so together they delete each repeated run to its full
-length.
+length. A line of many words, such as a paragraph, is a run by itself, whatever its neighbours are.
 
 Names are hashes that are the same all over the corpus. This makes each interval a group by name, which is combined in
 each task before it is shuffled, and needs no sort of all suffixes.
@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 from carepulse.llm.tables import stored
 
 MIN_LINES = 2
+LONG_LINE = 13  # words; as long as the passages that count as repeated elsewhere
+SPACE = r"\x20\x09-\x0D"
 
 
 def _prefix_names(line_ids: Column, length: int) -> Column:
     """For each place, one name for its next ``length`` lines; null where fewer are left."""
 
     def join(names: Column, step: int) -> Column:
-        def both(name: Column, place: Column) -> Column:
-            other = F.get(names, place + step)
-            return F.when(name.isNotNull() & other.isNotNull(), F.xxhash64(name, other))
-
-        return F.transform(names, both)
+        others = F.slice(names, step + 1, F.size(names))
+        return F.zip_with(names, others, lambda name, other: F.when(name.isNotNull() & other.isNotNull(), F.xxhash64(name, other)))
 
     names, known = line_ids, 1
     while known < length:
@@ -38,22 +37,33 @@ def _prefix_names(line_ids: Column, length: int) -> Column:
     return names
 
 
-def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
+def _is_long(line: Column, words: int) -> Column:
+    """Whether a line has so many words, not counting signs that stand alone. Every 12 characters without a space count as one, as some scripts have none."""
+    return line.rlike(rf"^(?:[^\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}][^{SPACE}]{{0,11}}+){{{words}}}")
+
+
+def remove_repeated_runs(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES, long_line: int = LONG_LINE
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``kept_text``.
 
-    A run has at least ``min_lines`` lines that hold more than white space; blank lines between them don't
-    matter and stay. Lines are equal if all their characters are. Of equal runs the one in the document with the smallest id stays, null
+    A run has at least ``min_lines`` lines that hold more than white space, or one of at least ``long_line`` words; blank
+    lines between them don't matter and stay. Lines are equal if all their characters are. Of equal runs the one in the document with the smallest id stays, null
     being the smallest, and within a document the first. Null and empty texts have one blank line and give an empty text. Repeated
     rows, with the same id and text, count as one document, and each keeps what that keeps.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content")).alias("row"), F.split(text, "\n").alias("lines"))
-    filled = F.filter(F.transform("lines", lambda line, k: F.struct(k.alias("line"), F.when(line.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(line)).alias("id"))), lambda x: x.id.isNotNull())
+    numbered = F.transform("lines", lambda line, k: F.struct(k.alias("line"), F.when(line.rlike(f"[^{SPACE}]"), F.xxhash64(line)).alias("id"), _is_long(line, long_line).alias("long")))
     # As the output of a generator, the ids are computed once and not again for each use below.
-    suffixes = rows.select("row", F.explode(F.array(filled)).alias("filled")).where(F.size("filled") >= min_lines)
-    suffixes = suffixes.select("row", F.col("filled.line").alias("numbers"), _prefix_names(F.col("filled.id"), min_lines).alias("names"))
-    suffixes = suffixes.select("row", "numbers", F.posexplode("names").alias("place", "name")).where("name IS NOT NULL")
-    suffixes = stored(suffixes.select("row", "place", "name", F.slice("numbers", F.col("place") + 1, F.lit(min_lines)).alias("run")), "line-suffixes")
+    suffixes = rows.select("row", F.explode(F.array(F.filter(numbered, lambda x: x.id.isNotNull()))).alias("filled"))
+    alone = F.transform("filled", lambda x: F.when(x.long, x.id))
+    # Long lines go one by one, so a run of nothing else needs no name.
+    names = F.zip_with(_prefix_names(F.col("filled.id"), min_lines), _prefix_names(alone, min_lines), lambda name, all_long: F.when(all_long.isNull(), name))
+    suffixes = suffixes.select("row", F.col("filled.line").alias("numbers"), F.posexplode(F.concat(names, alone)).alias("k", "name")).where("name IS NOT NULL")
+    n_lines = F.size("numbers")
+    suffixes = suffixes.select("row", "numbers", "name", (F.col("k") % n_lines).alias("place"), F.when(F.col("k") < n_lines, min_lines).otherwise(1).alias("length"))
+    suffixes = stored(suffixes.select("row", "place", "name", F.slice("numbers", F.col("place") + 1, F.col("length")).alias("run")), "line-suffixes")
 
     at = F.struct("row", "place")
     intervals = suffixes.groupBy("name").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")

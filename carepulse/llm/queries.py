@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two lines or more that stand earlier in the corpus."""
+    """Each document without the runs of two lines or more, and the long lines, that stand earlier in the corpus."""
     return remove_repeated_runs(_read(spark, data_dir, "documents"))
 
 

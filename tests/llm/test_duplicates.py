@@ -81,7 +81,7 @@ def test_one_of_repeated_rows_stays_with_its_columns(spark):
 def test_line_runs_match_brute_force(spark):
     texts = some_texts()
     lines = {k: (t or "").split("\n") for k, t in texts}
-    for n in (2, 3):
+    for n, long_line in ((2, 13), (3, 6), (2, 1000), (3, 1000)):
         filled = {k: [i for i, x in enumerate(v) if x.strip(" \t\r\x0b\x0c")] for k, v in lines.items()}
         first, gone = {}, {k: set() for k in lines}
         for k in sorted(lines):
@@ -89,13 +89,23 @@ def test_line_runs_match_brute_force(spark):
                 run = filled[k][a : a + n]
                 if first.setdefault(tuple(lines[k][i] for i in run), (k, a)) != (k, a):
                     gone[k] |= set(run)
-        got = {r.doc_id: r for r in remove_repeated_runs(table(spark, texts), min_lines=n).collect()}
+            for i in filled[k]:
+                if len(lines[k][i].split()) >= long_line and first.setdefault(lines[k][i], (k, i)) != (k, i):
+                    gone[k].add(i)
+        got = {r.doc_id: r for r in remove_repeated_runs(table(spark, texts), min_lines=n, long_line=long_line).collect()}
         assert len(got) == len(texts)
         for k, v in lines.items():
             assert got[k].removed_lines == sorted(gone[k])
             assert got[k].kept_text == "\n".join(x for i, x in enumerate(v) if i not in gone[k])
 
 
+def test_a_long_line_is_a_run_by_itself(spark):
+    long, dense, ruler = " ".join(f"word{k}" for k in range(13)), "漢字" * 80, "- " * 200 + "=" * 200
+    texts = [long, f"a\n{long}\nb", long, f"c\n{dense}", f"{dense}\nd", f"e\n{ruler}", f"{ruler}\nf", "short line\ng", "h\nshort line"]
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_runs(table(spark, enumerate(texts))).collect()}
+    assert got == {0: [], 1: [1], 2: [0], 3: [], 4: [0], 5: [], 6: [], 7: [], 8: []}
+
+
 def components(keys, linked):
     root = {k: k for k in keys}
 
