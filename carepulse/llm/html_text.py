@@ -32,8 +32,19 @@ IMPLIED_END = {
     "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
+    "table": ({"table"}, {"td", "th", "caption"}),
     "body": ({"head"}, set()),
 }
+# What the parts of a table can stand in. All that is open further inside ends where they start.
+ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
+TABLE_PARTS = {
+    "td": ROW_GROUPS | {"table", "tr"},
+    "th": ROW_GROUPS | {"table", "tr"},
+    "tr": ROW_GROUPS | {"table"},
+    "col": {"table", "colgroup"},
+    **dict.fromkeys((*ROW_GROUPS, "caption", "colgroup"), {"table"}),
+}
+ONLY_PARTS = ROW_GROUPS | {"table", "tr", "colgroup"}
 ENDS_P = BLOCKS - {"html", "body", "caption", "tr"}
 DEPTH = 150  # deeper elements become siblings, as browsers do it at a depth of their own
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
@@ -64,6 +75,20 @@ class TreeBuilder(HTMLParser):
             if self.open[k].tag in within:
                 return
 
+    def _table(self) -> int:
+        """The place of the innermost open table, 0 without one."""
+        return next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == "table"), 0)
+
+    def _add(self, node: Element | str) -> None:
+        """Add to the open element. What stands in a table but in no cell or caption goes in front of the table."""
+        part = node.tag in TABLE_PARTS if isinstance(node, Element) else not node.strip()
+        if not part and self.open[-1].tag in ONLY_PARTS and (table := self._table()):
+            self.open[table - 1].children.insert(-1, node)  # an open table is the last child
+        else:
+            self.open[-1].children.append(node)
+        if isinstance(node, Element) and node.tag not in VOID and len(self.open) < DEPTH + 3 * (node.tag in TABLE_PARTS):  # room for a cell of the deepest table
+            self.open.append(node)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
@@ -73,10 +98,14 @@ class TreeBuilder(HTMLParser):
             self._end(*IMPLIED_END[tag])
         if self.open[-1].tag == "head" and tag not in {"meta", "title", "link", "style", "script", "base", "noscript", "template"}:
             self.open.pop()  # content begins without a body tag
-        element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEPTH:
-            self.open.append(element)
+        if tag in TABLE_PARTS and self._table():
+            while self.open[-1].tag not in TABLE_PARTS[tag]:
+                self.open.pop()
+            if tag in {"td", "th"} and self.open[-1].tag != "tr":
+                self._add(Element("tr", {}))
+        elif tag == "form" and self.open[-1].tag in ONLY_PARTS and self._table():
+            return  # a form around rows or cells doesn't hold them
+        self._add(Element(tag, dict(attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
@@ -88,7 +117,7 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
-        self.open[-1].children.append(data)
+        self._add(data)
 
 
 def _visible(element: Element) -> bool:
@@ -139,7 +168,7 @@ def _rows(element: Element) -> Iterator[list[Element]]:
 
 
 def _render_table(element: Element, page: _Page) -> None:
-    for child in element.children:  # what isn't in a row stands before the table
+    for child in element.children:  # the caption stands before the rows
         if not isinstance(child, Element) or child.tag not in {"tr", "thead", "tbody", "tfoot", "colgroup"}:
             _render([child], page)
     page.end_line()

@@ -174,6 +174,11 @@ def test_vocabulary_ids_follow_the_merges():
         ("<title>t</title><p>One<p>Two <b>bold</b>face", "One\n\nTwo boldface"),
         ("<ul><li>a<li>b<ol start=3><li>x<li>y</ol></ul>after", "- a\n- b\n  3. x\n  4. y\n\nafter"),
         ("<table><tr><th>Name<th>n<tr><td>long name<td>1</table>", "Name       n\nlong name  1"),
+        ("<table><thead><th>Name<th>Age</thead><td>Ann<td>7</table>", "Name  Age\nAnn   7"),
+        ("<table><tr><form><td>a</td><td>b</td></form></tr><form hidden><tr><td>c</form></table>d", "a  b\nc\n\nd"),
+        ("<table><tr>loose <b>text</b><td>a</td> and<td>b<tbody> more<div>part<tr><td>c</table>", "loose text and more\npart\n\na  b\nc"),
+        ("<table><caption>Ages<colgroup><col><tr><td>a<table><td>b</table><td>c<tr><table><td>d</table>e", "Ages\na  c\n\nb\n\nd\n\ne"),
+        ("<div>" * 148 + "<table><td>a<td>b<tr><td>c", "a  b\nc"),
         ("a<script>var x='</p>'</script><span hidden>no</span><i style='DISPLAY : none'>no</i> b", "a b"),
         ("<pre> x\n   y</pre>z &lt; &eacute;", " x\n   y\n\nz < é"),
         ("a<br>b<br><br>c", "a\nb\n\nc"),
