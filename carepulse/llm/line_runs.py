@@ -49,7 +49,7 @@ def remove_repeated_runs(
 
     A run has at least ``min_lines`` lines that hold more than white space, or one of at least ``long_line`` words; blank
     lines between them don't matter and stay. Lines are equal if all their characters are. Of equal runs the one in the document with the smallest id stays, null
-    being the smallest, and within a document the first. Null and empty texts have one blank line and give an empty text. Repeated
+    being the smallest, and within a document the first, whole even if the next one overlaps it. Null and empty texts have one blank line and give an empty text. Repeated
     rows, with the same id and text, count as one document, and each keeps what that keeps.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -68,7 +68,10 @@ def remove_repeated_runs(
     at = F.struct("row", "place")
     intervals = suffixes.groupBy("name").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
     intervals = stored(intervals.select("name", "first"), "line-intervals")
-    later = suffixes.join(intervals, "name").where(at > F.col("first")).select("row", F.explode("run").alias("line"))
+    later = suffixes.join(intervals, "name").where(at > F.col("first"))
+    # A run that overlaps its own first copy leaves that whole.
+    shared = F.when(F.col("row") == F.col("first.row"), F.greatest(F.lit(0), F.col("first.place") + F.size("run") - F.col("place"))).otherwise(0)
+    later = later.select("row", F.explode(F.slice("run", shared + 1, F.size("run"))).alias("line"))
     removed = stored(later.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")), "removed-lines")
 
     kept = F.filter("lines", lambda _, k: ~F.array_contains("removed_lines", k))

@@ -87,8 +87,9 @@ def test_line_runs_match_brute_force(spark):
         for k in sorted(lines):
             for a in range(len(filled[k]) - n + 1):
                 run = filled[k][a : a + n]
-                if first.setdefault(tuple(lines[k][i] for i in run), (k, a)) != (k, a):
-                    gone[k] |= set(run)
+                owner, place = first.setdefault(tuple(lines[k][i] for i in run), (k, a))
+                if (owner, place) != (k, a):
+                    gone[k] |= set(run) - set(filled[k][place : place + n] if owner == k else ())
             for i in filled[k]:
                 if len(lines[k][i].split()) >= long_line and first.setdefault(lines[k][i], (k, i)) != (k, i):
                     gone[k].add(i)
@@ -106,6 +107,12 @@ def test_a_long_line_is_a_run_by_itself(spark):
     assert got == {0: [], 1: [1], 2: [0], 3: [], 4: [0], 5: [], 6: [], 7: [], 8: []}
 
 
+def test_a_run_that_overlaps_itself_stays_once(spark):
+    texts = [(None, "z\nz\nz"), (1, "a\na\n\na"), (2, "b\nc\nb\nc\nb"), (3, "a\na\na")]
+    got = {r.doc_id: r.kept_text for r in remove_repeated_runs(table(spark, texts)).collect()}
+    assert got == {None: "z\nz", 1: "a\na\n", 2: "b\nc", 3: ""}
+
+
 def components(keys, linked):
     root = {k: k for k in keys}
 
