@@ -1,7 +1,8 @@
 """Toxicity scores from gradient-boosted trees over a few dense features of a text.
 
-Labelled rows teach three steps, each on its own share of them: a lexicon of word stems that mark toxic
-texts, trees over the features, and an isotonic curve that turns the trees' output into a probability.
+Labelled rows teach three steps: a lexicon of word stems that mark toxic texts, trees over the features, and an
+isotonic curve that turns the trees' output into a probability. The curve has its own share of the rows, which the
+other steps don't see, so that the trees are no surer there than on new texts.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def score_toxicity(
 
     lexicon = learn_lexicon(learned.where("fold < 2"))
     featured = stored(_with_features(learned, lexicon, ["doc_id", "fold", "toxic"]), "labelled-features")
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=seed).fit(featured.where("fold >= 1").coalesce(4))
+    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=seed).fit(featured.where("fold IN (1, 2)").coalesce(4))
     raw = vector_to_array("rawPrediction")[1].alias("raw")
     held = trees.transform(featured.where("fold = 3")).select(raw, F.col("toxic").cast("double").alias("toxic"))
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(held)

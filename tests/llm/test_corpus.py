@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -120,6 +121,19 @@ def test_toxic_texts_score_higher_on_held_out_rows(spark):
     assert {r.score for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_the_trees_leave_rows_for_the_curve(spark, monkeypatch):
+    fit, folds = GBTClassifier.fit, set()
+
+    def noting_fit(self, rows):
+        folds.update(r.fold for r in rows.select("fold").distinct().collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noting_fit)
+    docs = spark.createDataFrame([(k, f"{'You idiot' if k % 3 == 0 else 'Good'} day {k}") for k in range(200)], "doc_id bigint, text string")
+    score_toxicity(docs, docs.select("doc_id", F.expr("int(doc_id % 3 = 0)").alias("toxic")))
+    assert folds == {1, 2}  # the curve is fitted on fold 3
+
+
 def test_targets_stop_at_three_times_a_source():
     targets = capped_targets({"a": 10, "b": 100, "c": 90}, {"a": 3, "b": 1, "c": 1}, 200)
     assert targets == {"a": 30.0, "b": 85.0, "c": 85.0}
