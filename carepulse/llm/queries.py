@@ -16,6 +16,7 @@ from carepulse.llm.line_runs import remove_repeated_runs
 from carepulse.llm.mixing import mix_sources
 from carepulse.llm.passages import remove_repeated_passages
 from carepulse.llm.quality_rules import judge_quality
+from carepulse.llm.sharding import assign_shards
 from carepulse.llm.simhash import near_duplicates
 from carepulse.llm.toxicity import score_toxicity
 
@@ -80,3 +81,10 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each web page, laid out as shown."""
     return extract_text(_read(spark, data_dir, "pages"))
+
+
+def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in 40 shards of even size in bytes that keep equal texts together."""
+    laid = assign_shards(_read(spark, data_dir, "documents"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return laid.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
