@@ -103,7 +103,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     so_far = Window.partitionBy("content").orderBy("shard")
     spans = parts.withColumn("upto", F.sum("n").over(so_far)).groupBy("content").agg(F.array_sort(F.collect_list(F.struct("upto", "shard"))).alias("spans"))
     own = F.filter("spans", lambda span: span.upto > F.col("place"))[0]
-    linked = linked.join(spans.hint("merge"), "content").withColumn("shard", own.shard).drop("spans")
+    # Stored first, so that the join can deal a text with very many copies to many tasks.
+    linked = linked.join(stored(spans, "shard-spans").hint("merge"), "content").withColumn("shard", own.shard).drop("spans")
 
     placed = _dealt(single, _loads(parts, shards)).unionByName(linked)
     placed = placed.select("doc_id", F.col("bytes"), "text_crc32", "shard")
