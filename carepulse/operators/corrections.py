@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from carepulse.functions.labels import month_label
+from carepulse.functions.ordering import version_struct
 from carepulse.operators.summary import summarize_current
 from carepulse.operators.versions import latest_version
-from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY, VERSION_COLUMN
+from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY, SUMMARY_SCHEMA, VERSION_COLUMN
 
 
 def as_records(df: DataFrame, *more: str) -> DataFrame:
@@ -80,17 +82,98 @@ def changed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     return summary_changes(before, after)
 
 
+# What a summary group holds of one diagnosis code. Rows for the same group and code add up, so a change is a row as well.
+DETAIL_MEASURES = ("encounters", "priced", "cost")
+DETAIL_SCHEMA = StructType(
+    [
+        *SUMMARY_SCHEMA.fields[:3],
+        StructField("diagnosis_code", StringType()),
+        StructField("encounters", LongType()),
+        StructField("priced", LongType()),
+        StructField("cost", DecimalType(22, 2)),
+    ]
+)
+
+
+def _details(rows: DataFrame, sign: Column, *steps: str) -> DataFrame:
+    """Encounters, those with a cost, and their costs, by group and code; ``sign`` is 1 or -1 for each row."""
+    cost = F.coalesce(F.when(sign > 0, F.col("cost")).otherwise(-F.col("cost")), F.lit(0))
+    group = ["patient_id", "facility_id", month_label("encounter_date").alias("year_month"), "diagnosis_code"]
+    return rows.groupBy(*group, *steps).agg(
+        F.sum(sign).cast("bigint").alias("encounters"),
+        F.coalesce(F.sum(F.when(F.col("cost").isNotNull(), sign)), F.lit(0)).cast("bigint").alias("priced"),
+        F.sum(cost).cast("decimal(22,2)").alias("cost"),
+    )
+
+
+def summary_details(current: DataFrame) -> DataFrame:
+    """The summary of current versions, split by diagnosis code, in a form that can be added to."""
+    return _details(current, F.lit(1))
+
+
+def _measures(encounters: Column, priced: Column, cost: Column, codes: Column) -> list[Column]:
+    """Summary measures, null for a group without encounters."""
+    filled = encounters > 0
+    return [
+        F.when(filled, encounters).alias("total_encounters"),
+        F.when(priced > 0, cost).cast("decimal(22,2)").alias("total_cost"),
+        F.when(filled, codes).cast("bigint").alias("distinct_diagnosis_count"),
+    ]
+
+
+def summarize_details(details: DataFrame) -> DataFrame:
+    """The monthly summary that ``details``, one row per group and code, add up to."""
+    sums = details.groupBy(*SUMMARY_KEY).agg(
+        *[F.sum(m).alias(m) for m in DETAIL_MEASURES], F.count_if(F.col("diagnosis_code").isNotNull()).alias("codes")
+    )
+    return sums.select(*SUMMARY_KEY, *_measures(*[F.col(c) for c in (*DETAIL_MEASURES, "codes")]))
+
+
+def successive_versions(held: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each time that a step of ``changes`` gives an encounter another current version: ``v``, ``before`` and ``now``.
+
+    ``v`` numbers the steps. Versions are first combined by encounter and step, so an encounter has a row for each
+    step at most. ``before`` is null for a new encounter.
+    """
+    held = held.join(changes.select(ENCOUNTER_KEY).distinct(), ENCOUNTER_KEY, "left_semi").withColumn("v", F.lit(-1).cast("bigint"))
+    tops = as_records(held, "v").unionByName(as_records(changes, "v")).groupBy(ENCOUNTER_KEY, "v").agg(F.max(version_struct()).alias("top"))
+    in_order = Window.partitionBy(ENCOUNTER_KEY).orderBy("v")
+    standing = tops.withColumn("now", F.max("top").over(in_order)).withColumn("before", F.lag("now").over(in_order))
+    return standing.where((F.col("v") >= 0) & ~F.col("now").eqNullSafe(F.col("before"))).select("v", "before", "now")
+
+
+def detail_moves(versions: DataFrame) -> DataFrame:
+    """What each step takes from the group and code that an encounter leaves and adds to those that it enters."""
+    ends = [F.struct(F.col(c).alias("version"), F.lit(sign).alias("sign")) for c, sign in (("before", -1), ("now", 1))]
+    rows = versions.select("v", F.inline(F.array(*ends))).where("version IS NOT NULL").select("v", "sign", "version.*")
+    return _details(rows, F.col("sign"), "v")
+
+
+def groups_by_step(details: DataFrame, moves: DataFrame) -> DataFrame:
+    """Summary groups that ``moves`` touch, as they are after each step that touches them.
+
+    ``details`` hold these groups before the first step, in any number of rows. A group left empty has null for all measures.
+    """
+    d, m = details.alias("d"), moves.select(*SUMMARY_KEY).distinct().alias("m")
+    held = d.join(m, _key_match(d, m), "left_semi").groupBy(*SUMMARY_KEY, "diagnosis_code").agg(*[F.sum(c).alias(c) for c in DETAIL_MEASURES])
+    rows = held.withColumn("v", F.lit(-1).cast("bigint")).unionByName(moves.select(*held.columns, "v"))
+    of_code = Window.partitionBy(*SUMMARY_KEY, "diagnosis_code").orderBy("v")
+    after = F.sum("encounters").over(of_code)
+    appeared = (after > 0).cast("int") - (after - F.col("encounters") > 0).cast("int")
+    rows = rows.withColumn("codes", F.when(F.col("diagnosis_code").isNotNull(), appeared).otherwise(0))
+    steps = rows.groupBy(*SUMMARY_KEY, "v").agg(*[F.sum(c).alias(c) for c in (*DETAIL_MEASURES, "codes")])
+    so_far = Window.partitionBy(*SUMMARY_KEY).orderBy("v")
+    totals = steps.select(*SUMMARY_KEY, "v", *[F.sum(c).over(so_far).alias(c) for c in (*DETAIL_MEASURES, "codes")])
+    return totals.where("v >= 0").select(*SUMMARY_KEY, *_measures(*[F.col(c) for c in (*DETAIL_MEASURES, "codes")]), "v")
+
+
 def refreshed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Summary groups that an encounter leaves or enters once ``changes`` are merged into ``current``.
 
     Each has its new measures; a group left empty has null for all of them.
     """
-    old_rows, new_rows, untouched = merge_touched(current, changes)
-    affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
-    recomputed = summarize_current(_members(untouched.unionByName(as_records(new_rows)), affected)).alias("r")
-    a = affected.alias("a")
-    measures = [F.col(f"r.{c}") for c in SUMMARY_COLUMNS if c not in SUMMARY_KEY]
-    return a.join(recomputed, _key_match(a, recomputed), "left").select(*[F.col(f"a.{k}") for k in SUMMARY_KEY], *measures)
+    moves = detail_moves(successive_versions(current, changes.withColumn("v", F.lit(0).cast("bigint"))))
+    return groups_by_step(summary_details(current), moves).drop("v")
 
 
 def replace_groups(summary: DataFrame, groups: DataFrame) -> DataFrame:

@@ -1,31 +1,46 @@
 """Stored current-version table (and optionally the monthly summary) with a commit log.
 
-Layout under ``root``:
+Layout under ``root``, where each write of a table goes to a folder of its own, ``<table>/files=<name>``, and there into buckets:
 
-* ``current/v=<n>/``, ``summary/v=<n>/`` - whole tables, written at the start and by compaction
-* ``changes/v=<n>/`` - the correction rows that commit n merged
-* ``groups/v=<n>/`` - the summary groups that it changed, without measures if they are left empty
-* ``commits/`` - one row per commit: version, last batch number, version of the whole tables
+* ``current``, ``details``, ``summary`` - whole tables, written at the start and by compaction
+* ``changes`` - the correction rows that a commit merged
+* ``moves`` - what these took from and added to each summary group and diagnosis code
+* ``groups`` - the summary groups after each batch, without measures if they are left empty
+* ``commits`` - one row per commit: version, last batch, version and files of the whole tables, own files, buckets
 
-A commit writes only what changed, and its log row last. Readers merge the whole
-tables with the logged changes, so a job that dies mid-way leaves files that nobody
-reads; the rerun replaces them. Merging is idempotent, so a batch applied twice (a replay) changes nothing.
+A commit reads only the buckets of the encounters and groups that it touches, writes only what changed, and its log row last.
+Readers open only files that the log names. So a job that dies mid-way leaves files that nobody reads, whatever the next run does. Merging is idempotent, so a batch applied twice (a replay) changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+import uuid
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from carepulse.operators.corrections import as_records, refreshed_groups, replace_groups
-from carepulse.operators.summary import summarize_current
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from carepulse.operators.corrections import (
+    DETAIL_SCHEMA,
+    as_records,
+    detail_moves,
+    groups_by_step,
+    replace_groups,
+    successive_versions,
+    summarize_details,
+    summary_details,
+)
 from carepulse.operators.versions import latest_version
-from carepulse.schema import RAW_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA
+from carepulse.schema import ENCOUNTER_KEY, RAW_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA
+
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 10_000
+BATCHES_PER_WRITE = 1_000
+VERSION = StructField("v", LongType())
+BUCKET = StructField("bucket", IntegerType())
 
 
 @dataclass
@@ -33,39 +48,48 @@ class Commit:
     version: int
     last_batch: int | None  # none applied yet
     base: int  # the commit that last wrote whole tables
+    files: str
+    base_files: str
+    buckets: int
+
+
+LOG_COLUMNS = [f.name for f in fields(Commit)]
 
 
 class CurrentVersionStore:
     """Current-version encounter table kept up to date commit by commit."""
 
-    def __init__(self, spark: SparkSession, root: str, keep_summary: bool = False, compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, root: str, keep_summary: bool = False, compact_after: int = 50, buckets: int | None = None
+    ):
         self.spark = spark
         self.root = root
         self.keep_summary = keep_summary
         self.compact_after = compact_after
+        self.buckets = buckets  # of a new store; by default one for each million rows
         self._last: Commit | None = None
 
     # ------------------------------------------------------------ log
 
-    def last_commit(self) -> Commit | None:
-        """The newest logged commit; read once per store object, then kept up to date by its own commits."""
-        if self._last is None:
-            log = self._read("commits")
-            row = None if log is None else log.orderBy(F.desc("v")).first()
-            self._last = None if row is None else Commit(row["v"], row["last_batch"], row["base"])
-        return self._last
-
-    def _read(self, table: str) -> DataFrame | None:
+    def _log_rows(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(os.path.join(self.root, table))
+            return self.spark.read.parquet(os.path.join(self.root, "commits"))
         except AnalysisException as exc:
             if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
+    def last_commit(self) -> Commit | None:
+        """The newest logged commit; read once per store object, then kept up to date by its own commits."""
+        if self._last is None:
+            log = self._log_rows()
+            row = None if log is None else log.select(LOG_COLUMNS).orderBy(F.desc("version")).first()
+            self._last = None if row is None else Commit(*row)
+        return self._last
+
     def _log(self, commits: list[Commit]) -> None:
-        rows = [(c.version, c.last_batch, c.base) for c in commits]
-        log = self.spark.createDataFrame(rows, "v bigint, last_batch bigint, base bigint").coalesce(1)
+        kinds = "version bigint, last_batch bigint, base bigint, files string, base_files string, buckets int"
+        log = self.spark.createDataFrame([astuple(c) for c in commits], kinds).coalesce(1)
         log.write.parquet(os.path.join(self.root, "commits"), mode="append")
         self._last = commits[-1]
 
@@ -77,28 +101,47 @@ class CurrentVersionStore:
 
     # ------------------------------------------------------------ tables
 
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, f"v={version}")
+    def _write(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
+        """Store ``df`` by bucket, each in one file, and read it back."""
+        rows = df.withColumn("bucket", bucket).repartition("bucket")
+        rows.write.partitionBy("bucket").parquet(os.path.join(self.root, table, f"files={files}"))
+        return self._read(table, df.schema, [files])
+
+    def _read(self, table: str, schema: StructType, files: list[str]) -> DataFrame:
+        """What these writes hold of ``table``, with the ``bucket``."""
+        base = os.path.join(self.root, table)
+        stored = self.spark.read.schema(StructType([*schema.fields, BUCKET])).option("basePath", base)
+        return stored.parquet(*[os.path.join(base, f"files={name}") for name in files]).select(*schema.names, "bucket")
 
-    def _changes(self, table: str, schema: StructType, commit: Commit) -> DataFrame | None:
-        """Rows that commits after the base one have added to ``table``, with their version ``v``."""
+    def _bucket(self, keys: tuple[str, ...], buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+    def _whole(self, table: str, schema: StructType) -> DataFrame:
+        return self._read(table, schema, [self._committed().base_files])
+
+    def _since(self, table: str, schema: StructType) -> DataFrame | None:
+        """Rows that commits after the last whole tables have added to ``table``; at most ``compact_after`` folders."""
+        commit = self._committed()
         if commit.version == commit.base:
             return None
-        stored = self.spark.read.schema(StructType([*schema.fields, StructField("v", LongType())]))
-        return stored.parquet(os.path.join(self.root, table)).where(F.col("v").between(commit.base + 1, commit.version))
+        files = self._log_rows().where(F.col("version") > commit.base).select("files").distinct().collect()
+        return self._read(table, schema, [f.files for f in files])
+
+    def _held(self, whole: str, since: str, schema: StructType, only: Column | None = None) -> DataFrame:
+        """A whole table with what came since, of the buckets ``only``."""
+        rows, more = self._whole(whole, schema), self._since(since, schema)
+        rows = rows if more is None else rows.unionByName(more)
+        return (rows if only is None else rows.where(only)).drop("bucket")
 
     def current(self) -> DataFrame:
         """The current version of every encounter."""
-        commit = self._committed()
-        base = self.spark.read.schema(RAW_SCHEMA).parquet(self._path("current", commit.base))
-        changes = self._changes("changes", RAW_SCHEMA, commit)
-        return base if changes is None else latest_version(base.unionByName(as_records(changes)))
+        rows = self._held("current", "changes", RAW_SCHEMA)
+        return rows if self._committed().version == self._committed().base else latest_version(rows)
 
     def summary(self) -> DataFrame:
         """The monthly summary of the current versions."""
-        commit = self._committed()
-        base = self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._path("summary", commit.base))
-        groups = self._changes("groups", SUMMARY_SCHEMA, commit)
+        base = self._whole("summary", SUMMARY_SCHEMA).drop("bucket")
+        groups = self._since("groups", StructType([*SUMMARY_SCHEMA.fields, VERSION]))
         if groups is None:
             return base
         newest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("v"))
@@ -106,18 +149,21 @@ class CurrentVersionStore:
 
     # ------------------------------------------------------------ commits
 
-    def _write_base(self, version: int, current: DataFrame, summary: DataFrame | None) -> None:
-        current.write.mode("overwrite").parquet(self._path("current", version))
+    def _write_whole(self, current: DataFrame, buckets: int) -> str:
+        files = uuid.uuid4().hex
+        stored = self._write(current, files, "current", self._bucket((ENCOUNTER_KEY,), buckets))
         if self.keep_summary:
-            if summary is None:
-                summary = summarize_current(self.spark.read.schema(RAW_SCHEMA).parquet(self._path("current", version)))
-            summary.write.mode("overwrite").parquet(self._path("summary", version))
+            by_group = self._bucket(SUMMARY_KEY, buckets)
+            details = self._write(summary_details(stored), files, "details", by_group)
+            self._write(summarize_details(details), files, "summary", by_group)
+        return files
 
     def initialize(self, raw: DataFrame) -> Commit:
         """Commit version 0 from raw rows, unless a commit exists already."""
         if self.last_commit() is None:
-            self._write_base(0, latest_version(as_records(raw)), None)
-            self._log([Commit(0, None, 0)])
+            buckets = self.buckets or min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
+            files = self._write_whole(latest_version(as_records(raw)), buckets)
+            self._log([Commit(0, None, 0, files, files, buckets)])
         return self._committed()
 
     def apply(self, changes: DataFrame, last_batch: int) -> Commit:
@@ -127,53 +173,59 @@ class CurrentVersionStore:
     def apply_batches(self, changes: DataFrame, batches: list[int]) -> list[Commit]:
         """Merge ``changes`` as one commit for each of ``batches``, in this order, written together.
 
-        With one batch all rows belong to it; otherwise ``batch_no`` says to which.
+        With one batch all rows belong to it; otherwise ``batch_no`` says to which. The summary groups that
+        encounters leave or enter are worked out batch by batch, from the same reading of the stored tables.
         """
         before = self._committed()
-        versions = {batch: before.version + 1 + k for k, batch in enumerate(batches)}
-        last = before.last_batch
-        commits = []
-        for batch, version in versions.items():
+        files = uuid.uuid4().hex
+        commits, last = [], before.last_batch
+        for k, batch in enumerate(batches, start=1):
             last = batch if last is None else max(last, batch)
-            commits.append(Commit(version, last, before.base))
-        top = commits[-1].version
-        version = F.lit(top)
-        if len(batches) > 1:
-            version = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])[F.col("batch_no").cast("int")]
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        rows = as_records(changes.withColumn("v", version), "v")
-        rows.write.mode("overwrite").options(**dynamic).partitionBy("v").parquet(os.path.join(self.root, "changes"))
+            commits.append(Commit(before.version + k, last, before.base, files, before.base_files, before.buckets))
+        first = before.version + 1
+        step = F.lit(first) if len(batches) == 1 else F.array_position(F.lit(batches).cast("array<int>"), F.col("batch_no")) + F.lit(first - 1)
+        numbered = as_records(changes.withColumn("v", step.cast("bigint")), "v")
+        rows = self._write(numbered, files, "changes", self._bucket((ENCOUNTER_KEY,), before.buckets))
         if self.keep_summary:
-            groups = refreshed_groups(self.current(), changes).withColumn("v", F.lit(top))
-            groups.write.mode("overwrite").options(**dynamic).partitionBy("v").parquet(os.path.join(self.root, "groups"))
+            self._refresh(rows, files, before.buckets)
         self._log(commits)
-        if top - before.base >= self.compact_after:
+        if commits[-1].version - before.base >= self.compact_after:
             self.compact()
         return commits
 
+    def _refresh(self, changes: DataFrame, files: str, buckets: int) -> None:
+        """Store how ``changes`` move encounters between summary groups, and these groups after each batch."""
+
+        def touched(rows: DataFrame) -> Column:
+            return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
+
+        by_group = self._bucket(SUMMARY_KEY, buckets)
+        held = self._held("current", "changes", RAW_SCHEMA, touched(changes))
+        moves = detail_moves(successive_versions(held, changes))
+        moves = self._write(moves, files, "moves", by_group)
+        details = self._held("details", "moves", DETAIL_SCHEMA, touched(moves))
+        self._write(groups_by_step(details, moves), files, "groups", by_group)
+
     def compact(self) -> Commit:
         """Write whole tables again, so that reading needs no changes from before."""
         commit = self._committed()
         version = commit.version + 1
-        self._write_base(version, self.current(), self.summary() if self.keep_summary else None)
-        self._log([Commit(version, commit.last_batch, version)])
+        files = self._write_whole(self.current(), commit.buckets)
+        self._log([Commit(version, commit.last_batch, version, files, files, commit.buckets)])
         return self._committed()
 
 
-def apply_correction_batches(
-    store: CurrentVersionStore, corrections: DataFrame, batches_per_write: int | None = None
-) -> list[Commit]:
+def apply_correction_batches(store: CurrentVersionStore, corrections: DataFrame, batches_per_write: int = BATCHES_PER_WRITE) -> list[Commit]:
     """Apply every batch after the last committed one, in batch order, with a commit for each.
 
-    ``batches_per_write`` batches, by default all, are written in one job. The result is the same either way, because
+    ``batches_per_write`` batches are written in one job. The result is the same with any number, because
     merging does not depend on order. A restart resumes after the last committed batch.
     """
-    last = store.last_commit()
-    pending = corrections if last is None or last.last_batch is None else corrections.where(F.col("batch_no") > last.last_batch)
-    numbers = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
-    size = batches_per_write or max(1, len(numbers))
-    commits = []
-    for start in range(0, len(numbers), size):
-        group = numbers[start : start + size]
-        commits += store.apply_batches(pending.where(F.col("batch_no").between(group[0], group[-1])), group)
-    return commits
+    commits: list[Commit] = []
+    while True:
+        last = store.last_commit()
+        pending = corrections if last is None or last.last_batch is None else corrections.where(F.col("batch_no") > last.last_batch)
+        numbers = [r[0] for r in pending.select("batch_no").distinct().orderBy("batch_no").limit(batches_per_write).collect()]
+        if not numbers:
+            return commits
+        commits += store.apply_batches(pending.where(F.col("batch_no") <= numbers[-1]), numbers)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from builders import corrections, raw
 
 from carepulse.operators import corrections as K
@@ -70,7 +71,7 @@ def test_commit_writes_only_what_changed_and_compaction_keeps_rows(spark):
     fix = corrections(spark, [("E001", "P9", "F1", "2025-05-01", "A01", 3, "2026-01-01 00:00:00", 0)])
     assert [c.last_batch for c in apply_correction_batches(store, fix)] == [0]
     assert apply_correction_batches(store, fix) == []
-    assert spark.read.parquet(f"{root}/changes").count() == 1
+    assert spark.read.parquet(f"{root}/changes/files={store.last_commit().files}").count() == 1
     before = rows_of(store.current()), rows_of(store.summary())
     store.compact()
     fresh = CurrentVersionStore(spark, root, keep_summary=True)
@@ -78,6 +79,66 @@ def test_commit_writes_only_what_changed_and_compaction_keeps_rows(spark):
     assert before[1] == rows_of(monthly_summary(base.unionByName(K.as_records(fix))))
 
 
+def test_a_dead_commit_leaves_no_trace(spark, monkeypatch):
+    """The first run moves an encounter from A to B and dies before its log row; the next also has a batch that moves it on to C."""
+    base = raw(spark, [("E1", "A", "F1", "2025-01-10", "A01", 5, "2025-01-11 00:00:00"), ("E2", "B", "F1", "2025-01-10", "A01", 7, "2025-01-11 00:00:00")])
+    fixes = corrections(
+        spark,
+        [
+            ("E1", "B", "F1", "2025-01-10", "A01", 5, "2025-02-01 00:00:00", 1),
+            ("E1", "C", "F1", "2025-01-10", "A01", 5, "2025-03-01 00:00:00", 2),
+        ],
+    )
+    root = new_run_dir(spark, "test-crash")
+    CurrentVersionStore(spark, root, keep_summary=True).initialize(base)
+    dying = CurrentVersionStore(spark, root, keep_summary=True)
+    monkeypatch.setattr(dying, "_log", lambda commits: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        apply_correction_batches(dying, fixes.where("batch_no = 1"))
+    with pytest.raises(ZeroDivisionError):
+        dying.compact()
+    store = CurrentVersionStore(spark, root, keep_summary=True)
+    assert rows_of(store.summary()) == rows_of(monthly_summary(base))
+    apply_correction_batches(store, fixes)
+    assert rows_of(store.summary()) == rows_of(monthly_summary(base.unionByName(K.as_records(fixes))))
+    assert {r.patient_id: r.total_encounters for r in store.summary().collect()} == {"B": 1, "C": 1}
+
+
+def test_groups_are_refreshed_batch_by_batch(spark):
+    base, fixes = raw(spark, random_versions(31, 120)), corrections(spark, random_versions(32, 90, batches=6))
+    root = new_run_dir(spark, "test-steps")
+    store = CurrentVersionStore(spark, root, keep_summary=True, buckets=3)
+    store.initialize(base)
+    commits = apply_correction_batches(store, fixes)
+    groups = spark.read.parquet(f"{root}/groups/files={commits[-1].files}")
+    before = monthly_summary(base)
+    for commit in commits:
+        merged = base.unionByName(K.as_records(fixes.where(fixes.batch_no <= commit.last_batch)))
+        before = spark.createDataFrame(K.replace_groups(before, groups.where(groups.v == commit.version)).collect(), before.schema)
+        assert rows_of(before) == rows_of(monthly_summary(merged))
+    assert rows_of(store.summary()) == rows_of(before)
+
+
+def test_a_small_commit_reads_few_buckets(spark, monkeypatch):
+    root = new_run_dir(spark, "test-pruned")
+    store = CurrentVersionStore(spark, root, keep_summary=True, buckets=16)
+    store.initialize(raw(spark, random_versions(41, 900)))
+    read, held = [], store._held
+
+    def noting(whole, since, schema, only=None):
+        read.append((whole, held(whole, since, schema, only)))
+        return read[-1][1]
+
+    monkeypatch.setattr(store, "_held", noting)
+    fix = corrections(spark, [("E001", "P1", "F1", "2025-05-01", "A01", 3, "2026-01-01 00:00:00", 1)])
+    apply_correction_batches(store, fix)
+    plans = {whole: rows._jdf.queryExecution().executedPlan().toString() for whole, rows in read}
+    assert set(plans) == {"current", "details"} and all("PartitionFilters: [" in p and "bucket" in p for p in plans.values())
+    stored = {whole: spark.read.parquet(f"{root}/{whole}") for whole in plans}
+    for whole, rows in read:
+        assert 0 < rows.count() < stored[whole].count() / 4
+
+
 def test_stream_with_a_new_checkpoint_merges_into_an_old_store(spark):
     root = new_run_dir(spark, "test-stream")
     store = CurrentVersionStore(spark, f"{root}/store")
