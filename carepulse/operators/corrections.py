@@ -155,8 +155,10 @@ def groups_by_step(details: DataFrame, moves: DataFrame) -> DataFrame:
     ``details`` hold these groups before the first step, in any number of rows. A group left empty has null for all measures.
     """
     d, m = details.alias("d"), moves.select(*SUMMARY_KEY).distinct().alias("m")
-    held = d.join(m, _key_match(d, m), "left_semi").groupBy(*SUMMARY_KEY, "diagnosis_code").agg(*[F.sum(c).alias(c) for c in DETAIL_MEASURES])
-    rows = held.withColumn("v", F.lit(-1).cast("bigint")).unionByName(moves.select(*held.columns, "v"))
+    held = d.join(m, _key_match(d, m), "left_semi").withColumn("v", F.lit(-1).cast("bigint"))
+    # Dealt by group once, which is all that the steps below need.
+    rows = held.unionByName(moves.select(*held.columns)).repartition(*SUMMARY_KEY)
+    rows = rows.groupBy(*SUMMARY_KEY, "diagnosis_code", "v").agg(*[F.sum(c).alias(c) for c in DETAIL_MEASURES])
     of_code = Window.partitionBy(*SUMMARY_KEY, "diagnosis_code").orderBy("v")
     after = F.sum("encounters").over(of_code)
     appeared = (after > 0).cast("int") - (after - F.col("encounters") > 0).cast("int")

@@ -36,7 +36,7 @@ from carepulse.operators.corrections import (
 from carepulse.operators.versions import latest_version
 from carepulse.schema import ENCOUNTER_KEY, RAW_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 10_000
 BATCHES_PER_WRITE = 1_000
 VERSION = StructField("v", LongType())
@@ -66,7 +66,7 @@ class CurrentVersionStore:
         self.root = root
         self.keep_summary = keep_summary
         self.compact_after = compact_after
-        self.buckets = buckets  # of a new store; by default one for each million rows
+        self._buckets = buckets  # of a new store, by default one for each 50,000 rows; then those of the log
         self._last: Commit | None = None
 
     # ------------------------------------------------------------ log
@@ -84,7 +84,9 @@ class CurrentVersionStore:
         if self._last is None:
             log = self._log_rows()
             row = None if log is None else log.select(LOG_COLUMNS).orderBy(F.desc("version")).first()
-            self._last = None if row is None else Commit(*row)
+            if row is not None:
+                self._last = Commit(*row)
+                self._buckets = row["buckets"]
         return self._last
 
     def _log(self, commits: list[Commit]) -> None:
@@ -102,8 +104,10 @@ class CurrentVersionStore:
     # ------------------------------------------------------------ tables
 
     def _write(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
-        """Store ``df`` by bucket, each in one file, and read it back."""
-        rows = df.withColumn("bucket", bucket).repartition("bucket")
+        """Store ``df`` by bucket and read it back. Few buckets are written by several tasks each."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod(F.xxhash64(df.columns[0], F.lit(table)), F.lit(max(1, tasks // self._buckets)))
+        rows = df.withColumn("bucket", bucket).repartition("bucket", share)
         rows.write.partitionBy("bucket").parquet(os.path.join(self.root, table, f"files={files}"))
         return self._read(table, df.schema, [files])
 
@@ -113,8 +117,8 @@ class CurrentVersionStore:
         stored = self.spark.read.schema(StructType([*schema.fields, BUCKET])).option("basePath", base)
         return stored.parquet(*[os.path.join(base, f"files={name}") for name in files]).select(*schema.names, "bucket")
 
-    def _bucket(self, keys: tuple[str, ...], buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    def _bucket(self, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._buckets)).cast("int")
 
     def _whole(self, table: str, schema: StructType) -> DataFrame:
         return self._read(table, schema, [self._committed().base_files])
@@ -149,11 +153,11 @@ class CurrentVersionStore:
 
     # ------------------------------------------------------------ commits
 
-    def _write_whole(self, current: DataFrame, buckets: int) -> str:
+    def _write_whole(self, current: DataFrame) -> str:
         files = uuid.uuid4().hex
-        stored = self._write(current, files, "current", self._bucket((ENCOUNTER_KEY,), buckets))
+        stored = self._write(current, files, "current", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
-            by_group = self._bucket(SUMMARY_KEY, buckets)
+            by_group = self._bucket(*SUMMARY_KEY)
             details = self._write(summary_details(stored), files, "details", by_group)
             self._write(summarize_details(details), files, "summary", by_group)
         return files
@@ -161,9 +165,9 @@ class CurrentVersionStore:
     def initialize(self, raw: DataFrame) -> Commit:
         """Commit version 0 from raw rows, unless a commit exists already."""
         if self.last_commit() is None:
-            buckets = self.buckets or min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
-            files = self._write_whole(latest_version(as_records(raw)), buckets)
-            self._log([Commit(0, None, 0, files, files, buckets)])
+            self._buckets = self._buckets or min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
+            files = self._write_whole(latest_version(as_records(raw)))
+            self._log([Commit(0, None, 0, files, files, self._buckets)])
         return self._committed()
 
     def apply(self, changes: DataFrame, last_batch: int) -> Commit:
@@ -185,21 +189,21 @@ class CurrentVersionStore:
         first = before.version + 1
         step = F.lit(first) if len(batches) == 1 else F.array_position(F.lit(batches).cast("array<int>"), F.col("batch_no")) + F.lit(first - 1)
         numbered = as_records(changes.withColumn("v", step.cast("bigint")), "v")
-        rows = self._write(numbered, files, "changes", self._bucket((ENCOUNTER_KEY,), before.buckets))
+        rows = self._write(numbered, files, "changes", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
-            self._refresh(rows, files, before.buckets)
+            self._refresh(rows, files)
         self._log(commits)
         if commits[-1].version - before.base >= self.compact_after:
             self.compact()
         return commits
 
-    def _refresh(self, changes: DataFrame, files: str, buckets: int) -> None:
+    def _refresh(self, changes: DataFrame, files: str) -> None:
         """Store how ``changes`` move encounters between summary groups, and these groups after each batch."""
 
         def touched(rows: DataFrame) -> Column:
             return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
 
-        by_group = self._bucket(SUMMARY_KEY, buckets)
+        by_group = self._bucket(*SUMMARY_KEY)
         held = self._held("current", "changes", RAW_SCHEMA, touched(changes))
         moves = detail_moves(successive_versions(held, changes))
         moves = self._write(moves, files, "moves", by_group)
@@ -210,7 +214,7 @@ class CurrentVersionStore:
         """Write whole tables again, so that reading needs no changes from before."""
         commit = self._committed()
         version = commit.version + 1
-        files = self._write_whole(self.current(), commit.buckets)
+        files = self._write_whole(self.current())
         self._log([Commit(version, commit.last_batch, version, files, files, commit.buckets)])
         return self._committed()
 
