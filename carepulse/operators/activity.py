@@ -10,6 +10,7 @@ from carepulse.schema import SUMMARY_KEY
 from carepulse.sources.storage import shared_root
 
 RETURN_DAYS = 30
+CARE_MONTHS = 12
 BASELINE_MONTHS = 12
 
 
@@ -97,3 +98,37 @@ def high_count_review(current: DataFrame, percentile: float = 0.99) -> DataFrame
     return high.join(active, "patient_id", "left").select(
         *SUMMARY_KEY, "total_encounters", "visit_days", "possible_duplicates", "negative_encounters", "active_months"
     )
+
+
+def active_patients(current: DataFrame, months: int = CARE_MONTHS) -> DataFrame:
+    """Per facility and month: patients with a visit there in the last ``months`` months, and who joined, came back or lapsed.
+
+    A patient's months at a facility give the few months in which they join, lapse and come back. Running
+    totals over these changes are the active patients, so nothing is repeated for each month of care.
+    """
+    number = F.year("encounter_date") * 12 + F.month("encounter_date") - 1
+    visits = current.where("patient_id IS NOT NULL AND facility_id IS NOT NULL AND encounter_date IS NOT NULL")
+    visits = _computed_once(visits.groupBy("facility_id", "patient_id", number.alias("month")).agg(F.lit(1).alias("one")).drop("one"))
+    latest = visits.agg(F.max("month")).scalar()
+    in_order = Window.partitionBy("facility_id", "patient_id").orderBy("month")
+    after = visits.withColumns({"last": F.lag("month").over(in_order), "next": F.lead("month").over(in_order)})
+    lapses = F.col("next").isNull() | (F.col("next") > F.col("month") + months)
+    kinds = {
+        "new_patients": F.when(F.col("last").isNull(), F.col("month")),
+        "returned_patients": F.when(F.col("month") > F.col("last") + months, F.col("month")),
+        "lapsed_patients": F.when(lapses, F.col("month") + months),
+    }
+    events = F.array(*[F.struct(month.alias("month"), *[F.lit(int(k == kind)).alias(k) for k in kinds]) for kind, month in kinds.items()])
+    changes = after.select("facility_id", F.inline(events)).where(F.col("month") <= latest)
+    monthly = changes.groupBy("facility_id", "month").agg(*[F.sum(k).alias(k) for k in kinds])
+
+    # From here on there is at most one row per facility and month.
+    by_month = Window.partitionBy("facility_id").orderBy("month")
+    balance = F.col("new_patients") + F.col("returned_patients") - F.col("lapsed_patients")
+    monthly = monthly.withColumns({"active_patients": F.sum(balance).over(by_month), "until": F.coalesce(F.lead("month").over(by_month) - 1, latest)})
+    filled = monthly.withColumn("shown", F.explode(F.sequence("month", "until")))
+    changed = F.col("shown") == F.col("month")
+    counts = [F.when(changed, F.col(k)).otherwise(0).alias(k) for k in kinds]
+    label = F.format_string("%04d-%02d", F.floor(F.col("shown") / 12), F.col("shown") % 12 + 1)
+    rows = filled.select("facility_id", label.alias("year_month"), "active_patients", *counts)
+    return rows.where("active_patients > 0 OR lapsed_patients > 0")

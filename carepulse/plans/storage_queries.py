@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators.quality import quality_flagged
 from carepulse.operators.summary import monthly_summary
-from carepulse.schema import FLAGGED_SCHEMA, RAW_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from carepulse.schema import FLAGGED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from carepulse.sources import generator as G
 from carepulse.sources import raw_table as RT
 from carepulse.sources import sinks
@@ -77,8 +77,26 @@ def checked_load(spark: SparkSession, load: DataFrame, folder: str) -> tuple[Dat
 
 
 def raw_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed raw table after a load that is refused if it breaks any constraint."""
-    return checked_load(spark, read_encounters(spark, data_dir), new_run_dir(spark, "raw-append"))[0]
+    """The typed raw table after two loads, each taken whole or not at all.
+
+    The first has the rows that break no constraint, the second all rows; it is refused if any of them breaks one.
+    """
+    folder = new_run_dir(spark, "raw-append")
+    table = _table_name("raw_checked")
+    RT.create_raw_table(spark, table, os.path.join(folder, "raw"))
+    raw = read_encounters(spark, data_dir)
+    for name, load in (("sound", RT.sound_rows(raw)), ("all", raw)):
+        result = RT.append_checked(load, table)
+        if not result.appended:
+            result.violations.write.parquet(os.path.join(folder, f"violations-{name}"))
+    return spark.table(table).select(*RAW_COLUMNS)
+
+
+def patient_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table so that reads of one patient or of one month skip most of it, and read it back."""
+    path = os.path.join(new_run_dir(spark, "patient-date"), "raw")
+    sinks.write_by_patient_and_date(read_encounters(spark, data_dir), path)
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def raw_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +143,12 @@ RAW_SCHEMA_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 
 STORED_RAW_ROWS_SQL = "SELECT * FROM encounters"
 
-RAW_TABLE_APPEND_SQL = f"""SELECT * FROM encounters
-WHERE NOT EXISTS (SELECT 1 FROM ({RAW_SCHEMA_VIOLATIONS_SQL}))"""
+RAW_TABLE_APPEND_SQL = f"""WITH broken AS ({RAW_SCHEMA_VIOLATIONS_SQL}),
+sound AS (
+    SELECT * FROM encounters WHERE COLUMNS(*) IS NOT NULL
+      AND length(encounter_id) <= 20 AND length(patient_id) <= 20 AND length(facility_id) <= 20 AND length(diagnosis_code) <= 10
+)
+SELECT * FROM sound UNION ALL SELECT * FROM encounters WHERE NOT EXISTS (SELECT 1 FROM broken)"""
 
 INTEGER_RANGE_SQL = "SELECT row_number() OVER ()::BIGINT AS i FROM encounters"
 

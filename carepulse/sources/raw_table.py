@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,25 @@ def create_raw_table(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{path}'")
 
 
+def _breaches(df: DataFrame) -> Column:
+    """The rules that a row breaks, as an array of ``column_name`` and ``rule``."""
+    limits = dict(RAW_TEXT_LIMITS)
+
+    def breach(name: str, rule: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"))
+
+    hits = []
+    declared_cost = T.DecimalType(12, 2)
+    if df.schema["cost"].dataType != declared_cost:
+        unfit = F.col("cost").isNotNull() & F.col("cost").try_cast(declared_cost).isNull()
+        hits.append(F.when(unfit, breach("cost", "out_of_range")))
+    for name in RAW_COLUMNS:
+        hits.append(F.when(F.col(name).isNull(), breach(name, "null")))
+        if name in limits:
+            hits.append(F.when(F.length(name) > limits[name], breach(name, "too_long")))
+    return F.array_compact(F.array(*hits))
+
+
 def schema_violations(df: DataFrame) -> DataFrame:
     """One row per row and broken rule: encounter_id, updated_at, column_name, rule.
 
@@ -33,26 +52,12 @@ def schema_violations(df: DataFrame) -> DataFrame:
     column is wider than the declared ``decimal(12,2)`` (text, a wider
     decimal) is also checked for ``out_of_range`` costs that would not fit.
     """
-    limits = dict(RAW_TEXT_LIMITS)
-    hits = []
-    declared_cost = T.DecimalType(12, 2)
-    if df.schema["cost"].dataType != declared_cost:
-        hits.append(
-            F.when(
-                F.col("cost").isNotNull() & F.col("cost").try_cast(declared_cost).isNull(),
-                F.struct(F.lit("cost").alias("column_name"), F.lit("out_of_range").alias("rule")),
-            )
-        )
-    for name in RAW_COLUMNS:
-        hits.append(F.when(F.col(name).isNull(), F.struct(F.lit(name).alias("column_name"), F.lit("null").alias("rule"))))
-        if name in limits:
-            hits.append(
-                F.when(
-                    F.length(name) > limits[name],
-                    F.struct(F.lit(name).alias("column_name"), F.lit("too_long").alias("rule")),
-                )
-            )
-    return df.select("encounter_id", "updated_at", F.inline(F.array_compact(F.array(*hits))))
+    return df.select("encounter_id", "updated_at", F.inline(_breaches(df)))
+
+
+def sound_rows(df: DataFrame) -> DataFrame:
+    """The rows that break no rule of :func:`schema_violations`."""
+    return df.where(F.size(_breaches(df)) == 0)
 
 
 @dataclass

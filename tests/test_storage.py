@@ -1,10 +1,12 @@
 """Stored tables and published files: round trips, layouts, checked loads, JDBC."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from builders import raw, summaries
+from builders import d, raw, summaries
 
 from carepulse.operators.quality import quality_flagged
 from carepulse.operators.summary import monthly_summary
@@ -150,3 +152,30 @@ def test_refused_load_stores_its_violations(spark):
     table, violations = checked_load(spark, bad, new_run_dir(spark, "test-refused"))
     assert table.count() == 0
     assert [(r["column_name"], r["rule"]) for r in violations.collect()] == [("patient_id", "null")]
+
+
+def test_reads_of_one_patient_or_one_month_skip_most_files(spark):
+    days = [f"202{y}-{m:02}-1{d}" for y in (3, 4) for m in range(1, 13) for d in (0, 5)]
+    rows = [(f"E{p}-{k}", f"P{p:03}", f"F{p % 7}", day, "A01", 5, "2025-01-01 00:00:00") for p in range(100) for k, day in enumerate(days)]
+    rows += [(f"H{k}", "P050", f"F{k % 9}", days[k % len(days)], "A01", 5, "2025-01-01 00:00:00") for k in range(2000)]  # a hot patient
+    rows += [("N1", None, None, None, None, None, "2025-01-01 00:00:00")] * 2
+    path = f"{new_run_dir(spark, 'test-grid')}/raw"
+    table = raw(spark, rows)
+    sinks.write_by_patient_and_date(table, path)
+    stored = spark.read.parquet(path)
+    assert stored.exceptAll(table).isEmpty() and stored.count() == len(rows)
+
+    def groups_read(column, low, high):
+        """Row groups whose least and greatest values admit the range, and all row groups."""
+        found, every = 0, 0
+        for name in glob.glob(f"{path}/*.parquet"):
+            meta = pq.ParquetFile(name).metadata
+            at = meta.schema.names.index(column)
+            for k in range(meta.num_row_groups):
+                limits = meta.row_group(k).column(at).statistics
+                every += 1
+                found += limits.has_min_max and limits.min <= high and limits.max >= low
+        return found / every
+
+    assert groups_read("patient_id", "P007", "P007") < 0.15
+    assert groups_read("encounter_date", d("2024-03-01"), d("2024-03-31")) < 0.2
