@@ -8,6 +8,7 @@ good then weighs its votes by that.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,18 @@ from carepulse.llm.words import WordHashes, covered, split_words, window_hashes
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ASCII = re.compile(r"[\x00-\x7f]+")
+EXCLAMATIONS = "!！"
+STOPS = ".?!。？！।॥؟۔։።"  # what ends a sentence, in several scripts
+LEAST_LETTERS = 20  # below it, nothing is said about the share of capitals or marks
 REPEAT_WINDOW = 5
 TRAITS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_exclamations", "n_stops")
 
 # Trait, the value up to which it speaks for a good text, and the one from which it speaks for a bad one.
 RULES: dict[str, tuple[str, float, float]] = {
     "symbols": ("n_symbols / n_words", 0.03, 0.1),
-    "marks_in_text": ("(n_symbols + n_exclamations + n_stops) / n_letters", 0.06, 0.1),
+    # Some scripts need few letters for a word, so a word counts as four at least.
+    "marks_in_text": ("(n_symbols + n_exclamations + n_stops) / greatest(n_letters, 4 * n_words)", 0.06, 0.1),
     "repeated_lines": ("n_dup_lines / n_lines", 0.05, 0.3),
     "repeated_words": ("n_repeat_words / n_words", 0.05, 0.2),
     "capitals": ("n_capitals / n_letters", 0.12, 0.3),
@@ -40,6 +46,18 @@ GOOD, BAD, NO_VOTE = 0, 1, 2
 BELIEF = ((0.8, 0.001, 0.199), (0.5, 0.25, 0.25))
 
 
+def letters_and_capitals(text: str) -> tuple[int, int]:
+    """Letters and capitals of any script. Those of ASCII are counted in bulk."""
+    data = text.encode("utf-8")
+    capitals = len(data) - len(data.translate(None, CAPITALS))
+    letters = capitals + len(data) - len(data.translate(None, CAPITALS.lower()))
+    if len(data) > len(text):
+        others = ASCII.sub("", text)
+        letters += sum(map(str.isalpha, others))
+        capitals += sum(map(str.isupper, others))
+    return letters, capitals
+
+
 def text_traits(text: str | None, cache: WordHashes) -> tuple[int, ...]:
     """The values of ``TRAITS`` for a text; all 0 for null."""
     text = text or ""
@@ -48,8 +66,6 @@ def text_traits(text: str | None, cache: WordHashes) -> tuple[int, ...]:
     windows = window_hashes(cache.of(words), REPEAT_WINDOW)
     _, at, times = np.unique(windows, return_inverse=True, return_counts=True)
     again = np.flatnonzero(times[at] > 1) if len(windows) else np.empty(0, np.int64)
-    data = text.encode("utf-8")
-    capitals = len(data) - len(data.translate(None, CAPITALS))
     return (
         len(words),
         len(text) - sum(map(text.count, " \t\n\r\x0b\x0c")),
@@ -57,10 +73,9 @@ def text_traits(text: str | None, cache: WordHashes) -> tuple[int, ...]:
         len(lines) - len(set(lines)),
         int(covered(again, REPEAT_WINDOW, len(words)).sum()) if len(again) else 0,
         len(lines),
-        capitals + len(data) - len(data.translate(None, CAPITALS.lower())),
-        capitals,
-        text.count("!"),
-        sum(map(text.count, ".?!")),
+        *letters_and_capitals(text),
+        sum(map(text.count, EXCLAMATIONS)),
+        sum(map(text.count, STOPS)),
     )
 
 
@@ -77,7 +92,7 @@ def posterior_of_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200)
     """
     cast = np.stack([votes == k for k in range(3)], axis=2).astype(float)
     good = np.where((votes == BAD).any(axis=1), 0.1, 0.95)
-    for _ in range(rounds):
+    for _ in range(rounds if len(votes) else 0):
         log_odds = np.zeros(len(votes))
         for sign, weight, belief in ((1, good * counts, BELIEF[0]), (-1, (1 - good) * counts, BELIEF[1])):
             chance = np.einsum("d,drk->rk", weight, cast) + (weight.sum() + 1) * np.array(belief)
@@ -90,11 +105,11 @@ def posterior_of_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return good
 
 
-def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_quality: float = 0.5) -> DataFrame:
     """Per document: ``doc_id``, the ``TRAITS`` counts, ``base_failed``, ``quality`` (posterior probability) and ``kept``.
 
     A text fails the base rule with fewer than 10 words, or if over a fifth of its words lie in 5-word
-    windows that it repeats. Null and empty texts so fail. Others are kept if ``quality`` is at least ``least``.
+    windows that it repeats. Null and empty texts so fail. Others are kept if ``quality`` is at least ``least_quality``.
     Every row is judged on its own text, whatever its id; an empty table gives an empty result.
     """
 
@@ -106,7 +121,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     measured = texts.mapInArrow(measure, "doc_id bigint, " + ", ".join(f"{t} bigint" for t in TRAITS))
-    safe = {t: F.when(F.col(t) > 0, F.col(t)) for t in ("n_words", "n_lines", "n_letters")}
+    least = {"n_words": 1, "n_lines": 1, "n_letters": LEAST_LETTERS}
+    safe = {t: F.when(F.col(t) >= n, F.col(t)) for t, n in least.items()}
     votes = F.lit(0)
     for trait, good, bad in RULES.values():
         votes = votes * 3 + _vote(trait, good, bad)
@@ -121,4 +137,4 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     weighed = docs.sparkSession.createDataFrame(list(zip(codes.tolist(), quality.tolist(), strict=True)), "votes int, quality double")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     judged = coded.join(F.broadcast(weighed), "votes").withColumn("base_failed", failed)
-    return judged.select("doc_id", *TRAITS, "base_failed", "quality", (~failed & (F.col("quality") >= least)).alias("kept"))
+    return judged.select("doc_id", *TRAITS, "base_failed", "quality", (~failed & (F.col("quality") >= least_quality)).alias("kept"))

@@ -4,6 +4,7 @@ import json
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -49,6 +50,42 @@ def test_votes_tell_junk_from_prose(corpus):
     assert not any(got[k].kept for k in (900, 901, 902)) and got[900].base_failed and got[None].kept
 
 
+# Ordinary words, so that made-up sentences look like prose in each script.
+SCRIPTS = {
+    "Cyrillic": "река течёт мимо старых мельниц и тихих ферм где люди растят ячмень для хлеба",
+    "Greek": "το ποτάμι κυλά δίπλα σε παλιούς μύλους και ήσυχα χωράφια όπου φυτρώνει κριθάρι",
+    "Hindi": "नदी पुरानी चक्कियों और शांत खेतों के पास से बहती है जहाँ लोग जौ उगाते हैं",
+    "Chinese": "河流 经过 古老 的 磨坊 和 安静 的 农场 人们 在 那里 种植 大麦 做 面包",
+}
+ENDS = {"Hindi": "।", "Chinese": "。"}
+
+
+def test_votes_tell_junk_from_prose_in_every_script(spark, corpus):
+    rng = random.Random(8)
+    rows, good = [], {}
+    for number, (script, words) in enumerate(SCRIPTS.items()):
+        for k in range(20):
+            said = [rng.choice(words.split()) + (ENDS.get(script, ".") if i % 9 == 8 else "") for i in range(60)]
+            text = " ".join(said).capitalize()
+            if k % 5 == 1:
+                text = text.replace(" ", " IBM ", 1) + " Rue Victor Hugo" + ENDS.get(script, ".")  # a foreign name or two
+            junk = k % 10 == 0
+            rows.append((1000 + 100 * number + k, text.replace(" ", "### ") if junk else text, script, "s1", "x"))
+            good[rows[-1][0]] = not junk
+    docs = corpus.unionByName(spark.createDataFrame(rows, SCHEMA))
+    got = {r.doc_id: r.kept for r in judge_quality(docs).collect()}
+    assert {k: got[k] for k in good} == good
+
+
+def test_judging_odd_tables(spark, corpus):
+    assert judge_quality(corpus.where("doc_id < 0")).count() == 0
+    long = "A quiet river runs past old mills near the town. " * 20_000
+    docs = corpus.unionByName(corpus.where("doc_id = 1")).unionByName(spark.createDataFrame([(2000, long, "en", "s1", "x")], SCHEMA))
+    got = judge_quality(docs).collect()
+    assert len(got) == 206 and len({r.kept for r in got if r.doc_id == 1}) == 1
+    assert [r.base_failed for r in got if r.doc_id == 2000] == [True]  # all of it repeats
+
+
 def test_rule_counts(spark):
     text = "a b c d e a b c d e\n#x é\n#x é\n \n"
     row = judge_quality(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
@@ -198,12 +235,36 @@ def test_vocabulary_ids_follow_the_merges():
         ("a<br>b<br><br>c", "a\nb\n\nc"),
         ("<div>" * 3000 + "deep", "deep"),
         ("<p>open <a href='x", "open"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "a  b  c\n   d  e\nf  g  h"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
+        ("a<textarea>b\n  c</textarea><select><option>d<option selected>e</select><svg><title>t</title><text>f</text></svg>", "a\nb\n  c\ne\nf"),
+        ("<pre>a<p>b</p><p>c</p><table><tr><td>d<td>e<tr><td>f</table>g</pre>", "a\nb\nc\nd  e\nf\ng"),
+        ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</div>d", "b\nd"),
+        ("<style>/* x */ .h, p#i {display:none} @media print {.k {display:none}}</style><b class='k h'>a</b><p id=i>b</p><i id=i class=k>c</i>", "c"),
+        ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
+        ("<ul><li><pre>a\n\nb</pre><li>c</ul>", "- a\n\n  b\n- c"),
+        ("<div>" * 400 + "<ul><li>a<ul><li>b", "- a\n  - b"),
     ],
 )
 def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
+def test_a_cell_over_several_columns_moves_no_other():
+    rows = visible_text("<table><tr><th colspan=2>both<th>n<tr><td>a<td>b<td>1<tr><td colspan=2>a longer one<td>2</table>").split("\n")
+    assert [row.split()[-1] for row in rows] == ["n", "1", "2"] and len({len(row) for row in rows}) == 1
+
+
+def test_long_pages_take_linear_time():
+    """Half a million inline elements in one line; time for each is as for a tenth of them, but for noise."""
+    seconds = []
+    for n in (50_000, 500_000):
+        began = time.process_time()
+        assert visible_text("<p>" + "<b>x</b> " * n) == " ".join("x" * n)
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 30 * seconds[0]
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id bigint, html string")
     assert sorted(((r.page_id or 0), r.text) for r in extract_text(pages).collect()) == [(0, ""), (1, "a"), (1, "a")]
