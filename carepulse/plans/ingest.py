@@ -37,6 +37,8 @@ RAW_LOAD_SCHEMA = T.StructType(
 )
 FEED_OUTPUT_COLUMNS = ("record_id",) + RAW_COLUMNS + ("source_file", "line_no")
 
+MAX_LOADS_NAMED = 1_000
+
 
 def new_load_id() -> str:
     return "L" + time.strftime("%Y%m%d%H%M%S", time.gmtime()) + uuid.uuid4().hex[:8]
@@ -120,6 +122,26 @@ class FeedIngest:
         self._commit(load_id, self.spark.createDataFrame([], "source_file string"))
         return load_id
 
+    def known_lines(self, feed: DataFrame) -> DataFrame:
+        """Ids of the lines stored or quarantined by earlier loads that share a source file with ``feed``.
+
+        A line keeps its file, so no other load can hold it. The log names these loads, and only their folders are
+        read, unless there are very many of them.
+        """
+        log = self._read("loads")
+        if log is None:
+            return self.spark.createDataFrame([], "record_id bigint")
+        files = feed.select(F.col("source_file").alias("file")).distinct()
+        sharing = log.join(files, log["source_file"].eqNullSafe(files["file"]), "left_semi").select("load").distinct()
+        loads = [r["load"] for r in sharing.limit(MAX_LOADS_NAMED + 1).collect()]
+        found = self.spark.createDataFrame([], "record_id bigint")
+        for table in ("raw", "quarantine"):
+            rows = self._read(table) if loads else None
+            if rows is not None:
+                named = rows.where(F.col("load").isin(loads)) if len(loads) <= MAX_LOADS_NAMED else rows.join(sharing, "load", "left_semi")
+                found = found.unionByName(named.select("record_id"))
+        return found
+
     def run(self, feed: DataFrame) -> str | None:
         """Validate the lines of ``feed`` that no load holds yet and append them; returns the load id.
 
@@ -127,8 +149,7 @@ class FeedIngest:
         when it arrives. Returns ``None`` when all lines are stored or quarantined already.
         """
         load_id = new_load_id()
-        known = self.raw_rows().select("record_id").unionByName(self.quarantine().select("record_id"))
-        pending = feed.join(known, "record_id", "left_anti")
+        pending = feed.join(self.known_lines(feed), "record_id", "left_anti")
         # Judged once and kept for the writes below; recomputed from the
         # landed files if an executor holding part of it is lost.
         checked = with_reasons(pending).persist()

@@ -162,3 +162,13 @@ def test_rest_of_a_file_is_loaded_when_it_lands(spark):
     ingest.run(feed(spark, lines[:2]))
     ingest.run(feed(spark, lines[1:]))
     assert sorted(r["record_id"] for r in ingest.raw_rows().collect()) == [0, 1, 2, 3]
+
+
+def test_a_load_reads_only_loads_that_share_its_files(spark):
+    ingest = FeedIngest(spark, new_run_dir(spark, "test-pruned"))
+    loads = [ingest.run(feed(spark, [(k, *GOOD, f"landing/extract_{k}.csv", 2), (10 + k, None, *GOOD[1:], f"landing/extract_{k}.csv", 3)])) for k in range(3)]
+    known = ingest.known_lines(feed(spark, [(99, *GOOD, "landing/extract_1.csv", 4)]))
+    assert {r.record_id for r in known.collect()} == {1, 11}
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert f"= {loads[1]})" in plan and loads[0] not in plan
+    assert ingest.known_lines(feed(spark, [(99, *GOOD, "landing/new.csv", 2)])).count() == 0
