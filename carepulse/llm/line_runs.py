@@ -13,6 +13,8 @@ each task before it is shuffled, and needs no sort of all suffixes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,15 +57,19 @@ def remove_repeated_runs(
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content")).alias("row"), F.split(text, "\n").alias("lines"))
     numbered = F.transform("lines", lambda line, k: F.struct(k.alias("line"), F.when(line.rlike(f"[^{SPACE}]"), F.xxhash64(line)).alias("id"), _is_long(line, long_line).alias("long")))
-    # As the output of a generator, the ids are computed once and not again for each use below.
-    suffixes = rows.select("row", F.explode(F.array(F.filter(numbered, lambda x: x.id.isNotNull()))).alias("filled"))
-    alone = F.transform("filled", lambda x: F.when(x.long, x.id))
+    # Output of a generator is computed once, and not again for each place of the document that uses it.
+    filled = rows.select("row", F.explode(F.array(F.filter(numbered, lambda x: x.id.isNotNull()))).alias("filled"))
+    parts = F.struct(F.col("filled.line").alias("numbers"), F.col("filled.id").alias("ids"), F.transform("filled", lambda x: F.when(x.long, x.id)).alias("alone"))
+    names = filled.select("row", F.inline(F.array(parts)))
     # Long lines go one by one, so a run of nothing else needs no name.
-    names = F.zip_with(_prefix_names(F.col("filled.id"), min_lines), _prefix_names(alone, min_lines), lambda name, all_long: F.when(all_long.isNull(), name))
-    suffixes = suffixes.select("row", F.col("filled.line").alias("numbers"), F.posexplode(F.concat(names, alone)).alias("k", "name")).where("name IS NOT NULL")
-    n_lines = F.size("numbers")
-    suffixes = suffixes.select("row", "numbers", "name", (F.col("k") % n_lines).alias("place"), F.when(F.col("k") < n_lines, min_lines).otherwise(1).alias("length"))
-    suffixes = stored(suffixes.select("row", "place", "name", F.slice("numbers", F.col("place") + 1, F.col("length")).alias("run")), "line-suffixes")
+    runs = F.zip_with(_prefix_names(F.col("ids"), min_lines), _prefix_names(F.col("alone"), min_lines), lambda name, all_long: F.when(all_long.isNull(), name))
+    names = names.select("row", F.inline(F.array(F.struct("numbers", runs.alias("runs"), "alone"))))
+
+    def suffix(length: int) -> Callable[[Column, Column], Column]:
+        return lambda name, k: F.struct(k.alias("place"), name.alias("name"), F.slice("numbers", k + 1, F.lit(length)).alias("run"))
+
+    suffixes = F.concat(F.transform("runs", suffix(min_lines)), F.transform("alone", suffix(1)))
+    suffixes = stored(names.select("row", F.inline(suffixes)).where("name IS NOT NULL"), "line-suffixes")
 
     at = F.struct("row", "place")
     intervals = suffixes.groupBy("name").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -74,7 +80,8 @@ def remove_repeated_runs(
     later = later.select("row", F.explode(F.slice("run", shared + 1, F.size("run"))).alias("line"))
     removed = stored(later.groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("removed_lines")), "removed-lines")
 
-    kept = F.filter("lines", lambda _, k: ~F.array_contains("removed_lines", k))
     # Merged at every size, as the removed lines grow with the corpus.
     marked = rows.join(removed.hint("merge"), "row", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
+    marked = marked.select("*", F.explode(F.array(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines"))).alias("left"))
+    kept = F.transform("left", lambda k: F.get("lines", k))
     return marked.select("row.doc_id", F.size("lines").alias("n_lines"), "removed_lines", F.array_join(kept, "\n").alias("kept_text"))
