@@ -11,7 +11,8 @@ keeps the passage and all later ones lose it.
 2. The answers confirm which windows recur. Each shard compiles the passages that they make up
    into Aho-Corasick automata, in which a word is one character, and streams its documents
    through them to find every occurrence. A passage is compiled as phrases of half a window, end
-   to end: every window of it holds one of them whole. Windows around a find are then checked.
+   to end: every window of it holds one of them whole. Only windows around a find are looked up
+   among the confirmed ones, to see whether an earlier document has them.
 
 Both steps read the same shuffled shards, which Spark reuses within the query.
 """
@@ -49,15 +50,16 @@ class _Shard:
         self.counts = np.array([len(x) for x in found], np.int64)
         hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
         # The first place of a hash is in the document with the smallest id.
-        self.hashes, self.first = np.unique(hashes, return_index=True)
+        self.hashes, self.first, self.times = np.unique(hashes, return_index=True, return_counts=True)
         self.ends = np.cumsum(self.counts)
         self.first_ids = self.ids[np.searchsorted(self.ends, self.first, side="right")] if len(hashes) else self.ids[:0]
         self.all_hashes = hashes
 
-    def cuts(self, buckets: int) -> np.ndarray:
-        """Where each hash range begins among the sorted distinct hashes."""
-        edges = [(k << 64) // buckets for k in range(buckets)]
-        return np.append(np.searchsorted(self.hashes, np.array(edges, np.uint64)), len(self.hashes))
+    def buckets(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash ranges that the sorted distinct hashes lie in, and where each begins among them, with the end."""
+        of = ((self.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        found, begins = np.unique(of, return_index=True)
+        return found, np.append(begins, len(of))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -74,11 +76,10 @@ def _ask(window: int, buckets: int):
 
     def ask(table: pa.Table) -> pa.Table:
         shard, number = _Shard(table, window), table["shard"][0].as_py()
-        cuts = shard.cuts(buckets)
+        found, cuts = shard.buckets(buckets)
         rows = [
             (k, number, _planes(shard.hashes[a:b]), _planes(shard.first_ids[a:b]))
-            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
-            if a < b
+            for k, a, b in zip(found.tolist(), cuts[:-1], cuts[1:], strict=True)
         ]
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)] if rows else [[]] * 4, schema=schema)
 
@@ -108,17 +109,14 @@ def _clean(window: int, buckets: int):
         if not table.num_rows:
             return schema.empty_table()
         shard = _Shard(table, window)
-        cuts = shard.cuts(buckets)
+        found, cuts = shard.buckets(buckets)
         elsewhere = np.zeros(len(shard.hashes), bool)
         for k, bits in zip(answers["bucket"].to_pylist(), answers["earlier"].to_pylist(), strict=True):
-            a, b = cuts[k], cuts[k + 1]
+            place = np.searchsorted(found, k)
+            a, b = cuts[place], cuts[place + 1]
             elsewhere[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        # A document loses the windows that an earlier one has, in this shard or elsewhere.
         begins = shard.ends - shard.counts
-        at = np.searchsorted(shard.hashes, shard.all_hashes)
-        lost = elsewhere[at] | (np.repeat(shard.ids, shard.counts) > shard.first_ids[at])
-        recurring = elsewhere.copy()
-        recurring[at[lost]] = True
+        recurring = elsewhere | (shard.times > 1)
 
         # Runs of recurring windows, each at its first place, and the phrases that they are made of.
         places = np.sort(shard.first[recurring])
@@ -138,8 +136,11 @@ def _clean(window: int, buckets: int):
             removed = np.zeros(len(words), bool)
             if found:
                 around = covered(np.maximum(np.array(found) - (window - half), 0), window - half + 1, len(words))
-                own = lost[begins[k] : shard.ends[k]]
-                removed = covered(np.flatnonzero(own & around[: len(own)]), window, len(words))
+                near_find = np.flatnonzero(around[: shard.counts[k]])
+                own = shard.all_hashes[begins[k] : shard.ends[k]][near_find]
+                # A document loses the windows that an earlier one has, in this shard or elsewhere.
+                at = np.searchsorted(shard.hashes, own)
+                removed = covered(near_find[elsewhere[at] | (number > shard.first_ids[at])], window, len(words))
             kept = [w for w, gone in zip(words, removed.tolist(), strict=True) if not gone] if found else words
             rows.append((None if number == LAST else number, len(words), int(removed.sum()), b" ".join(kept).decode("utf-8")))
         return pa.table([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)], schema=schema)
