@@ -4,8 +4,9 @@ Fingerprints are searched by the generalised pigeonhole principle. Their 64 bits
 grouped into parts, correlated bits together, and each part ``i`` gets a threshold
 ``t_i`` of its own, with the sum of ``t_i + 1`` being the allowed distance plus one. Two
 fingerprints within that distance then agree in at least one part up to its threshold. A
-dynamic programme over the counts of all part values chooses the thresholds that cost the
-fewest probes and candidates. Candidates are verified on all 64 bits.
+dynamic programme over estimated counts of candidates chooses the thresholds that cost the
+least for probes and candidates. The more fingerprints there are, the fewer and wider parts pay, so
+their number is chosen by the same cost. Candidates are verified on all 64 bits.
 
 Documents with the same fingerprint are represented by one, and a group of candidates gives
 the links of a spanning forest instead of all pairs, so many copies stay cheap.
@@ -13,7 +14,7 @@ the links of a spanning forest instead of all pairs, so many copies stay cheap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -28,7 +29,9 @@ from carepulse.llm.words import split_words
 
 SHINGLE = 4
 MAX_BITS = 4
-PARTS = 4
+PARTS = (4, 3, 2)  # numbers of parts to choose from
+SAMPLE = 50_000  # fingerprints from which candidates are estimated
+PROBE_COST = 20  # moving a probe costs as much as comparing so many candidates
 SEED = 42
 BLOCK = 20_000  # fingerprints of one candidate group that are compared in one task
 
@@ -64,8 +67,8 @@ def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return texts.mapInArrow(mark, "doc_id bigint, bits bigint")
 
 
-def correlated_parts(marks: DataFrame, parts: int = PARTS) -> list[list[int]]:
-    """Bit positions in ``parts`` groups of equal size, each grown around a bit by the strongest correlation."""
+def correlations(marks: DataFrame) -> np.ndarray:
+    """How strongly each two bits of the fingerprints go together, from 0 to 1."""
 
     def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((65, 65))
@@ -83,7 +86,11 @@ def correlated_parts(marks: DataFrame, parts: int = PARTS) -> list[list[int]]:
     total = total.reshape(65, 65) / max(total[-1], 1)
     mean = total[-1, :64]
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-9))
-    alike = np.abs(total[:64, :64] - np.outer(mean, mean)) / np.outer(spread, spread)
+    return np.abs(total[:64, :64] - np.outer(mean, mean)) / np.outer(spread, spread)
+
+
+def correlated_parts(alike: np.ndarray, parts: int) -> list[list[int]]:
+    """Bit positions in ``parts`` groups of equal size, each grown around a bit by the strongest correlation."""
     left, groups = set(range(64)), []
     for k in range(parts):
         size = len(left) // (parts - k)
@@ -117,35 +124,53 @@ def _by_part(marks: DataFrame, groups: list[list[int]], flips: list[list[int]])
     return marks.select("bits").mapInArrow(spread, "part int, value bigint, bits bigint")
 
 
-def thresholds(marks: DataFrame, groups: list[list[int]], max_bits: int = MAX_BITS) -> list[int]:
-    """Threshold of each part, -1 for one that isn't probed, at the lowest cost in probes and candidates.
+def _costs(sample: np.ndarray, count: int, group: list[int], most: int) -> list[float]:
+    """Cost of not probing a part, and of probing it with each threshold up to ``most``, for ``count`` fingerprints.
 
-    The candidates that a threshold brings are counted exactly from how often each value of
-    a part occurs. There are at most 2 ** (bits in a part) values.
+    Pairs of the sample that fall together tell how many candidates there are; as a large part may have
+    none in it, pairs that do so by chance are added.
     """
-    counts = [np.zeros(1 << len(g)) for g in groups]
-    for row in _by_part(marks, groups, [[0]] * len(groups)).groupBy("part", "value").count().toLocalIterator():
-        counts[row.part][row.value] = row["count"]
-    costs = []
-    for group, n in zip(groups, counts, strict=True):
-        cost, found = [0.0], 0.0
-        probes = 0
-        for t in range(min(max_bits, 2) + 1):
-            for flips in combinations(range(len(group)), t):
-                found += float(n @ n[np.arange(len(n)) ^ sum(1 << f for f in flips)])
-                probes += 1
-            cost.append(found + 20 * probes * n.sum())  # moving a probe costs as much as comparing some candidates
-        costs.append(cost)
+    values, times = np.unique(_part_values(sample, group), return_counts=True)
+    costs, pairs, probes = [0.0], 0.0, 0
+    for t in range(most + 1):
+        for some in combinations(range(len(group)), t):
+            flipped = values ^ sum(1 << f for f in some)
+            at = np.minimum(np.searchsorted(values, flipped), len(values) - 1)
+            pairs += float(times @ np.where(values[at] == flipped, times[at], 0))
+            probes += 1
+        chance = pairs / max(1, len(sample)) ** 2 + probes / 2.0 ** len(group)
+        costs.append(chance * count**2 + PROBE_COST * probes * count)
+    return costs
+
+
+def thresholds(sample: np.ndarray, count: int, groups: list[list[int]], max_bits: int = MAX_BITS) -> tuple[float, list[int]]:
+    """The lowest cost, and the threshold of each part at that cost, -1 for one that isn't probed."""
+    most = max(min(max_bits, 2), -(-(max_bits + 1) // len(groups)) - 1)
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
-    for cost in costs:
+    for group in groups:
         step: dict[int, tuple[float, list[int]]] = {}
+        cost = _costs(sample, count, group, most)
         for used, (so_far, chosen) in best.items():
             for more, extra in enumerate(cost):
                 option = (so_far + extra, [*chosen, more - 1])
                 if used + more <= max_bits + 1 and option < step.get(used + more, (np.inf, [])):
                     step[used + more] = option
         best = step
-    return best[max_bits + 1][1]
+    return best[max_bits + 1]
+
+
+def search_plan(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int] = PARTS) -> tuple[list[list[int]], list[int]]:
+    """Groups of bits and their thresholds, for the number of ``parts`` that costs the least."""
+    count = marks.count()
+    nth = F.pmod(F.xxhash64("bits"), F.lit(-(-count // SAMPLE) or 1)) == 0
+    sample = np.array([r.bits for r in marks.where(nth).select("bits").collect()], np.int64)
+    alike = correlations(marks)
+    plans = []
+    for number in parts:
+        groups = correlated_parts(alike, number)
+        cost, limits = thresholds(sample, count, groups, max_bits)
+        plans.append((cost, groups, limits))
+    return min(plans)[1:]
 
 
 def _forest(max_bits: int):
@@ -169,14 +194,13 @@ def _forest(max_bits: int):
     return link
 
 
-def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS, block: int = BLOCK) -> DataFrame:
+def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int] = PARTS, block: int = BLOCK) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints such that their components are those of all close pairs.
 
     A candidate group of more than ``block`` fingerprints is cut into blocks, and every two
     blocks are compared in a task of their own.
     """
-    groups = correlated_parts(marks, parts)
-    limits = thresholds(marks, groups, max_bits)
+    groups, limits = search_plan(marks, max_bits, parts)
     flips = [
         [sum(1 << f for f in some) for t in range(limit + 1) for some in combinations(range(len(group)), t)]
         for group, limit in zip(groups, limits, strict=True)
@@ -201,7 +225,7 @@ def near_duplicates(
     text_col: str = "text",
     shingle: int = SHINGLE,
     max_bits: int = MAX_BITS,
-    parts: int = PARTS,
+    parts: Sequence[int] = PARTS,
     block: int = BLOCK,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.

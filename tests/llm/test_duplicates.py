@@ -13,7 +13,7 @@ from carepulse.llm.components import connected_components
 from carepulse.llm.exact import exact_duplicates, keep_first_copies
 from carepulse.llm.line_runs import remove_repeated_runs
 from carepulse.llm.passages import remove_repeated_passages
-from carepulse.llm.simhash import keep_one_of_each_group, near_duplicates, near_links, thresholds, correlated_parts
+from carepulse.llm.simhash import keep_one_of_each_group, near_duplicates, near_links, search_plan, thresholds
 
 SCHEMA = "doc_id bigint, text string, source string, kept boolean, size string"  # the last two clash with results
 
@@ -150,14 +150,28 @@ def test_close_fingerprints_are_linked_whatever_the_blocks(spark):
     marks = {int(c ^ np.int64(sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 6), replace=False)))) for c in centres for _ in range(12)}
     expected = components(sorted(marks), lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= 4)
     df = spark.createDataFrame([(m,) for m in marks], "bits bigint")
-    groups = correlated_parts(df)
-    assert sorted(b for g in groups for b in g) == list(range(64))
-    assert sum(t + 1 for t in thresholds(df, groups)) == 5
-    for block in (5, 20_000):
-        roots = {r.node: r.root for r in connected_components(near_links(df, block=block)).collect()}
+    for parts in (2, 3, 4):
+        groups, limits = search_plan(df, parts=[parts])
+        assert len(groups) == parts and sorted(b for g in groups for b in g) == list(range(64))
+        assert sum(t + 1 for t in limits) == 5
+    for block, parts in ((5, [4]), (20_000, [4, 3, 2]), (20_000, [3])):
+        roots = {r.node: r.root for r in connected_components(near_links(df, parts=parts, block=block)).collect()}
         assert {m: roots.get(m, m) for m in marks} == expected
 
 
+def test_many_fingerprints_are_searched_by_fewer_parts():
+    """Random fingerprints: the number of parts with the lowest cost falls as they grow in number, and so does a group's share."""
+    sample = np.random.default_rng(6).integers(-(2**62), 2**62, 20_000)
+    bits = list(range(64))
+    cheapest = []
+    for count in (10**5, 10**7, 10**9, 10**11):
+        costs = {k: thresholds(sample, count, [bits[a * 64 // k : (a + 1) * 64 // k] for a in range(k)])[0] for k in (4, 3, 2)}
+        cheapest.append(min(costs, key=costs.get))
+    assert cheapest[0] == 4 and cheapest[-1] == 2 and cheapest == sorted(cheapest, reverse=True)
+    _, limits = thresholds(sample, 1000, [bits[k::4] for k in range(4)], max_bits=12)
+    assert sum(t + 1 for t in limits) == 13
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [(1, "x")]).where("doc_id = 0")
     for find in (remove_repeated_passages, exact_duplicates, remove_repeated_runs, near_duplicates, keep_first_copies):
