@@ -39,7 +39,7 @@ def _plain(word: str) -> str:
 
 
 def learn_lexicon(labelled: DataFrame, least: int = 3) -> dict[str, float]:
-    """Word stems and their log odds in toxic texts, from ``text`` and ``toxic``; at most 5,000 of them."""
+    """Word stems and their log odds in toxic texts, from ``text`` and ``toxic``. Their number is bounded by the labelled rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -55,8 +55,8 @@ def learn_lexicon(labelled: DataFrame, least: int = 3) -> dict[str, float]:
     counted = labelled.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem")
     odds = F.log(((F.col("toxic") + 0.1) / (sizes.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)))
     counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn("odds", odds)
-    top = counted.where((F.col("toxic") >= least) & (F.col("odds") > 2.5)).orderBy(F.desc("odds"), "stem").limit(5_000)
-    return dict.fromkeys(INSULTS, 3.0) | {r.stem: r.odds for r in top.collect()}
+    telling = counted.where((F.col("toxic") >= least) & (F.col("odds") > 2.5))
+    return dict.fromkeys(INSULTS, 3.0) | {r.stem: r.odds for r in telling.collect()}
 
 
 def text_features(text: str | None, lexicon: dict[str, float]) -> list[float]:
