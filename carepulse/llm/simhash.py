@@ -32,6 +32,7 @@ MAX_BITS = 4
 PARTS = (4, 3, 2)  # numbers of parts to choose from
 SAMPLE = 50_000  # fingerprints from which candidates are estimated
 PROBE_COST = 20  # moving a probe costs as much as comparing so many candidates
+GROUP_COST = 300_000  # and so does starting on a group of candidates; measured, 0.6 ms
 SEED = 42
 BLOCK = 20_000  # fingerprints of one candidate group that are compared in one task
 
@@ -139,7 +140,7 @@ def _costs(sample: np.ndarray, count: int, group: list[int], most: int) -> list[
             pairs += float(times @ np.where(values[at] == flipped, times[at], 0))
             probes += 1
         chance = pairs / max(1, len(sample)) ** 2 + probes / 2.0 ** len(group)
-        costs.append(chance * count**2 + PROBE_COST * probes * count)
+        costs.append(chance * count**2 + PROBE_COST * probes * count + GROUP_COST * min(probes * count, 2 ** len(group)))
     return costs
 
 
