@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ MAX_BITS = 4
 PARTS = (4, 3, 2)  # numbers of parts to choose from
 SAMPLE = 50_000  # fingerprints from which candidates are estimated
 PROBE_COST = 20  # moving a probe costs as much as comparing so many candidates
-GROUP_COST = 300_000  # and so does starting on a group of candidates; measured, 0.6 ms
+GROUP_COST = 300_000  # and so does starting on a group of candidates, which takes about 0.6 ms
 SEED = 42
 BLOCK = 20_000  # fingerprints of one candidate group that are compared in one task
 
@@ -140,7 +141,7 @@ def _costs(sample: np.ndarray, count: int, group: list[int], most: int) -> list[
             pairs += float(times @ np.where(values[at] == flipped, times[at], 0))
             probes += 1
         chance = pairs / max(1, len(sample)) ** 2 + probes / 2.0 ** len(group)
-        costs.append(chance * count**2 + PROBE_COST * probes * count + GROUP_COST * min(probes * count, 2 ** len(group)))
+        costs.append(chance * count**2 + PROBE_COST * probes * count)
     return costs
 
 
@@ -170,7 +171,9 @@ def search_plan(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int]
     for number in parts:
         groups = correlated_parts(alike, number)
         cost, limits = thresholds(sample, count, groups, max_bits)
-        plans.append((cost, groups, limits))
+        probes = [sum(comb(len(group), t) for t in range(limit + 1)) for group, limit in zip(groups, limits, strict=True)]
+        started = sum(min(n * count, 2 ** len(group)) for n, group in zip(probes, groups, strict=True))
+        plans.append((cost + GROUP_COST * started, groups, limits))
     return min(plans)[1:]
 
 
