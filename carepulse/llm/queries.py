@@ -16,9 +16,10 @@ from carepulse.llm.line_runs import remove_repeated_runs
 from carepulse.llm.mixing import mix_sources
 from carepulse.llm.passages import remove_repeated_passages
 from carepulse.llm.quality_rules import judge_quality
+from carepulse.llm.run_report import repeated_runs
 from carepulse.llm.sharding import assign_shards
 from carepulse.llm.simhash import near_duplicates
-from carepulse.llm.toxicity import score_toxicity
+from carepulse.llm.toxicity import accuracy_by_language, score_by_fold, score_toxicity
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -88,3 +89,13 @@ def even_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     laid = assign_shards(_read(spark, data_dir, "documents"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return laid.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def line_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of lines that recur in the documents, with copies and first place, to strip boilerplate at the source."""
+    return repeated_runs(_read(spark, data_dir, "documents"))
+
+
+def toxicity_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well toxicity scores fit labels that their model has not seen, for each language."""
+    return accuracy_by_language(score_by_fold(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")))

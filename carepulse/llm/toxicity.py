@@ -10,16 +10,17 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.tables import stored
+from carepulse.llm.tables import numbered, stored
 
 MAX_LABELLED = 20_000  # labelled rows to learn from; more hardly change so few features
 STEMS = (4, 5, 6, 99)  # lengths of word beginnings that can enter the lexicon
@@ -96,6 +97,29 @@ def _held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
 
 
+def _learn(learned: DataFrame, seed: int) -> tuple[dict[str, float], GBTClassificationModel, IsotonicRegressionModel]:
+    """Lexicon, trees and curve from ``text``, ``toxic`` and ``fold`` (0 to 3), which says what steps a row is for."""
+    lexicon = learn_lexicon(learned.where("fold < 2"))
+    featured = stored(_with_features(learned, lexicon, ["fold", "toxic"]), "labelled-features")
+    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=seed).fit(featured.where("fold IN (1, 2)").coalesce(4))
+    held = trees.transform(featured.where("fold = 3")).select(_raw(), F.col("toxic").cast("double").alias("toxic"))
+    return lexicon, trees, IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(held)
+
+
+def _scores(docs: DataFrame, model: tuple[dict[str, float], GBTClassificationModel, IsotonicRegressionModel], keep: list[str]) -> DataFrame:
+    """Columns ``keep`` of ``docs`` with ``score`` and ``predicted``."""
+    lexicon, trees, curve = model
+    found = trees.transform(_with_features(docs, lexicon, keep)).select(*keep, _raw())
+    # The curve has flat steps; a little of the trees' own output keeps the order within a step.
+    own = 1 / (1 + F.exp(-2 * F.col("raw")))
+    score = curve.transform(found).withColumn("score", 0.98 * F.col("calibrated") + 0.02 * own)
+    return score.select(*keep, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _raw() -> Column:
+    return vector_to_array("rawPrediction")[1].alias("raw")
+
+
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_labelled: int = MAX_LABELLED, seed: int = 17
 ) -> DataFrame:
@@ -120,14 +144,51 @@ def score_toxicity(
         share = float(classes.get(1, 0) > 0)
         return scored.select("doc_id", "held_out", F.lit(share).alias("score"), F.lit(int(share)).alias("predicted"))
 
-    lexicon = learn_lexicon(learned.where("fold < 2"))
-    featured = stored(_with_features(learned, lexicon, ["doc_id", "fold", "toxic"]), "labelled-features")
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, seed=seed).fit(featured.where("fold IN (1, 2)").coalesce(4))
-    raw = vector_to_array("rawPrediction")[1].alias("raw")
-    held = trees.transform(featured.where("fold = 3")).select(raw, F.col("toxic").cast("double").alias("toxic"))
-    curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated").fit(held)
-    found = trees.transform(_with_features(scored, lexicon, ["doc_id", "held_out"])).select("doc_id", "held_out", raw)
-    # The curve has flat steps; a little of the trees' own output keeps the order within a step.
-    own = 1 / (1 + F.exp(-2 * F.col("raw")))
-    score = curve.transform(found).withColumn("score", 0.98 * F.col("calibrated") + 0.02 * own)
-    return score.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return _scores(scored, _learn(learned, seed), ["doc_id", "held_out"])
+
+
+def score_by_fold(docs: DataFrame, labels: DataFrame, folds: int = 3, max_labelled: int = MAX_LABELLED, seed: int = 17) -> DataFrame:
+    """Per labelled document: ``lang``, ``toxic``, ``score`` and ``predicted``, from a model that has not seen its label.
+
+    Equal texts are in the same fold, and each fold is scored by a model of the others, learned from at most ``max_labelled`` rows. Null
+    texts count as empty. Documents without a ``toxic`` label of 0 or 1 are left out. If the other folds lack either class, every score is
+    their share of toxic labels. Repeated ids in ``docs`` are scored one by one.
+    """
+    marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
+    part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(folds)).cast("int").alias("part")
+    rows = stored(texts.join(marks, "doc_id").select("*", part), "labelled-folds")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
+    share = min(1.0, max_labelled / max(1, rows.count()))
+    chosen = rows.where(place < int(share * 1_000_000)).withColumn("fold", F.pmod(F.xxhash64("text", F.lit(seed + 1)), F.lit(4)))
+    sizes = {(r.part, r.toxic): r["count"] for r in chosen.groupBy("part", "toxic").count().collect()}
+
+    results = []
+    for k in range(folds):
+        clean, toxic = (sum(n for (other, label), n in sizes.items() if other != k and label == t) for t in (0, 1))
+        held = rows.where(F.col("part") == k)
+        if clean and toxic:
+            results.append(_scores(held, _learn(chosen.where(F.col("part") != k), seed), ["lang", "toxic"]))
+        else:
+            constant = float(toxic > 0)
+            results.append(held.select("lang", "toxic", F.lit(constant).alias("score"), F.lit(int(constant)).alias("predicted")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def accuracy_by_language(scored: DataFrame) -> DataFrame:
+    """Per ``lang`` (null is one too): ``documents``, ``toxic``, ``found``, ``false_alarms`` and ``auc``.
+
+    ``auc`` is the share of pairs of a toxic and another document in which the toxic one has the higher score, equal scores
+    counting half, and null without such a pair. It comes from the places of all documents in the order of their scores, which are
+    numbered in many tasks, so that one language can hold most of them.
+    """
+    key = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("key")
+    placed = stored(numbered(scored.select(key, "lang", "toxic", "score", "predicted"), "key", ["score"], "scores-in-order"), "placed-scores")
+    toxic = F.sum("toxic").alias("toxic")
+    ties = placed.groupBy("key", "score").agg(F.avg("place").alias("place"), toxic)
+    places = ties.groupBy("key").agg(F.sum(F.col("place") * F.col("toxic")).alias("places"))
+    found, false_alarms = F.expr("count_if(toxic = 1 AND predicted = 1)"), F.expr("count_if(toxic = 0 AND predicted = 1)")
+    counts = placed.groupBy("key", "lang").agg(F.count("*").alias("documents"), toxic, found.alias("found"), false_alarms.alias("false_alarms"))
+    pairs = F.col("toxic") * (F.col("documents") - F.col("toxic"))
+    auc = F.when(pairs > 0, (F.col("places") - F.col("toxic") * (F.col("toxic") - 1) / 2) / pairs)
+    return counts.join(places, "key").select("lang", "documents", "toxic", "found", "false_alarms", auc.alias("auc"))
