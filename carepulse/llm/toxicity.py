@@ -40,23 +40,32 @@ def _plain(word: str) -> str:
 
 
 def learn_lexicon(labelled: DataFrame, least: int = 3) -> dict[str, float]:
-    """Word stems and their log odds in toxic texts, from ``text`` and ``toxic``. Their number is bounded by the labelled rows."""
+    """Word stems and the log odds of their share of all words in toxic texts, from ``text`` and ``toxic``.
+
+    A stem must be in ``least`` toxic texts, so their number is bounded by the labelled rows.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
+        uses, texts = (Counter(), Counter()), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                words = {_plain(w) for w in WORD.findall(text.as_py() or "")}
-                seen[toxic].update(set().union(*map(_stems, words)))
-        stems = list(seen[0].keys() | seen[1].keys())
-        columns = [stems, [seen[0][s] for s in stems], [seen[1][s] for s in stems]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)], ["stem", "clean", "toxic"])
-
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    counted = labelled.mapInArrow(count, "stem string, clean bigint, toxic bigint").groupBy("stem")
-    odds = F.log(((F.col("toxic") + 0.1) / (sizes.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)))
-    counted = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn("odds", odds)
-    telling = counted.where((F.col("toxic") >= least) & (F.col("odds") > 2.5))
+                words = Counter(_plain(w) for w in WORD.findall(text.as_py() or ""))
+                found: Counter = Counter({"": words.total()})  # all words; no stem is empty
+                for word, n in words.items():
+                    found.update(dict.fromkeys(_stems(word), n))
+                uses[toxic].update(found)
+                texts.update(found.keys() if toxic else ())
+        stems = list(uses[0].keys() | uses[1].keys())
+        columns = [stems, *([counter[s] for s in stems] for counter in (*uses, texts))]
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["stem", "clean", "toxic", "texts"])
+
+    counted = labelled.mapInArrow(count, "stem string, clean bigint, toxic bigint, texts bigint").groupBy("stem")
+    counted = stored(counted.agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "texts"))), "stem-counts")
+    words = counted.where("stem = ''").first()
+    if words is None:
+        return dict.fromkeys(INSULTS, 3.0)
+    odds = F.log(((F.col("toxic") + 0.1) / (words.toxic + 1)) / ((F.col("clean") + 0.5) / (words.clean + 1)))
+    telling = counted.withColumn("odds", odds).where((F.col("texts") >= least) & (F.col("odds") > 2.5) & (F.col("stem") != ""))
     return dict.fromkeys(INSULTS, 3.0) | {r.stem: r.odds for r in telling.collect()}
 
 
