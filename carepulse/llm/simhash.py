@@ -33,7 +33,7 @@ MAX_BITS = 4
 PARTS = (4, 3, 2)  # numbers of parts to choose from
 SAMPLE = 50_000  # fingerprints from which candidates are estimated
 PROBE_COST = 20  # moving a probe costs as much as comparing so many candidates
-GROUP_COST = 300_000  # and so does starting on a group of candidates, which takes about 0.6 ms
+GROUP_COST = 300_000  # and so does a group of candidates, so that few probes are preferred
 SEED = 42
 BLOCK = 20_000  # fingerprints of one candidate group that are compared in one task
 
@@ -178,21 +178,28 @@ def search_plan(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int]
 
 
 def _forest(max_bits: int):
-    """Links that connect all fingerprints of a candidate group which few bits apart steps connect."""
+    """Links that connect all fingerprints of each candidate group which few bits apart steps connect."""
 
     def link(table: pa.Table) -> pa.Table:
-        bits = np.unique(table["bits"].to_numpy())
-        a, b, left = [], [], bits
-        while len(left):
-            reached, left = [left[0]], left[1:]
-            while reached and len(left):
-                one = reached.pop()
-                near = np.bitwise_count((left ^ one).view(np.uint64)) <= max_bits
-                if near.any():
-                    found, left = left[near], left[~near]
-                    a.extend([one] * len(found))
-                    b.extend(found)
-                    reached.extend(found)
+        part, value, marks = (table[c].to_numpy() for c in ("part", "value", "bits"))
+        order = np.lexsort((marks, value, part))
+        part, value, marks = part[order], value[order], marks[order]
+        starts = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (value[1:] != value[:-1])])
+        ends = np.append(starts[1:], len(marks))
+        several = ends - starts > 1
+        a, b = [], []
+        for start, end in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
+            left = np.unique(marks[start:end])
+            while len(left) > 1:
+                reached, left = [left[0]], left[1:]
+                while reached and len(left):
+                    one = reached.pop()
+                    near = np.bitwise_count((left ^ one).view(np.uint64)) <= max_bits
+                    if near.any():
+                        found, left = left[near], left[~near]
+                        a.extend([one] * len(found))
+                        b.extend(found)
+                        reached.extend(found)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return link
@@ -202,7 +209,7 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int]
     """Links ``a``, ``b`` between distinct fingerprints such that their components are those of all close pairs.
 
     A candidate group of more than ``block`` fingerprints is cut into blocks, and every two
-    blocks are compared in a task of their own.
+    blocks are compared by themselves. Smaller groups go together in batches of about ``block`` fingerprints, as most have only a few.
     """
     groups, limits = search_plan(marks, max_bits, parts)
     flips = [
@@ -214,13 +221,16 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, parts: Sequence[int]
     large = stored(large.select("part", "value", F.ceil(F.col("n") / block).cast("int").alias("blocks")), "large-groups")
     own = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    batches = -(-marks.count() * sum(map(len, flips)) // block) or 1
+    value = F.xxhash64("part", "value")
     dealt = (
         probes.join(large, ["part", "value"], "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .select("part", "value", "bits", own.alias("own"), other.alias("other"))
-        .select("part", "value", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .withColumn("batch", F.when(F.col("blocks") > 1, value).otherwise(F.pmod(value, F.lit(batches))))
+        .select("batch", "part", "value", "bits", own.alias("own"), other.alias("other"))
+        .select("batch", "part", "value", "bits", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    return dealt.groupBy("part", "value", "i", "j").applyInArrow(_forest(max_bits), "a bigint, b bigint")
+    return dealt.groupBy("batch", "i", "j").applyInArrow(_forest(max_bits), "a bigint, b bigint")
 
 
 def near_duplicates(
