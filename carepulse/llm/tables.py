@@ -8,19 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.sources.storage import new_run_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
-
-    This cuts the lineage, so a lost executor costs no earlier step again. What is
-    read back has no partitioning, so a join over it shuffles both sides and adaptive
-    execution can split a key with very many rows.
-    """
-    path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from carepulse.sources.storage import stored
 
 
 def numbered(df: DataFrame, group: str, order: list[str], label: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import pytest
 
+from builders import raw
+
+from carepulse.operators.registrations import with_hubs
 from carepulse.plans import correction_queries, encounter_queries, feed_queries, summary_queries
 
 
@@ -9,6 +12,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(spark, build) -> int:
+    """Shuffles by key in the plan of ``build()``, when no side of a join is small enough to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        return plan_of(build()).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_latest_version_limits_rows_before_the_shuffle(spark, sf_small):
     plan = plan_of(encounter_queries.latest_version(spark, sf_small))
     assert "WindowGroupLimit" in plan
@@ -24,6 +38,11 @@ def test_negative_cost_filter_reaches_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(total_cost), LessThan(total_cost,0.0)]" in plan
 
 
+def test_shared_values_are_found_in_one_shuffle(spark):
+    plan = plan_of(with_hubs(raw(spark, [])))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Generate" not in plan
+
+
 QUERIES = [
     encounter_queries.monthly_summary,
     encounter_queries.moved_encounters,
