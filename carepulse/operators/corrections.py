@@ -18,7 +18,6 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from carepulse.functions.labels import month_label
 from carepulse.functions.ordering import version_struct
-from carepulse.operators.summary import summarize_current
 from carepulse.operators.versions import latest_version
 from carepulse.schema import ENCOUNTER_KEY, RAW_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEY, SUMMARY_SCHEMA, VERSION_COLUMN
 
@@ -33,23 +32,16 @@ def apply_corrections(current_or_raw: DataFrame, corrections: DataFrame) -> Data
     return latest_version(as_records(current_or_raw).unionByName(as_records(corrections)))
 
 
-def merge_touched(current: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split a merge into the part that changes.
+def with_late_versions(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per encounter: its current version in ``raw``, ``before``, and the greatest one in ``changes``, ``late``; either may be null.
 
-    Returns ``(old_rows, new_rows, untouched)``: the current rows of the ids in
-    ``changes``, their merged current versions, and the current rows of all
-    other ids. ``untouched + new_rows`` is the merged current table; only the
-    touched ids are shuffled for version resolution.
+    Both sides are shuffled by encounter to resolve versions, at most one row per encounter from each task, and joined
+    where they then are. The greater of the two is the current version once ``changes`` are merged.
     """
-    ids = changes.select(ENCOUNTER_KEY).distinct()
-    old_rows = current.join(ids, ENCOUNTER_KEY, "left_semi")
-    untouched = current.join(ids, ENCOUNTER_KEY, "left_anti")
-    new_rows = latest_version(as_records(old_rows).unionByName(as_records(changes)))
-    return old_rows, new_rows, untouched
-
-
-def _group_of(df: DataFrame) -> DataFrame:
-    return df.select("patient_id", "facility_id", month_label("encounter_date").alias("year_month"))
+    before, late = (
+        latest_version(as_records(rows)).select(ENCOUNTER_KEY, version_struct().alias(name)) for rows, name in ((raw, "before"), (changes, "late"))
+    )
+    return before.join(late, ENCOUNTER_KEY, "full_outer")
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys=SUMMARY_KEY) -> Column:
@@ -60,26 +52,40 @@ def _key_match(left: DataFrame, right: DataFrame, keys=SUMMARY_KEY) -> Column:
     return cond
 
 
-def _members(current: DataFrame, groups: DataFrame) -> DataFrame:
-    """Current rows whose (patient, facility, month) group is in ``groups`` (null-safe)."""
-    cur = current.withColumn("year_month", month_label("encounter_date")).alias("c")
-    keys = groups.alias("k")
-    return cur.join(keys, _key_match(cur, keys), "left_semi").select(*[F.col(f"c.{c}") for c in RAW_COLUMNS])
-
+def changed_groups(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Summary groups whose measures differ once ``changes`` are merged into ``raw``.
 
-def changed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Summary groups whose measures differ once ``changes`` are merged into ``current``.
-
-    Only groups that a touched encounter leaves or enters can change, so both
-    sides are aggregated over those groups alone; the untouched bulk of the
-    table is only scanned and filtered, never re-aggregated.
+    An encounter that keeps its version counts once for both sides. So the table is shuffled once by encounter and once by
+    group, whatever share of it changes.
     """
-    old_rows, new_rows, untouched = merge_touched(current, changes)
-    new_current = untouched.unionByName(as_records(new_rows))
-    affected = _group_of(old_rows).unionByName(_group_of(new_rows)).distinct()
-    before = summarize_current(_members(current, affected))
-    after = summarize_current(_members(new_current, affected))
-    return summary_changes(before, after)
+    before, after = F.col("before"), F.greatest("before", "late")
+
+    def part(name: str, version: Column) -> Column:
+        return F.struct(F.lit(name).alias("part"), version.alias("version"))
+
+    parts = F.when(before.eqNullSafe(after), F.array(part("kept", before))).otherwise(F.array(part("left", before), part("entered", after)))
+    rows = with_late_versions(raw, changes).select(F.inline(parts)).where("version IS NOT NULL").select("part", "version.*")
+    measures = []
+    for name in ("kept", "left", "entered"):
+        own = F.col("part") == name
+        measures += [
+            F.count_if(own).alias(f"{name}_n"),
+            F.sum(F.when(own, F.col("cost"))).alias(f"{name}_cost"),
+            F.collect_set(F.when(own, F.col("diagnosis_code"))).alias(f"{name}_codes"),
+        ]
+    groups = rows.groupBy("patient_id", "facility_id", month_label("encounter_date").alias("year_month")).agg(*measures)
+
+    def side(prefix: str, name: str) -> list[Column]:
+        n, kept, own = F.col("kept_n") + F.col(f"{name}_n"), F.col("kept_cost"), F.col(f"{name}_cost")
+        return [
+            F.when(n > 0, n).alias(f"{prefix}_total_encounters"),
+            F.coalesce(kept + own, kept, own).cast("decimal(22,2)").alias(f"{prefix}_total_cost"),
+            F.when(n > 0, F.size(F.array_union("kept_codes", f"{name}_codes"))).cast("bigint").alias(f"{prefix}_distinct_diagnosis_count"),
+            F.when(n > 0, True).alias(f"_{prefix}"),
+        ]
+
+    touched = groups.where("left_n > 0 OR entered_n > 0")
+    return _differing(touched.select(*SUMMARY_KEY, *side("b", "left"), *side("a", "entered")), [F.col(k) for k in SUMMARY_KEY])
 
 
 # What a summary group holds of one diagnosis code. Rows for the same group and code add up, so a change is a row as well.
@@ -263,7 +269,12 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     b = before.select(*SUMMARY_KEY, *[F.col(m).alias(f"b_{m}") for m in SUMMARY_COLUMNS[3:]], F.lit(True).alias("_b")).alias("b")
     a = after.select(*SUMMARY_KEY, *[F.col(m).alias(f"a_{m}") for m in SUMMARY_COLUMNS[3:]], F.lit(True).alias("_a")).alias("a")
-    j = b.join(a, _key_match(b, a), "full_outer")
+    keys = [F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in SUMMARY_KEY]
+    return _differing(b.join(a, _key_match(b, a), "full_outer"), keys)
+
+
+def _differing(sides: DataFrame, keys: list[Column]) -> DataFrame:
+    """The groups of ``sides`` whose measures ``b_*`` and ``a_*`` differ; ``_b`` and ``_a`` are null where a side has no such group."""
     same = (
         F.col("b_total_encounters").eqNullSafe(F.col("a_total_encounters"))
         & F.col("b_total_cost").eqNullSafe(F.col("a_total_cost"))
@@ -276,8 +287,8 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("_a").isNull(), F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    return j.where(~same).select(
-        *[F.coalesce(F.col(f"b.{k}"), F.col(f"a.{k}")).alias(k) for k in SUMMARY_KEY],
+    return sides.where(~same).select(
+        *keys,
         change.alias("change"),
         F.col("b_total_encounters").alias("before_encounters"),
         F.col("a_total_encounters").alias("after_encounters"),

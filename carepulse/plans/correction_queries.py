@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import corrections as K
 from carepulse.operators.quality import with_flag_reason
-from carepulse.operators.versions import latest_version
 from carepulse.plans.state import CurrentVersionStore, apply_correction_batches
-from carepulse.sources.storage import new_run_dir, shared_root
+from carepulse.sources.storage import new_run_dir
 from carepulse.sources.tables import read_corrections, read_encounters
 
 
@@ -60,12 +59,7 @@ def correction_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary groups whose measures change once all batches are merged, before and after."""
-    shared_root(spark)
-    # The current versions feed four branches of the comparison; checkpointing
-    # them once (to the shared checkpoint folder) resolves versions over the
-    # raw table a single time and survives executor loss.
-    current = latest_version(read_encounters(spark, data_dir)).checkpoint(eager=True)
-    return K.changed_groups(current, read_corrections(spark, data_dir))
+    return K.changed_groups(read_encounters(spark, data_dir), read_corrections(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference statements

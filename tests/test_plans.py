@@ -43,6 +43,11 @@ def test_shared_values_are_found_in_one_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "Generate" not in plan
 
 
+def test_changed_groups_shuffle_each_table_once(spark, sf_small):
+    # Encounters and corrections by encounter, then both by group.
+    assert shuffles(spark, lambda: correction_queries.summary_changes(spark, sf_small)) == 3
+
+
 QUERIES = [
     encounter_queries.monthly_summary,
     encounter_queries.moved_encounters,
