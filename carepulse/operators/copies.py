@@ -35,8 +35,8 @@ def copy_differences(copy: DataFrame, original: DataFrame, key: str, buckets: in
 
     ``missing`` keys are only in the original and ``extra`` ones only in the copy; ``changed`` keys are in both, with other rows or another
     number of them. Order doesn't matter, and null equals null, as a key too. Only columns of the original are compared.
-    Where the rows of a repeated key hold the same values in other combinations, no column is named. Equality is
-    that of 64-bit hashes.
+    Where the rows of a repeated key hold the same values in other combinations, no column is named. Buckets and
+    columns are equal if their 64-bit hashes are.
     """
     columns = original.columns
     sums = ["rows", "digest"]
@@ -45,12 +45,19 @@ def copy_differences(copy: DataFrame, original: DataFrame, key: str, buckets: in
     suspects = left.join(right, F.col("c.bucket") == F.col("o.bucket"), "full_outer").where(reduce(or_, differ))
     suspects = F.broadcast(suspects.select(F.coalesce("c.bucket", "o.bucket").alias("suspect")))
 
-    def by_key(rows: DataFrame, side: str) -> DataFrame:
-        found = rows.join(suspects, F.pmod(F.xxhash64(key), F.lit(buckets)) == F.col("suspect"), "left_semi")
-        values = [F.sum(_hash(c)).alias(f"value_{n}") for n, c in enumerate(columns)]
-        return found.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("rows"), F.sum(_hash(*columns)).alias("digest"), *values).alias(side)
-
-    both = by_key(copy, "c").join(by_key(original, "o"), F.col("c.key").eqNullSafe(F.col("o.key")), "full_outer").where(reduce(or_, differ))
-    status = F.when(F.col("c.rows").isNull(), "missing").when(F.col("o.rows").isNull(), "extra").otherwise("changed")
-    changed = [F.when(F.col(f"c.value_{n}") != F.col(f"o.value_{n}"), c) for n, c in enumerate(columns)]
-    return both.select(F.coalesce("c.key", "o.key").alias(key), status.alias("status"), F.concat_ws(",", *changed).alias("changed_columns"))
+    def rows_of(table: DataFrame, copied: int) -> DataFrame:
+        found = table.join(suspects, F.pmod(F.xxhash64(key), F.lit(buckets)) == F.col("suspect"), "left_semi")
+        counts = (F.lit(n).cast("bigint").alias(side) for side, n in (("in_copy", copied), ("in_original", 1 - copied)))
+        return found.select(*[F.col(c).alias(f"value_{n}") for n, c in enumerate(columns)], *counts)
+
+    # Rows that both have equally often cancel out here, so of most keys only the numbers of rows go on.
+    values, counts = [f"value_{n}" for n in range(len(columns))], ["in_copy", "in_original"]
+    distinct = rows_of(copy, 1).unionByName(rows_of(original, 0)).groupBy(*values).agg(*[F.sum(c).alias(c) for c in counts])
+    surplus = F.col("in_copy") - F.col("in_original")
+    moved = [F.sum(F.when(surplus != 0, surplus * _hash(v))).alias(f"moved_{v}") for v in values]
+    by_key = distinct.groupBy(F.col(f"value_{columns.index(key)}").alias("key")).agg(
+        *[F.sum(c).alias(c) for c in counts], F.count_if(surplus != 0).alias("differing"), *moved
+    )
+    status = F.when(F.col("in_copy") == 0, "missing").when(F.col("in_original") == 0, "extra").otherwise("changed")
+    changed = [F.when((status == "changed") & (F.col(f"moved_{v}") != 0), c) for v, c in zip(values, columns, strict=True)]
+    return by_key.where("differing > 0").select(F.col("key").alias(key), status.alias("status"), F.concat_ws(",", *changed).alias("changed_columns"))

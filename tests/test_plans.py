@@ -4,6 +4,7 @@ import pytest
 
 from builders import raw
 
+from carepulse.operators.copies import copy_differences
 from carepulse.operators.registrations import with_hubs
 from carepulse.plans import correction_queries, encounter_queries, feed_queries, summary_queries
 
@@ -48,6 +49,12 @@ def test_changed_groups_shuffle_each_table_once(spark, sf_small):
     assert shuffles(spark, lambda: correction_queries.summary_changes(spark, sf_small)) == 3
 
 
+def test_copies_are_compared_in_two_shuffles(spark):
+    rows = raw(spark, [])
+    # Four more are for the sums of the buckets and their join.
+    assert shuffles(spark, lambda: copy_differences(rows, rows, "encounter_id")) <= 6
+
+
 QUERIES = [
     encounter_queries.monthly_summary,
     encounter_queries.moved_encounters,
