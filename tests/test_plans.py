@@ -6,7 +6,7 @@ from builders import raw
 
 from carepulse.operators.copies import copy_differences
 from carepulse.operators.registrations import with_hubs
-from carepulse.plans import correction_queries, encounter_queries, feed_queries, summary_queries
+from carepulse.plans import activity_queries, correction_queries, encounter_queries, feed_queries, summary_queries
 
 
 def plan_of(df) -> str:
@@ -55,6 +55,11 @@ def test_copies_are_compared_in_two_shuffles(spark):
     assert shuffles(spark, lambda: copy_differences(rows, rows, "encounter_id")) <= 6
 
 
+def test_patient_history_adds_up_in_three_shuffles(spark, sf_small):
+    # Totals by day, their sums so far by patient, and events by patient and day.
+    assert shuffles(spark, lambda: activity_queries.patient_history_at_visit(spark, sf_small)) == 3
+
+
 QUERIES = [
     encounter_queries.monthly_summary,
     encounter_queries.moved_encounters,
