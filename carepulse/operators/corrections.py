@@ -102,10 +102,9 @@ DETAIL_SCHEMA = StructType(
 
 
 def _details(rows: DataFrame, sign: Column, *steps: str) -> DataFrame:
-    """Encounters, those with a cost, and their costs, by group and code; ``sign`` is 1 or -1 for each row."""
+    """Encounters, those with a cost, and their costs, by group and code; ``rows`` have the month, ``sign`` is 1 or -1 for each."""
     cost = F.coalesce(F.when(sign > 0, F.col("cost")).otherwise(-F.col("cost")), F.lit(0))
-    group = ["patient_id", "facility_id", month_label("encounter_date").alias("year_month"), "diagnosis_code"]
-    return rows.groupBy(*group, *steps).agg(
+    return rows.groupBy(*SUMMARY_KEY, "diagnosis_code", *steps).agg(
         F.sum(sign).cast("bigint").alias("encounters"),
         F.coalesce(F.sum(F.when(F.col("cost").isNotNull(), sign)), F.lit(0)).cast("bigint").alias("priced"),
         F.sum(cost).cast("decimal(22,2)").alias("cost"),
@@ -113,8 +112,12 @@ def _details(rows: DataFrame, sign: Column, *steps: str) -> DataFrame:
 
 
 def summary_details(current: DataFrame) -> DataFrame:
-    """The summary of current versions, split by diagnosis code, in a form that can be added to."""
-    return _details(current, F.lit(1))
+    """The summary of current versions, split by diagnosis code, in a form that can be added to.
+
+    Rows are dealt by group, so one task has all codes of a group.
+    """
+    rows = current.select("patient_id", "facility_id", month_label("encounter_date").alias("year_month"), "diagnosis_code", "cost")
+    return _details(rows.repartition(*SUMMARY_KEY), F.lit(1))
 
 
 def _measures(encounters: Column, priced: Column, cost: Column, codes: Column) -> list[Column]:
@@ -138,10 +141,10 @@ def summarize_details(details: DataFrame) -> DataFrame:
 def successive_versions(held: DataFrame, changes: DataFrame) -> DataFrame:
     """Each time that a step of ``changes`` gives an encounter another current version: ``v``, ``before`` and ``now``.
 
-    ``v`` numbers the steps. Versions are first combined by encounter and step, so an encounter has a row for each
+    ``held`` has at least the encounters that change. ``v`` numbers the steps. Versions are first combined by encounter and step, so an encounter has a row for each
     step at most. ``before`` is null for a new encounter.
     """
-    held = held.join(changes.select(ENCOUNTER_KEY).distinct(), ENCOUNTER_KEY, "left_semi").withColumn("v", F.lit(-1).cast("bigint"))
+    held = held.withColumn("v", F.lit(-1).cast("bigint"))
     tops = as_records(held, "v").unionByName(as_records(changes, "v")).groupBy(ENCOUNTER_KEY, "v").agg(F.max(version_struct()).alias("top"))
     in_order = Window.partitionBy(ENCOUNTER_KEY).orderBy("v")
     standing = tops.withColumn("now", F.max("top").over(in_order)).withColumn("before", F.lag("now").over(in_order))
@@ -152,16 +155,15 @@ def detail_moves(versions: DataFrame) -> DataFrame:
     """What each step takes from the group and code that an encounter leaves and adds to those that it enters."""
     ends = [F.struct(F.col(c).alias("version"), F.lit(sign).alias("sign")) for c, sign in (("before", -1), ("now", 1))]
     rows = versions.select("v", F.inline(F.array(*ends))).where("version IS NOT NULL").select("v", "sign", "version.*")
-    return _details(rows, F.col("sign"), "v")
+    return _details(rows.withColumn("year_month", month_label("encounter_date")), F.col("sign"), "v")
 
 
 def groups_by_step(details: DataFrame, moves: DataFrame) -> DataFrame:
     """Summary groups that ``moves`` touch, as they are after each step that touches them.
 
-    ``details`` hold these groups before the first step, in any number of rows. A group left empty has null for all measures.
+    ``details`` hold at least these groups before the first step, in any number of rows. A group left empty has null for all measures.
     """
-    d, m = details.alias("d"), moves.select(*SUMMARY_KEY).distinct().alias("m")
-    held = d.join(m, _key_match(d, m), "left_semi").withColumn("v", F.lit(-1).cast("bigint"))
+    held = details.withColumn("v", F.lit(-1).cast("bigint"))
     # Dealt by group once, which is all that the steps below need.
     rows = held.unionByName(moves.select(*held.columns)).repartition(*SUMMARY_KEY)
     rows = rows.groupBy(*SUMMARY_KEY, "diagnosis_code", "v").agg(*[F.sum(c).alias(c) for c in DETAIL_MEASURES])
@@ -175,13 +177,26 @@ def groups_by_step(details: DataFrame, moves: DataFrame) -> DataFrame:
     return totals.where("v >= 0").select(*SUMMARY_KEY, *_measures(*[F.col(c) for c in (*DETAIL_MEASURES, "codes")]), "v")
 
 
+def groups_after(details: DataFrame, moves: DataFrame) -> DataFrame:
+    """What :func:`groups_by_step` gives for ``moves`` of a single step, with sums alone and no sorting."""
+    held = details.withColumn("v", F.lit(-1).cast("bigint"))
+    rows = held.unionByName(moves.select(*held.columns)).repartition(*SUMMARY_KEY)
+    sums = [*[F.sum(c).alias(c) for c in DETAIL_MEASURES], F.max("v").alias("v")]
+    present = F.col("diagnosis_code").isNotNull() & (F.col("encounters") > 0)
+    by_code = rows.groupBy(*SUMMARY_KEY, "diagnosis_code").agg(*sums).withColumn("codes", present.cast("int"))
+    totals = by_code.groupBy(*SUMMARY_KEY).agg(*sums, F.sum("codes").alias("codes")).where("v >= 0")
+    return totals.select(*SUMMARY_KEY, *_measures(*[F.col(c) for c in (*DETAIL_MEASURES, "codes")]), "v")
+
+
 def refreshed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Summary groups that an encounter leaves or enters once ``changes`` are merged into ``current``.
 
     Each has its new measures; a group left empty has null for all of them.
     """
-    moves = detail_moves(successive_versions(current, changes.withColumn("v", F.lit(0).cast("bigint"))))
-    return groups_by_step(summary_details(current), moves).drop("v")
+    held = current.join(changes.select(ENCOUNTER_KEY).distinct(), ENCOUNTER_KEY, "left_semi")
+    moves = detail_moves(successive_versions(held, changes.withColumn("v", F.lit(0).cast("bigint"))))
+    d, m = summary_details(current).alias("d"), moves.select(*SUMMARY_KEY).distinct().alias("m")
+    return groups_after(d.join(m, _key_match(d, m), "left_semi"), moves).drop("v")
 
 
 def replace_groups(summary: DataFrame, groups: DataFrame) -> DataFrame:

@@ -1,21 +1,27 @@
 """Stored current-version table (and optionally the monthly summary) with a commit log.
 
-Layout under ``root``, where each write of a table goes to a folder of its own, ``<table>/files=<name>``, and there into buckets:
+Layout under ``root``, where each write of a table goes to a folder of its own, ``<table>/files=<name>``:
 
-* ``current``, ``details``, ``summary`` - whole tables, written at the start and by compaction
+* ``current``, ``details``, ``summary`` - whole tables, written at the start and by compaction, with a folder for each bucket
 * ``changes`` - the correction rows that a commit merged
 * ``moves`` - what these took from and added to each summary group and diagnosis code
 * ``groups`` - the summary groups after each batch, without measures if they are left empty
 * ``commits`` - one row per commit: version, last batch, version and files of the whole tables, own files, buckets
 
-A commit reads only the buckets of the encounters and groups that it touches, writes only what changed, and its log row last.
+The bucket of a row comes from the hash that Spark shuffles its key by. So the tasks that work out a whole table hold whole buckets
+and write them as they are.
+
+A commit reads only the buckets of the encounters and groups that it touches, shuffles hardly any others of their rows, writes only
+what changed, and its log row last.
 Readers open only files that the log names. So a job that dies mid-way leaves files that nobody reads, whatever the next run does. Merging is idempotent, so a batch applied twice (a replay) changes nothing.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import astuple, dataclass, fields
 
 from pyspark.errors import AnalysisException
@@ -27,12 +33,14 @@ from carepulse.operators.corrections import (
     DETAIL_SCHEMA,
     as_records,
     detail_moves,
+    groups_after,
     groups_by_step,
     replace_groups,
     successive_versions,
     summarize_details,
     summary_details,
 )
+from carepulse.operators.sieve import split_by_keys
 from carepulse.operators.versions import latest_version
 from carepulse.schema import ENCOUNTER_KEY, RAW_SCHEMA, SUMMARY_KEY, SUMMARY_SCHEMA
 
@@ -50,12 +58,17 @@ class Commit:
     base: int  # the commit that last wrote whole tables
     files: str
     base_files: str
-    buckets: int
+    key_buckets: int
 
 
 LOG_COLUMNS = [f.name for f in fields(Commit)]
 
 
+def _aligned(buckets: int, tasks: int) -> bool:
+    """Whether each shuffle task holds whole buckets, or each bucket whole tasks."""
+    return max(buckets, tasks) % min(buckets, tasks) == 0
+
+
 class CurrentVersionStore:
     """Current-version encounter table kept up to date commit by commit."""
 
@@ -66,7 +79,7 @@ class CurrentVersionStore:
         self.root = root
         self.keep_summary = keep_summary
         self.compact_after = compact_after
-        self._buckets = buckets  # of a new store, by default one for each 50,000 rows; then those of the log
+        self._buckets = buckets  # of a new store, by default one for at most 50,000 rows; then those of the log
         self._last: Commit | None = None
 
     # ------------------------------------------------------------ log
@@ -86,11 +99,11 @@ class CurrentVersionStore:
             row = None if log is None else log.select(LOG_COLUMNS).orderBy(F.desc("version")).first()
             if row is not None:
                 self._last = Commit(*row)
-                self._buckets = row["buckets"]
+                self._buckets = row["key_buckets"]
         return self._last
 
     def _log(self, commits: list[Commit]) -> None:
-        kinds = "version bigint, last_batch bigint, base bigint, files string, base_files string, buckets int"
+        kinds = "version bigint, last_batch bigint, base bigint, files string, base_files string, key_buckets int"
         log = self.spark.createDataFrame([astuple(c) for c in commits], kinds).coalesce(1)
         log.write.parquet(os.path.join(self.root, "commits"), mode="append")
         self._last = commits[-1]
@@ -103,11 +116,25 @@ class CurrentVersionStore:
 
     # ------------------------------------------------------------ tables
 
+    def _tasks(self) -> int:
+        """Partitions of a shuffle, before small ones are joined."""
+        first = self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        return int(first or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _write(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
-        """Store ``df`` by bucket and read it back. Few buckets are written by several tasks each."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        share = F.pmod(F.xxhash64(df.columns[0], F.lit(table)), F.lit(max(1, tasks // self._buckets)))
-        rows = df.withColumn("bucket", bucket).repartition("bucket", share)
+        """Store what a commit adds to ``table``, with the ``bucket`` as a column, and read it back."""
+        df.withColumn("bucket", bucket).write.parquet(os.path.join(self.root, table, f"files={files}"))
+        return self._read(table, df.schema, [files])
+
+    def _write_buckets(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
+        """Store a whole table, dealt by its key, in a folder for each bucket, and read it back.
+
+        It is only dealt again if its tasks would each hold parts of many buckets.
+        """
+        rows, tasks = df.withColumn("bucket", bucket), self._tasks()
+        if not _aligned(self._buckets, tasks):
+            share = F.pmod(F.xxhash64(df.columns[0], F.lit(table)), F.lit(max(1, tasks // self._buckets)))
+            rows = rows.repartition("bucket", share)
         rows.write.partitionBy("bucket").parquet(os.path.join(self.root, table, f"files={files}"))
         return self._read(table, df.schema, [files])
 
@@ -118,7 +145,7 @@ class CurrentVersionStore:
         return stored.parquet(*[os.path.join(base, f"files={name}") for name in files]).select(*schema.names, "bucket")
 
     def _bucket(self, *keys: str) -> Column:
-        return F.pmod(F.xxhash64(*keys), F.lit(self._buckets)).cast("int")
+        return F.pmod(F.hash(*keys), F.lit(self._buckets)).cast("int")
 
     def _whole(self, table: str, schema: StructType) -> DataFrame:
         return self._read(table, schema, [self._committed().base_files])
@@ -139,8 +166,11 @@ class CurrentVersionStore:
 
     def current(self) -> DataFrame:
         """The current version of every encounter."""
-        rows = self._held("current", "changes", RAW_SCHEMA)
-        return rows if self._committed().version == self._committed().base else latest_version(rows)
+        rows, changes = self._whole("current", RAW_SCHEMA).drop("bucket"), self._since("changes", RAW_SCHEMA)
+        if changes is None:
+            return rows
+        changed, kept = split_by_keys(rows, changes, [ENCOUNTER_KEY])
+        return kept.unionByName(latest_version(changed.unionByName(changes.drop("bucket"))))
 
     def summary(self) -> DataFrame:
         """The monthly summary of the current versions."""
@@ -148,24 +178,27 @@ class CurrentVersionStore:
         groups = self._since("groups", StructType([*SUMMARY_SCHEMA.fields, VERSION]))
         if groups is None:
             return base
+        refreshed, kept = split_by_keys(base, groups, SUMMARY_KEY)
         newest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("v"))
-        return replace_groups(base, groups.withColumn("_n", F.row_number().over(newest)).where("_n = 1"))
+        return kept.unionByName(replace_groups(refreshed, groups.withColumn("_n", F.row_number().over(newest)).where("_n = 1")))
 
     # ------------------------------------------------------------ commits
 
     def _write_whole(self, current: DataFrame) -> str:
         files = uuid.uuid4().hex
-        stored = self._write(current, files, "current", self._bucket(ENCOUNTER_KEY))
+        stored = self._write_buckets(current, files, "current", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
             by_group = self._bucket(*SUMMARY_KEY)
-            details = self._write(summary_details(stored), files, "details", by_group)
-            self._write(summarize_details(details), files, "summary", by_group)
+            details = self._write_buckets(summary_details(stored), files, "details", by_group)
+            self._write_buckets(summarize_details(details), files, "summary", by_group)
         return files
 
     def initialize(self, raw: DataFrame) -> Commit:
         """Commit version 0 from raw rows, unless a commit exists already."""
         if self.last_commit() is None:
-            self._buckets = self._buckets or min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
+            if self._buckets is None:
+                least = min(MAX_BUCKETS, raw.count() // ROWS_PER_BUCKET + 1)
+                self._buckets = next(n for n in itertools.count(least) if _aligned(n, self._tasks()))
             files = self._write_whole(latest_version(as_records(raw)))
             self._log([Commit(0, None, 0, files, files, self._buckets)])
         return self._committed()
@@ -185,37 +218,39 @@ class CurrentVersionStore:
         commits, last = [], before.last_batch
         for k, batch in enumerate(batches, start=1):
             last = batch if last is None else max(last, batch)
-            commits.append(Commit(before.version + k, last, before.base, files, before.base_files, before.buckets))
+            commits.append(Commit(before.version + k, last, before.base, files, before.base_files, before.key_buckets))
         first = before.version + 1
         step = F.lit(first) if len(batches) == 1 else F.array_position(F.lit(batches).cast("array<int>"), F.col("batch_no")) + F.lit(first - 1)
         numbered = as_records(changes.withColumn("v", step.cast("bigint")), "v")
         rows = self._write(numbered, files, "changes", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
-            self._refresh(rows, files)
+            self._refresh(rows, files, groups_after if len(batches) == 1 else groups_by_step)
         self._log(commits)
         if commits[-1].version - before.base >= self.compact_after:
             self.compact()
         return commits
 
-    def _refresh(self, changes: DataFrame, files: str) -> None:
-        """Store how ``changes`` move encounters between summary groups, and these groups after each batch."""
+    def _refresh(self, changes: DataFrame, files: str, refreshed: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store how ``changes`` move encounters between summary groups, and these groups, ``refreshed``, after each batch."""
 
         def touched(rows: DataFrame) -> Column:
             return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
 
         by_group = self._bucket(*SUMMARY_KEY)
         held = self._held("current", "changes", RAW_SCHEMA, touched(changes))
+        held, _ = split_by_keys(held, changes, [ENCOUNTER_KEY])
         moves = detail_moves(successive_versions(held, changes))
         moves = self._write(moves, files, "moves", by_group)
         details = self._held("details", "moves", DETAIL_SCHEMA, touched(moves))
-        self._write(groups_by_step(details, moves), files, "groups", by_group)
+        details, _ = split_by_keys(details, moves, SUMMARY_KEY)
+        self._write(refreshed(details, moves), files, "groups", by_group)
 
     def compact(self) -> Commit:
         """Write whole tables again, so that reading needs no changes from before."""
         commit = self._committed()
         version = commit.version + 1
         files = self._write_whole(self.current())
-        self._log([Commit(version, commit.last_batch, version, files, files, commit.buckets)])
+        self._log([Commit(version, commit.last_batch, version, files, files, commit.key_buckets)])
         return self._committed()
 
 

@@ -6,6 +6,7 @@ import pytest
 from builders import corrections, raw
 
 from carepulse.operators import corrections as K
+from carepulse.operators.sieve import split_by_keys
 from carepulse.operators.summary import monthly_summary
 from carepulse.operators.versions import latest_version
 from carepulse.plans.state import CurrentVersionStore, apply_correction_batches
@@ -203,3 +204,46 @@ def test_summary_changes_kinds(spark):
     after = monthly_summary(base.unionByName(K.as_records(fixes)))
     kinds = {(r["patient_id"], r["year_month"]): r["change"] for r in K.summary_changes(before, after).collect()}
     assert kinds == {("P1", "2025-01"): "removed", ("P1", "2025-02"): "added", ("P2", "2025-01"): "changed"}
+
+
+def test_split_by_keys_loses_no_match_and_leaves_most_others(spark):
+    keys = ["patient_id", "facility_id"]
+    rows = spark.range(20_000).selectExpr("IF(id % 7 = 0, NULL, concat('P', id)) AS patient_id", "concat('F', id % 5) AS facility_id", "id")
+    wanted = rows.where("id % 100 = 0")
+    maybe, rest = split_by_keys(rows, wanted, keys)
+    assert maybe.columns == rows.columns and maybe.unionByName(rest).exceptAll(rows).count() == 0
+    assert maybe.count() + rest.count() == 20_000
+    same = [rest[k].eqNullSafe(wanted[k]) for k in keys]
+    assert rest.join(wanted.select(*keys).distinct(), same, "left_semi").count() == 0
+    assert maybe.where("patient_id IS NOT NULL").count() < 2_000
+    assert split_by_keys(rows, wanted.limit(0), keys)[0].count() == 0
+
+
+def test_whole_tables_are_shuffled_once_by_their_key(spark, monkeypatch):
+    store = CurrentVersionStore(spark, new_run_dir(spark, "test-shuffles"), keep_summary=True, buckets=16)
+    plans, write = {}, store._write_buckets
+
+    def noting(df, files, table, bucket):
+        stored = write(df, files, table, bucket)
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        plans[f"{table} files"] = len(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(store, "_write_buckets", noting)
+    store.initialize(raw(spark, random_versions(51, 900)))
+    for table in ("current", "details", "summary"):
+        assert plans[table].count("Exchange") == 1
+        assert plans[f"{table} files"] <= 16
+
+
+def test_untouched_rows_are_read_without_a_shuffle(spark):
+    base, fixes = raw(spark, random_versions(61, 3_000)), corrections(spark, random_versions(62, 20, batches=2))
+    store = CurrentVersionStore(spark, new_run_dir(spark, "test-untouched"), keep_summary=True)
+    store.initialize(base)
+    apply_correction_batches(store, fixes)
+    for rows, expected in ((store.current(), latest_version), (store.summary(), monthly_summary)):
+        top = rows._jdf.queryExecution().optimizedPlan()
+        assert top.nodeName() == "Union"
+        first = top.children().head().toString()
+        assert "Window" not in first and "LeftAnti" not in first
+        assert rows_of(rows) == rows_of(expected(base.unionByName(K.as_records(fixes))))
