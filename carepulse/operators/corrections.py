@@ -206,6 +206,17 @@ def replace_groups(summary: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.unionByName(groups.where(F.col("total_encounters").isNotNull()).select(*SUMMARY_COLUMNS))
 
 
+def newest_groups(summary: DataFrame, groups: DataFrame) -> DataFrame:
+    """``summary`` with the groups of :func:`groups_by_step` in place of its own, each as its last step left it.
+
+    One shuffle by group, to which each task sends a group once.
+    """
+    rows = summary.select(*SUMMARY_COLUMNS, F.lit(-1).cast("bigint").alias("v")).unionByName(groups.select(*SUMMARY_COLUMNS, "v"))
+    newest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("v"))
+    last = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1")
+    return last.where("total_encounters IS NOT NULL").select(*SUMMARY_COLUMNS)
+
+
 def stale_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Correction rows older than the greatest stamp already held for their id.
 

@@ -35,10 +35,11 @@ def refreshed_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged groups of the refreshed summary, reasons sorted and joined; stored, as are the cleaned ones."""
     folder = new_run_dir(spark, "refreshed-quality")
-    annotated = with_flag_reason(refreshed_monthly_summary(spark, data_dir)).persist()
+    summary = refreshed_monthly_summary(spark, data_dir).persist()  # read for the threshold and for both tables
+    annotated = with_flag_reason(summary)
     annotated.where("flag_reason IS NULL").drop("flag_reason").write.mode("overwrite").parquet(f"{folder}/cleaned")
     annotated.where("flag_reason IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/flagged")
-    annotated.unpersist()
+    summary.unpersist()
     return spark.read.parquet(f"{folder}/flagged")
 
 

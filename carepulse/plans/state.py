@@ -21,11 +21,10 @@ from __future__ import annotations
 import itertools
 import os
 import uuid
-from collections.abc import Callable
 from dataclasses import astuple, dataclass, fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -35,7 +34,7 @@ from carepulse.operators.corrections import (
     detail_moves,
     groups_after,
     groups_by_step,
-    replace_groups,
+    newest_groups,
     successive_versions,
     summarize_details,
     summary_details,
@@ -179,8 +178,7 @@ class CurrentVersionStore:
         if groups is None:
             return base
         refreshed, kept = split_by_keys(base, groups, SUMMARY_KEY)
-        newest = Window.partitionBy(*SUMMARY_KEY).orderBy(F.desc("v"))
-        return kept.unionByName(replace_groups(refreshed, groups.withColumn("_n", F.row_number().over(newest)).where("_n = 1")))
+        return kept.unionByName(newest_groups(refreshed, groups))
 
     # ------------------------------------------------------------ commits
 
@@ -224,14 +222,14 @@ class CurrentVersionStore:
         numbered = as_records(changes.withColumn("v", step.cast("bigint")), "v")
         rows = self._write(numbered, files, "changes", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
-            self._refresh(rows, files, groups_after if len(batches) == 1 else groups_by_step)
+            self._refresh(rows, files, single=len(batches) == 1)
         self._log(commits)
         if commits[-1].version - before.base >= self.compact_after:
             self.compact()
         return commits
 
-    def _refresh(self, changes: DataFrame, files: str, refreshed: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store how ``changes`` move encounters between summary groups, and these groups, ``refreshed``, after each batch."""
+    def _refresh(self, changes: DataFrame, files: str, single: bool) -> None:
+        """Store how ``changes``, of a ``single`` batch or more, move encounters between summary groups, and these groups after each batch."""
 
         def touched(rows: DataFrame) -> Column:
             return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
@@ -243,7 +241,7 @@ class CurrentVersionStore:
         moves = self._write(moves, files, "moves", by_group)
         details = self._held("details", "moves", DETAIL_SCHEMA, touched(moves))
         details, _ = split_by_keys(details, moves, SUMMARY_KEY)
-        self._write(refreshed(details, moves), files, "groups", by_group)
+        self._write((groups_after if single else groups_by_step)(details, moves), files, "groups", by_group)
 
     def compact(self) -> Commit:
         """Write whole tables again, so that reading needs no changes from before."""

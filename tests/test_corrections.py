@@ -6,9 +6,11 @@ import pytest
 from builders import corrections, raw
 
 from carepulse.operators import corrections as K
+from carepulse.operators.quality import with_flag_reason
 from carepulse.operators.sieve import split_by_keys
 from carepulse.operators.summary import monthly_summary
 from carepulse.operators.versions import latest_version
+from carepulse.plans import correction_queries
 from carepulse.plans.state import CurrentVersionStore, apply_correction_batches
 from carepulse.sources.storage import new_run_dir
 from carepulse.streaming.corrections_stream import start_corrections_stream
@@ -247,3 +249,26 @@ def test_untouched_rows_are_read_without_a_shuffle(spark):
         first = top.children().head().toString()
         assert "Window" not in first and "LeftAnti" not in first
         assert rows_of(rows) == rows_of(expected(base.unionByName(K.as_records(fixes))))
+
+
+def test_refreshed_groups_are_merged_without_a_second_join(spark):
+    base, fixes = raw(spark, random_versions(81, 300)), corrections(spark, random_versions(82, 60, batches=3))
+    store = CurrentVersionStore(spark, new_run_dir(spark, "test-merged-groups"), keep_summary=True)
+    store.initialize(base)
+    apply_correction_batches(store, fixes)
+    assert "LeftAnti" not in store.summary()._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(store.summary()) == rows_of(monthly_summary(base.unionByName(K.as_records(fixes))))
+
+
+def test_quality_flags_read_a_kept_summary(spark, tmp_path, monkeypatch):
+    raw(spark, random_versions(91, 200)).write.parquet(f"{tmp_path}/encounters.parquet")
+    corrections(spark, random_versions(92, 40, batches=2)).write.parquet(f"{tmp_path}/encounter_corrections.parquet")
+    kept = []
+
+    def noting(summary):
+        kept.append(summary.is_cached)
+        return with_flag_reason(summary)
+
+    monkeypatch.setattr(correction_queries, "with_flag_reason", noting)
+    assert correction_queries.refreshed_quality_flags(spark, str(tmp_path)).count() > 0
+    assert kept == [True]
