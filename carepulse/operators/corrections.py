@@ -151,6 +151,17 @@ def successive_versions(held: DataFrame, changes: DataFrame) -> DataFrame:
     return standing.where((F.col("v") >= 0) & ~F.col("now").eqNullSafe(F.col("before"))).select("v", "before", "now")
 
 
+def versions_after(held: DataFrame, changes: DataFrame) -> DataFrame:
+    """What :func:`successive_versions` gives for ``changes`` of a single step, with one shuffle and no window."""
+    rows = as_records(held.withColumn("v", F.lit(None).cast("bigint")), "v").unionByName(as_records(changes, "v"))
+    late = F.col("v").isNotNull()
+    tops = rows.groupBy(ENCOUNTER_KEY).agg(
+        F.max("v").alias("v"), F.max(F.when(~late, version_struct())).alias("before"), F.max(F.when(late, version_struct())).alias("late")
+    )
+    standing = tops.where("v IS NOT NULL").select("v", "before", F.greatest("before", "late").alias("now"))
+    return standing.where(~F.col("now").eqNullSafe(F.col("before")))
+
+
 def detail_moves(versions: DataFrame) -> DataFrame:
     """What each step takes from the group and code that an encounter leaves and adds to those that it enters."""
     ends = [F.struct(F.col(c).alias("version"), F.lit(sign).alias("sign")) for c, sign in (("before", -1), ("now", 1))]
@@ -194,7 +205,7 @@ def refreshed_groups(current: DataFrame, changes: DataFrame) -> DataFrame:
     Each has its new measures; a group left empty has null for all of them.
     """
     held = current.join(changes.select(ENCOUNTER_KEY).distinct(), ENCOUNTER_KEY, "left_semi")
-    moves = detail_moves(successive_versions(held, changes.withColumn("v", F.lit(0).cast("bigint"))))
+    moves = detail_moves(versions_after(held, changes.withColumn("v", F.lit(0).cast("bigint"))))
     d, m = summary_details(current).alias("d"), moves.select(*SUMMARY_KEY).distinct().alias("m")
     return groups_after(d.join(m, _key_match(d, m), "left_semi"), moves).drop("v")
 

@@ -38,6 +38,7 @@ from carepulse.operators.corrections import (
     successive_versions,
     summarize_details,
     summary_details,
+    versions_after,
 )
 from carepulse.operators.sieve import split_by_keys
 from carepulse.operators.versions import latest_version
@@ -237,7 +238,7 @@ class CurrentVersionStore:
         by_group = self._bucket(*SUMMARY_KEY)
         held = self._held("current", "changes", RAW_SCHEMA, touched(changes))
         held, _ = split_by_keys(held, changes, [ENCOUNTER_KEY])
-        moves = detail_moves(successive_versions(held, changes))
+        moves = detail_moves((versions_after if single else successive_versions)(held, changes))
         moves = self._write(moves, files, "moves", by_group)
         details = self._held("details", "moves", DETAIL_SCHEMA, touched(moves))
         details, _ = split_by_keys(details, moves, SUMMARY_KEY)

@@ -251,6 +251,14 @@ def test_untouched_rows_are_read_without_a_shuffle(spark):
         assert rows_of(rows) == rows_of(expected(base.unionByName(K.as_records(fixes))))
 
 
+def test_a_single_step_moves_encounters_with_one_shuffle(spark):
+    base, fixes = raw(spark, random_versions(71, 200)), corrections(spark, random_versions(72, 90, batches=1))
+    changes = fixes.withColumn("v", fixes.batch_no.cast("bigint"))
+    single = K.versions_after(base, changes)
+    assert single._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(single) == rows_of(K.successive_versions(base, changes)) != []
+
+
 def test_refreshed_groups_are_merged_without_a_second_join(spark):
     base, fixes = raw(spark, random_versions(81, 300)), corrections(spark, random_versions(82, 60, batches=3))
     store = CurrentVersionStore(spark, new_run_dir(spark, "test-merged-groups"), keep_summary=True)
