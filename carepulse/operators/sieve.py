@@ -12,13 +12,14 @@ WORDS = 8  # of 64 bits, in each row of the bit field
 MAX_BITS = 2**28  # 32 MB
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``rows`` in two parts: those whose ``keys`` may occur in ``wanted``, and those whose keys surely do not.
 
     Each row of ``wanted`` sets one bit of a field that every task gets, so ``rows`` stay where they are. About one in 32 of
     the rows without a match is in the first part too, more if ``wanted`` has over 8 million rows. Null keys match each other.
+    ``n`` is the number of rows of ``wanted``; without it they are counted.
     """
-    fields = min(MAX_BITS, BITS_PER_ROW * wanted.count()) // (64 * WORDS) + 1
+    fields = min(MAX_BITS, BITS_PER_ROW * (wanted.count() if n is None else n)) // (64 * WORDS) + 1
     code = F.xxhash64(*keys)
     field, word = F.pmod(code, F.lit(fields)), F.shiftrightunsigned(code, 61).cast("int")
     bit = F.shiftrightunsigned(code, 55).bitwiseAND(F.lit(63)).cast("int")

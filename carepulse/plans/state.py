@@ -24,7 +24,7 @@ import uuid
 from dataclasses import astuple, dataclass, fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -62,6 +62,7 @@ class Commit:
 
 
 LOG_COLUMNS = [f.name for f in fields(Commit)]
+LOG_SCHEMA = "version bigint, last_batch bigint, base bigint, files string, base_files string, key_buckets int"
 
 
 def _aligned(buckets: int, tasks: int) -> bool:
@@ -86,9 +87,9 @@ class CurrentVersionStore:
 
     def _log_rows(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(os.path.join(self.root, "commits"))
+            return self.spark.read.schema(LOG_SCHEMA).parquet(os.path.join(self.root, "commits"))
         except AnalysisException as exc:
-            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
@@ -103,8 +104,7 @@ class CurrentVersionStore:
         return self._last
 
     def _log(self, commits: list[Commit]) -> None:
-        kinds = "version bigint, last_batch bigint, base bigint, files string, base_files string, key_buckets int"
-        log = self.spark.createDataFrame([astuple(c) for c in commits], kinds).coalesce(1)
+        log = self.spark.createDataFrame([astuple(c) for c in commits], LOG_SCHEMA).coalesce(1)
         log.write.parquet(os.path.join(self.root, "commits"), mode="append")
         self._last = commits[-1]
 
@@ -121,10 +121,15 @@ class CurrentVersionStore:
         first = self.spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         return int(first or self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def _write(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
-        """Store what a commit adds to ``table``, with the ``bucket`` as a column, and read it back."""
-        df.withColumn("bucket", bucket).write.parquet(os.path.join(self.root, table, f"files={files}"))
-        return self._read(table, df.schema, [files])
+    def _write(self, df: DataFrame, files: str, table: str, bucket: Column) -> tuple[DataFrame, Column, int]:
+        """Store what a commit adds to ``table``, with the ``bucket`` as a column, and read it back.
+
+        Also a filter for the buckets that it touches, and its number of rows; both are noted as it is written.
+        """
+        noted = Observation()
+        rows = df.withColumn("bucket", bucket).observe(noted, F.count(F.lit(1)).alias("rows"), F.collect_set("bucket").alias("buckets"))
+        rows.write.parquet(os.path.join(self.root, table, f"files={files}"))
+        return self._read(table, df.schema, [files]), F.col("bucket").isin(noted.get["buckets"]), noted.get["rows"]
 
     def _write_buckets(self, df: DataFrame, files: str, table: str, bucket: Column) -> DataFrame:
         """Store a whole table, dealt by its key, in a folder for each bucket, and read it back.
@@ -155,8 +160,8 @@ class CurrentVersionStore:
         commit = self._committed()
         if commit.version == commit.base:
             return None
-        files = self._log_rows().where(F.col("version") > commit.base).select("files").distinct().collect()
-        return self._read(table, schema, [f.files for f in files])
+        files = self._log_rows().where(F.col("version") > commit.base).select("files").collect()
+        return self._read(table, schema, sorted({f.files for f in files}))
 
     def _held(self, whole: str, since: str, schema: StructType, only: Column | None = None) -> DataFrame:
         """A whole table with what came since, of the buckets ``only``."""
@@ -221,27 +226,24 @@ class CurrentVersionStore:
         first = before.version + 1
         step = F.lit(first) if len(batches) == 1 else F.array_position(F.lit(batches).cast("array<int>"), F.col("batch_no")) + F.lit(first - 1)
         numbered = as_records(changes.withColumn("v", step.cast("bigint")), "v")
-        rows = self._write(numbered, files, "changes", self._bucket(ENCOUNTER_KEY))
+        written = self._write(numbered, files, "changes", self._bucket(ENCOUNTER_KEY))
         if self.keep_summary:
-            self._refresh(rows, files, single=len(batches) == 1)
+            self._refresh(*written, files, single=len(batches) == 1)
         self._log(commits)
         if commits[-1].version - before.base >= self.compact_after:
             self.compact()
         return commits
 
-    def _refresh(self, changes: DataFrame, files: str, single: bool) -> None:
-        """Store how ``changes``, of a ``single`` batch or more, move encounters between summary groups, and these groups after each batch."""
-
-        def touched(rows: DataFrame) -> Column:
-            return F.col("bucket").isin([r.bucket for r in rows.select("bucket").distinct().collect()])
+    def _refresh(self, changes: DataFrame, touched: Column, n: int, files: str, single: bool) -> None:
+        """Store how ``changes``, of a ``single`` batch or more, move encounters between summary groups, and these groups after each batch.
 
+        ``changes`` are ``n`` rows, in the buckets ``touched``.
+        """
         by_group = self._bucket(*SUMMARY_KEY)
-        held = self._held("current", "changes", RAW_SCHEMA, touched(changes))
-        held, _ = split_by_keys(held, changes, [ENCOUNTER_KEY])
+        held, _ = split_by_keys(self._held("current", "changes", RAW_SCHEMA, touched), changes, [ENCOUNTER_KEY], n)
         moves = detail_moves((versions_after if single else successive_versions)(held, changes))
-        moves = self._write(moves, files, "moves", by_group)
-        details = self._held("details", "moves", DETAIL_SCHEMA, touched(moves))
-        details, _ = split_by_keys(details, moves, SUMMARY_KEY)
+        moves, touched, n = self._write(moves, files, "moves", by_group)
+        details, _ = split_by_keys(self._held("details", "moves", DETAIL_SCHEMA, touched), moves, SUMMARY_KEY, n)
         self._write((groups_after if single else groups_by_step)(details, moves), files, "groups", by_group)
 
     def compact(self) -> Commit:

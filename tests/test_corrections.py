@@ -280,3 +280,15 @@ def test_quality_flags_read_a_kept_summary(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(correction_queries, "with_flag_reason", noting)
     assert correction_queries.refreshed_quality_flags(spark, str(tmp_path)).count() > 0
     assert kept == [True]
+
+
+def test_a_commit_notes_rows_and_buckets_as_it_writes(spark):
+    store = CurrentVersionStore(spark, new_run_dir(spark, "test-noted"), keep_summary=True, buckets=16)
+    base, fixes = raw(spark, random_versions(101, 300)), corrections(spark, random_versions(102, 5, batches=1))
+    store.initialize(base)
+    for k, rows in enumerate((fixes, fixes.limit(0))):
+        changes = K.as_records(rows)
+        written, touched, n = store._write(changes, f"try{k}", "changes", store._bucket("encounter_id"))
+        assert n == written.count() == changes.count()
+        assert written.where(touched).count() == n
+        assert store._whole("current", base.schema).where(touched).count() < base.count() / 2
