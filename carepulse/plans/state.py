@@ -266,6 +266,7 @@ def apply_correction_batches(store: CurrentVersionStore, corrections: DataFrame,
         last = store.last_commit()
         pending = corrections if last is None or last.last_batch is None else corrections.where(F.col("batch_no") > last.last_batch)
         numbers = [r[0] for r in pending.select("batch_no").distinct().orderBy("batch_no").limit(batches_per_write).collect()]
-        if not numbers:
+        if numbers:
+            commits += store.apply_batches(pending.where(F.col("batch_no") <= numbers[-1]), numbers)
+        if len(numbers) < batches_per_write:
             return commits
-        commits += store.apply_batches(pending.where(F.col("batch_no") <= numbers[-1]), numbers)

@@ -292,3 +292,23 @@ def test_a_commit_notes_rows_and_buckets_as_it_writes(spark):
         assert n == written.count() == changes.count()
         assert written.where(touched).count() == n
         assert store._whole("current", base.schema).where(touched).count() < base.count() / 2
+
+
+def test_batches_are_listed_and_written_in_two_readings(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    base, fixes = raw(spark, random_versions(111, 60)), corrections(spark, random_versions(112, 40, batches=4))
+    store = CurrentVersionStore(spark, new_run_dir(spark, "test-readings"))
+    store.initialize(base)
+    commits = apply_correction_batches(store, fixes.mapInArrow(counted, fixes.schema))
+    assert [c.last_batch for c in commits] == [1, 2, 3, 4] and read.value == 2 * 40
+    assert rows_of(store.current()) == rows_of(latest_version(base.unionByName(K.as_records(fixes))))
+    for per_write in (2, 3):  # as many batches as fill their writes, and fewer
+        store = CurrentVersionStore(spark, new_run_dir(spark, "test-readings"))
+        store.initialize(base)
+        assert [c.last_batch for c in apply_correction_batches(store, fixes, per_write)] == [1, 2, 3, 4]
